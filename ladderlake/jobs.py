@@ -8,10 +8,21 @@ lazily; nothing is collected to the driver.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import analytics as N
+from .operators import audit as A
+from .operators import battles as B
 from .operators import chaos as C
 from .operators import discovery as D
+from .operators import graphs as G
+from .operators import model as M
 from .operators import replays as R
+from .plans import adhoc as Q
+from .plans import export as E
+from .plans import ingest as I
 from .plans.derived import Derived
+from .plans.warehouse import Warehouse
+from .session import new_scratch_dir
+from .streaming import arrival as S
 from .sources.listings import scan_listings as _scan_listings
 from .sources.raw import RawZone
 from .sources.reports import resolve_raw_files as _resolve
@@ -177,3 +188,272 @@ def replay_teams(spark, root) -> DataFrame:
 
 def nickname_audit(spark, root) -> DataFrame:
     return R.nickname_audit(R.replay_events(RawZone(spark, root).replay_logs()))
+
+
+# -- audits of the raw zone ------------------------------------------------------------------
+
+def _files(raw):
+    return {k: raw.reports(k) for k in REPORT_KINDS}
+
+
+def missing_sources(spark, root) -> DataFrame:
+    """Manifest entries with no landed file, with the plain and '.gz' paths that would do."""
+    d = _derived(spark, root)
+    return A.missing_sources(d.manifest, _files(d.raw))
+
+
+def raw_zone_audit(spark, root) -> DataFrame:
+    """Listed / landed / repeated / revised / compressed-only / empty status per snapshot."""
+    d = _derived(spark, root)
+    chosen = None
+    for k in REPORT_KINDS:
+        s = d.scan(k).select("kind", *K, "body")
+        chosen = s if chosen is None else chosen.unionByName(s)
+    return A.raw_zone_audit(d.manifest, _files(d.raw), chosen)
+
+
+def revised_files(spark, root) -> DataFrame:
+    """Paths that landed more than once with different contents."""
+    return A.revised_files(_files(RawZone(spark, root)))
+
+
+def snapshot_coverage(spark, root) -> DataFrame:
+    """Rows each report kind contributed per manifest snapshot."""
+    d = _derived(spark, root)
+    return A.snapshot_coverage(d.manifest, d.usage_all, C.pokemon_details(d.entries_all),
+                               d.leads_all, d.metagame_all)
+
+
+# -- loads into a warehouse ------------------------------------------------------------------
+
+def _fresh_warehouse(spark, label) -> Warehouse:
+    wh = Warehouse(spark, new_scratch_dir(spark, label))
+    wh.ensure_tables()
+    return wh
+
+
+def discover_sources(spark, root) -> DataFrame:
+    """Writes the manifest and dimensions into a new warehouse; returns the manifest."""
+    wh = _fresh_warehouse(spark, "discover")
+    return I.discover_sources(wh, RawZone(spark, root)).select("source_type", *K)
+
+
+def ingest_usage(spark, root, format_id=None) -> DataFrame:
+    wh = _fresh_warehouse(spark, "usage")
+    raw = RawZone(spark, root)
+    I.discover_sources(wh, raw)
+    return I.ingest_usage(wh, raw, format_id)
+
+
+def ingest_chaos(spark, root, format_id=None) -> DataFrame:
+    wh = _fresh_warehouse(spark, "chaos")
+    raw = RawZone(spark, root)
+    I.discover_sources(wh, raw)
+    return I.ingest_chaos(wh, raw, format_id)
+
+
+def ingest_leads(spark, root, format_id=None) -> DataFrame:
+    wh = _fresh_warehouse(spark, "leads")
+    raw = RawZone(spark, root)
+    I.discover_sources(wh, raw)
+    return I.ingest_leads(wh, raw, format_id)
+
+
+def ingest_metagame(spark, root, format_id=None) -> DataFrame:
+    wh = _fresh_warehouse(spark, "metagame")
+    raw = RawZone(spark, root)
+    I.discover_sources(wh, raw)
+    return I.ingest_metagame(wh, raw, format_id)
+
+
+def ingest_replays(spark, root, format_id=None, pages=None) -> DataFrame:
+    wh = _fresh_warehouse(spark, "replays")
+    raw = RawZone(spark, root)
+    I.discover_sources(wh, raw)
+    return I.ingest_replays(wh, raw, format_id, pages)
+
+
+def ingest_all(spark, root, format_id=None, skip_discover=False, pages=None) -> DataFrame:
+    """Raw zone -> 17 tables in a new warehouse; returns the row count of every table."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    return I.ingest_all(wh, RawZone(spark, root), format_id, skip_discover, pages)
+
+
+def table_counts(spark, root) -> DataFrame:
+    return ingest_all(spark, root)
+
+
+def chaos_teammates_append(spark, root) -> DataFrame:
+    """Append-only teammate load into an empty table: every listed direction is a row."""
+    wh = _fresh_warehouse(spark, "append")
+    return I.append_teammates(wh, RawZone(spark, root))
+
+
+def export_csv(spark, root, table="usage_stats", format_id="gen9ou") -> DataFrame:
+    """One format's rows of a loaded table written as CSV; returns what was written."""
+    wh = _fresh_warehouse(spark, "export")
+    I.ingest_all(wh, RawZone(spark, root))
+    out = new_scratch_dir(spark, "csv")
+    E.export_csv(wh.read(table), format_id, out)
+    return E.read_csv(spark, out, wh.read(table).schema)
+
+
+def export_jsonl(spark, root, table="replays") -> DataFrame:
+    """A loaded table written as newline-delimited JSON; returns what was written."""
+    wh = _fresh_warehouse(spark, "export")
+    I.ingest_all(wh, RawZone(spark, root))
+    out = new_scratch_dir(spark, "jsonl")
+    E.export_jsonl(wh.read(table), out)
+    return E.read_jsonl(spark, out, wh.read(table).schema)
+
+
+def ingest_on_arrival(spark, root) -> DataFrame:
+    """usage_reports followed as a stream into usage_stats of a new warehouse."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "arrival"))
+    return S.ingest_on_arrival(spark, f"{root.rstrip('/')}/usage_reports.parquet*", wh,
+                               new_scratch_dir(spark, "arrival-checkpoint"))
+
+
+def replays_on_arrival(spark, root) -> DataFrame:
+    """replay_logs followed as a stream into replay_teams of a new warehouse."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "replay-arrival"))
+    raw = RawZone(spark, root)
+    return S.replays_on_arrival(spark, f"{root.rstrip('/')}/replay_logs.parquet*",
+                                raw.replay_search(), wh,
+                                new_scratch_dir(spark, "replay-arrival-checkpoint"))
+
+
+def adhoc_sql(spark, root, query=None) -> DataFrame:
+    """Analyst SQL over the warehouse tables (as the loads leave them) registered as views."""
+    d = _derived(spark, root)
+    Q.register_views(spark, Q.derived_tables(d))
+    return Q.sql(spark, query or Q.EXAMPLE_QUERY)
+
+
+# -- reports ----------------------------------------------------------------------------------
+
+def top_usage(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, n=10) -> DataFrame:
+    return N.top_usage(_derived(spark, root).usage_stats, (month, format_id, elo_tier), n)
+
+
+def top_teammates(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, pokemon=None,
+                  n=10) -> DataFrame:
+    d = _derived(spark, root)
+    return N.top_teammates(d.chaos_table("teammates"), d.usage_stats, (month, format_id, elo_tier),
+                           pokemon, n)
+
+
+def metagame_breakdown(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0) -> DataFrame:
+    return N.metagame_breakdown(_derived(spark, root).metagame, (month, format_id, elo_tier))
+
+
+def top_items(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, pokemon=None,
+              n=10) -> DataFrame:
+    d = _derived(spark, root)
+    return N.top_items(d.chaos_table("items"), d.usage_stats, (month, format_id, elo_tier), pokemon, n)
+
+
+def top_usage_by_snapshot(spark, root) -> DataFrame:
+    return N.top_usage_by_snapshot(_derived(spark, root).usage_stats)
+
+
+def pokemon_profile(spark, root) -> DataFrame:
+    d = _derived(spark, root)
+    return N.pokemon_profile(d.chaos_table("pokemon_details"), d.usage_stats, d.chaos_table("abilities"),
+                             d.chaos_table("items"), d.chaos_table("moves"), d.chaos_table("tera_types"),
+                             d.chaos_table("checks_counters"))
+
+
+def usage_trend(spark, root) -> DataFrame:
+    return N.usage_trend(_derived(spark, root).usage_stats)
+
+
+def metagame_evolution(spark, root) -> DataFrame:
+    return N.metagame_evolution(_derived(spark, root).metagame)
+
+
+def teammate_network(spark, root) -> DataFrame:
+    return N.teammate_network(_derived(spark, root).chaos_table("teammates"))
+
+
+def choice_distribution(spark, root, section="moves") -> DataFrame:
+    key = {"abilities": "ability", "items": "item", "moves": "move"}[section]
+    return N.choice_distribution(_derived(spark, root).chaos_table(section), key)
+
+
+def counter_heatmap(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0,
+                    measure="ko_pct", counters=None) -> DataFrame:
+    return N.counter_heatmap(_derived(spark, root).chaos_table("checks_counters"),
+                             (month, format_id, elo_tier), measure, counters)
+
+
+def elo_comparison(spark, root, low=0, high=1825) -> DataFrame:
+    return N.elo_comparison(_derived(spark, root).usage_stats, low, high)
+
+
+def lead_vs_usage(spark, root) -> DataFrame:
+    d = _derived(spark, root)
+    return N.lead_vs_usage(d.usage_stats, d.leads)
+
+
+def teammate_clusters(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0,
+                      min_weight=2000.0) -> DataFrame:
+    return G.teammate_clusters(_derived(spark, root).chaos_table("teammates"),
+                               (month, format_id, elo_tier), min_weight)
+
+
+def counter_rank(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, d=0.85) -> DataFrame:
+    return G.counter_rank(_derived(spark, root).chaos_table("checks_counters"),
+                          (month, format_id, elo_tier), d)
+
+
+def _replay_tables(spark, root):
+    d = _derived(spark, root)
+    return d, d.replays, d.replay_teams
+
+
+def replay_win_rates(spark, root) -> DataFrame:
+    _, r, t = _replay_tables(spark, root)
+    return B.replay_win_rates(r, t)
+
+
+def matchup_win_rates(spark, root) -> DataFrame:
+    _, r, t = _replay_tables(spark, root)
+    return B.matchup_win_rates(r, t)
+
+
+def replay_teammate_pairs(spark, root) -> DataFrame:
+    _, r, t = _replay_tables(spark, root)
+    return B.replay_teammate_pairs(r, t)
+
+
+def replay_vs_ladder_usage(spark, root) -> DataFrame:
+    d, r, t = _replay_tables(spark, root)
+    return B.replay_vs_ladder_usage(r, t, d.usage_stats)
+
+
+def player_activity(spark, root) -> DataFrame:
+    d = _derived(spark, root)
+    return B.player_activity(d.replays, d.results.select("replay_id", "winner"))
+
+
+def format_activity(spark, root) -> DataFrame:
+    d = _derived(spark, root)
+    return B.format_activity(d.replays, d.results.select("replay_id", "winner"))
+
+
+def replay_rating_quantiles(spark, root) -> DataFrame:
+    return B.replay_rating_quantiles(_derived(spark, root).replays)
+
+
+def distinct_players_approx(spark, root) -> DataFrame:
+    return B.distinct_players_approx(_derived(spark, root).replays)
+
+
+def frequent_pokemon_approx(spark, root) -> DataFrame:
+    _, r, t = _replay_tables(spark, root)
+    return B.frequent_pokemon_approx(r, t)
+
+
+def replay_win_model(spark, root) -> DataFrame:
+    return M.replay_win_model(_derived(spark, root).results)
