@@ -100,3 +100,16 @@ def snapshot_coverage(manifest: DataFrame, usage: DataFrame, details: DataFrame,
 
 __all__ = ["pending_sources", "missing_sources", "raw_zone_audit", "revised_files",
            "snapshot_coverage", "plain_path", "KIND_EXTENSION"]
+
+
+# Reference SQL (DuckDB) of revised_files, used by the tests as an independent statement.
+REVISED_FILES_SQL = """
+SELECT kind, path, count(*) AS copies, count(DISTINCT body) AS distinct_bodies,
+       min(modified_at) AS first_landed, max(modified_at) AS last_landed
+FROM (SELECT 'usage' AS kind, path, modified_at, body FROM usage_reports
+      UNION ALL SELECT 'leads', path, modified_at, body FROM leads_reports
+      UNION ALL SELECT 'metagame', path, modified_at, body FROM metagame_reports
+      UNION ALL SELECT 'chaos', path, modified_at, body FROM chaos_reports)
+GROUP BY kind, path
+HAVING count(DISTINCT body) > 1
+"""

@@ -142,3 +142,13 @@ def dim_months(months: DataFrame, loaded_totals: DataFrame) -> DataFrame:
 
 def dim_elo_tiers(spark: SparkSession, tiers=ALLOWED_TIERS) -> DataFrame:
     return spark.createDataFrame([(int(t),) for t in tiers], "elo_tier bigint")
+
+
+# Reference SQL (DuckDB) of discover_months, used by the tests as an independent statement.
+DISCOVER_MONTHS_SQL = """
+SELECT DISTINCT m AS month FROM (
+  SELECT regexp_extract(line, '<a href="(\\d{4}-\\d{2})/', 1) AS m
+  FROM (SELECT unnest(regexp_split_to_array(html, '\\r\\n|\\r|\\n')) AS line
+        FROM listing_pages WHERE dir_path = '')
+) WHERE m <> '' AND m >= '2022-11'
+"""

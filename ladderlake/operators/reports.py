@@ -98,3 +98,80 @@ def battle_totals(docs: DataFrame) -> DataFrame:
 
 
 __all__ = ["usage_stats", "leads", "metagame", "battle_totals", "PY_WHITESPACE"]
+
+
+# Reference SQL (DuckDB) of the report parsers, used by the tests as independent statements.
+# CHOSEN_FILES_SQL picks the file of each snapshot; the parsers read its lines.
+def _chosen_files_sql(kind):
+    pat = f"'^{kind}/(\\d{{4}}-\\d{{2}})/([^/]+)-(\\d+)\\.txt(\\.gz)?$'"
+    return f"""
+  chosen AS (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY month, format_id, elo_tier
+                                   ORDER BY is_gz, modified_at DESC NULLS LAST, body DESC) AS rn
+      FROM (SELECT regexp_extract(path, {pat}, 1) AS month,
+                   regexp_extract(path, {pat}, 2) AS format_id,
+                   TRY_CAST(regexp_extract(path, {pat}, 3) AS BIGINT) AS elo_tier,
+                   regexp_extract(path, {pat}, 4) <> '' AS is_gz, modified_at, body
+            FROM {kind}_reports WHERE regexp_full_match(path, {pat})))
+    WHERE rn = 1 AND elo_tier IS NOT NULL),
+  numbered AS (
+    SELECT month, format_id, elo_tier,
+           list_position(list_transform(arr, lambda x: contains(x, '| Rank | Pokemon')), true) AS hdr,
+           generate_subscripts(arr, 1) AS i, unnest(arr) AS line
+    FROM (SELECT *, regexp_split_to_array(body, '\\r\\n|\\r|\\n') AS arr FROM chosen)),
+  cells AS (
+    SELECT month, format_id, elo_tier, i,
+           list_transform(string_split(line, '|'), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS p
+    FROM numbered
+    WHERE hdr IS NOT NULL AND i > hdr AND NOT contains(line, '| Rank | Pokemon')
+      AND NOT regexp_matches(line, '^\\+\\s*---'))"""
+
+
+def _int_sql(e):
+    return f"CASE WHEN regexp_full_match({e}, '[+-]?\\d+') THEN TRY_CAST({e} AS BIGINT) END"
+
+
+def _num_sql(e):
+    return f"TRY_CAST(regexp_replace({e}, '%+$', '') AS DOUBLE)"
+
+
+USAGE_STATS_SQL = f"""
+WITH {_chosen_files_sql("usage")},
+  rows AS (
+    SELECT month, format_id, elo_tier, i, p[3] AS pokemon, {_int_sql("p[2]")} AS rank,
+           coalesce({_num_sql("p[4]")}, 0) AS usage_pct,
+           coalesce({_int_sql("replace(p[5], ',', '')")}, 0) AS raw_count,
+           coalesce({_num_sql("p[6]")}, 0) AS raw_pct,
+           coalesce({_int_sql("replace(p[7], ',', '')")}, 0) AS real_count,
+           coalesce({_num_sql("p[8]")}, 0) AS real_pct
+    FROM cells WHERE len(p) >= 7)
+SELECT month, format_id, elo_tier, pokemon,
+       arg_max(rank, i) AS rank, arg_max(usage_pct, i) AS usage_pct,
+       arg_max(raw_count, i) AS raw_count, arg_max(raw_pct, i) AS raw_pct,
+       arg_max(real_count, i) AS real_count, arg_max(real_pct, i) AS real_pct
+FROM rows WHERE rank IS NOT NULL
+GROUP BY month, format_id, elo_tier, pokemon
+"""
+
+LEADS_SQL = f"""
+WITH {_chosen_files_sql("leads")},
+  rows AS (
+    SELECT month, format_id, elo_tier, i, p[3] AS pokemon, {_int_sql("p[2]")} AS rank,
+           coalesce({_num_sql("p[4]")}, 0) AS usage_pct,
+           coalesce({_int_sql("replace(p[5], ',', '')")}, 0) AS raw_count
+    FROM cells WHERE len(p) >= 5)
+SELECT month, format_id, elo_tier, pokemon, arg_max(rank, i) AS rank,
+       arg_max(usage_pct, i) AS usage_pct, arg_max(raw_count, i) AS raw_count
+FROM rows WHERE rank IS NOT NULL
+GROUP BY month, format_id, elo_tier, pokemon
+"""
+
+BATTLE_TOTALS_SQL = f"""
+WITH {_chosen_files_sql("usage")}
+SELECT month, format_id, elo_tier,
+       TRY_CAST(list_filter(list_transform(regexp_split_to_array(body, '\\r\\n|\\r|\\n'),
+                                           lambda x: regexp_extract(x, 'Total battles:\\s*(\\d+)', 1)),
+                            lambda x: x <> '')[-1] AS BIGINT) AS total_battles
+FROM chosen
+"""

@@ -12,3 +12,13 @@ def scan_listings(pages: DataFrame) -> DataFrame:
     return (pages.select(month.alias("month"), subdir.alias("subdir"), "page_no", "fetched_at",
                          "html")
             .distinct())
+
+
+# Reference SQL (DuckDB) of scan_listings, used by the tests as an independent statement.
+SCAN_LISTINGS_SQL = """
+SELECT DISTINCT
+  CASE WHEN dir_path = '' THEN NULL ELSE split_part(dir_path, '/', 1) END AS month,
+  NULLIF(split_part(dir_path, '/', 2), '') AS subdir,
+  page_no, fetched_at, html
+FROM listing_pages
+"""
