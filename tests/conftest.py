@@ -38,3 +38,8 @@ def rows(df, *cols):
     """Rows as sorted tuples (optionally of some columns), for order-free comparison."""
     data = df.select(*cols).collect() if cols else df.collect()
     return sorted((tuple(r) for r in data), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def srt(items):
+    """Sorts expected tuples the way `rows` sorts actual ones."""
+    return sorted(items, key=lambda t: tuple((x is None, str(x)) for x in t))
