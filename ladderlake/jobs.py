@@ -227,9 +227,7 @@ def snapshot_coverage(spark, root) -> DataFrame:
 # -- loads into a warehouse ------------------------------------------------------------------
 
 def _fresh_warehouse(spark, label) -> Warehouse:
-    wh = Warehouse(spark, new_scratch_dir(spark, label))
-    wh.ensure_tables()
-    return wh
+    return Warehouse(spark, new_scratch_dir(spark, label))
 
 
 def discover_sources(spark, root) -> DataFrame:

@@ -123,7 +123,12 @@ class Warehouse:
             return False
 
     def read_stored(self, table: str) -> DataFrame:
-        df = self.spark.read.schema(self.stored_schema(table)).parquet(self.location(table))
+        """The stored rows; a table that was never written reads as empty."""
+        schema = self.stored_schema(table)
+        try:
+            df = self.spark.read.schema(schema).parquet(self.location(table))
+        except AnalysisException:
+            df = self.spark.createDataFrame([], schema)
         return df.select(*self._stored_columns(table))
 
     def read(self, table: str) -> DataFrame:
