@@ -146,41 +146,55 @@ def replay_winners(events: DataFrame) -> DataFrame:
     return grouped.select("replay_id", _winner_fold(F.col("ev")).alias("winner"))
 
 
-def fold_log(log: Column) -> Column:
-    """Roster (side, pokemon, first_line) and winner of one log, computed within the row."""
-    indexed = F.transform(lines(log), lambda l, i: F.struct(i.cast("bigint").alias("line_no"),
-                                                           _parts(l).alias("p")))
-    sw = F.filter(indexed, lambda x: (F.get(x["p"], 1) == "switch") & (F.size(x["p"]) >= 3)
-                  & F.get(x["p"], 2).contains(": "))
-    named = F.filter(
-        F.transform(sw, lambda x: F.struct(switch_side(F.get(x["p"], 2)).alias("side"),
-                                           switch_label(F.get(x["p"], 2)).alias("pokemon"),
-                                           x["line_no"].alias("first_line"))),
-        lambda x: x["side"].isNotNull() & (x["pokemon"] != ""))
-    keys = F.transform(named, lambda x: F.struct(x["side"].alias("side"), x["pokemon"].alias("pokemon")))
-    roster = F.transform(F.array_distinct(keys),
-                         lambda k: F.struct(k["side"].alias("side"), k["pokemon"].alias("pokemon"),
-                                            F.element_at(named, F.array_position(keys, k).cast("int"))
-                                            ["first_line"].alias("first_line")))
-    pw = F.filter(indexed, lambda x: ((F.get(x["p"], 1) == "player") & (F.size(x["p"]) >= 4))
-                  | ((F.get(x["p"], 1) == "win") & (F.size(x["p"]) >= 3)))
-    ev = F.transform(pw, lambda x: F.struct(F.get(x["p"], 1).alias("tag"), F.get(x["p"], 2).alias("a1"),
-                                            F.get(x["p"], 3).alias("a2")))
-    return F.struct(roster.alias("roster"), _winner_fold(ev).alias("winner"))
+def split_log(log: Column) -> Column:
+    """A log as an array of lines, each split at '|' (computed once per log)."""
+    return F.transform(lines(log), _parts)
+
+
+def log_roster(parts: Column) -> Column:
+    """Distinct (side, pokemon) switched in, in first-seen order, from a split log."""
+    sw = F.filter(parts, lambda p: (F.get(p, 1) == "switch") & (F.size(p) >= 3)
+                  & F.get(p, 2).contains(": "))
+    named = F.transform(sw, lambda p: F.struct(switch_side(F.get(p, 2)).alias("side"),
+                                               switch_label(F.get(p, 2)).alias("pokemon")))
+    return F.array_distinct(F.filter(named, lambda x: x["side"].isNotNull() & (x["pokemon"] != "")))
+
+
+def log_winner(parts: Column) -> Column:
+    """Winner of a split log: 'p1', 'p2' or NULL."""
+    pw = F.filter(parts, lambda p: ((F.get(p, 1) == "player") & (F.size(p) >= 4))
+                  | ((F.get(p, 1) == "win") & (F.size(p) >= 3)))
+    ev = F.transform(pw, lambda p: F.struct(F.get(p, 1).alias("tag"), F.get(p, 2).alias("a1"),
+                                            F.get(p, 3).alias("a2")))
+    return _winner_fold(ev)
+
+
+def fold_logs(logs: DataFrame) -> DataFrame:
+    """Every log copy reduced in place to (replay_id, fetched_at, empty, roster, winner).
+
+    The split log is a projected column of its own, so roster and winner read it
+    without splitting the text twice.
+    """
+    staged = logs.select("replay_id", "fetched_at", (F.col("log") == "").alias("empty"),
+                         split_log(F.col("log")).alias("parts"))
+    return staged.select("replay_id", "fetched_at", "empty", log_roster(F.col("parts")).alias("roster"),
+                         log_winner(F.col("parts")).alias("winner"))
+
+
+def latest_folded(folded: DataFrame) -> DataFrame:
+    """The latest fetch per replay_id (copies with equal fetch times are identical)."""
+    best = (folded.groupBy("replay_id")
+            .agg(F.max_by(F.struct("fetched_at", "empty", "roster", "winner"), "fetched_at").alias("b")))
+    return best.select("replay_id", "b.*")
 
 
 def parsed_logs(logs: DataFrame) -> DataFrame:
-    """Latest copy of each replay reduced to (replay_id, roster, winner, empty).
+    """Latest copy of each replay reduced to (replay_id, fetched_at, empty, roster, winner).
 
     Every copy is folded where it is read; only the small result is shuffled to
-    pick the latest fetch per replay_id (copies with equal fetch times are
-    identical by the landing contract).
+    pick the latest fetch per replay_id.
     """
-    folded = logs.select("replay_id", "fetched_at", (F.col("log") == "").alias("empty"),
-                         fold_log(F.col("log")).alias("f"))
-    best = (folded.groupBy("replay_id")
-            .agg(F.max_by(F.struct("empty", "f"), "fetched_at").alias("b")))
-    return best.select("replay_id", "b.empty", "b.f.roster", "b.f.winner")
+    return latest_folded(fold_logs(logs))
 
 
 def replay_month(uploadtime: Column) -> Column:

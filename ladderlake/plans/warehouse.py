@@ -36,7 +36,7 @@ def _schema(*cols):
     return T.StructType([T.StructField(n, t) for n, t in cols])
 
 
-_ROSTER = T.ArrayType(_schema(("side", _S), ("pokemon", _S), ("first_line", _L)))
+_ROSTER = T.ArrayType(_schema(("side", _S), ("pokemon", _S)))
 INTERNAL = {
     # The battle total of every loaded usage snapshot.
     USAGE_TOTALS: (_schema(("format_id", _S), ("elo_tier", _L), ("total_battles", _L),

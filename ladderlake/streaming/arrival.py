@@ -55,18 +55,12 @@ def ingest_on_arrival(spark: SparkSession, source: str, wh: Warehouse, checkpoin
 
 
 def _merge_log_batch(wh: Warehouse, batch: DataFrame, rated_ids: DataFrame):
-    folded = batch.select("replay_id", "fetched_at", (F.col("log") == "").alias("empty"),
-                          R.fold_log(F.col("log")).alias("f"))
-    latest = (folded.groupBy("replay_id")
-              .agg(F.max_by(F.struct("fetched_at", "empty", "f"), "fetched_at").alias("b"))
-              .select("replay_id", "b.fetched_at", "b.empty", "b.f.roster", "b.f.winner"))
+    latest = R.latest_folded(R.fold_logs(batch))
     latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     ids = latest.select("replay_id")
     current = (wh.read_stored("_log_state").join(ids, "replay_id", "left_semi")
                .select(*latest.columns))
-    best = (current.unionByName(latest).groupBy("replay_id")
-            .agg(F.max_by(F.struct("fetched_at", "empty", "roster", "winner"), "fetched_at").alias("b"))
-            .select("replay_id", "b.*"))
+    best = R.latest_folded(current.unionByName(latest))
     best = best.persist(StorageLevel.MEMORY_AND_DISK)
     kept = best.filter(~F.col("empty")).join(rated_ids, "replay_id", "left_semi")
     teams = R.replay_teams(kept)
