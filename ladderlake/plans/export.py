@@ -16,8 +16,9 @@ def export_csv(table: DataFrame, format_id: str, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads an export back: "" is an empty string and an empty field is NULL."""
     return (spark.read.schema(schema).options(**_CSV).option("multiLine", "true")
-            .option("emptyValue", "").csv(path))
+            .option("emptyValue", "").option("nullValue", "\u0000").csv(path))
 
 
 def export_jsonl(table: DataFrame, path: str) -> None:
