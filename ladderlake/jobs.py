@@ -32,8 +32,8 @@ from .settings import REPORT_KINDS
 K = ["month", "format_id", "elo_tier"]
 
 
-def _derived(spark: SparkSession, root: str, format_id: str = None) -> Derived:
-    return Derived(RawZone(spark, root), format_id)
+def _derived(spark: SparkSession, root: str, format_id: str = None, month: str = None) -> Derived:
+    return Derived(RawZone(spark, root), format_id, month)
 
 
 # -- sources --------------------------------------------------------------------------
@@ -331,23 +331,23 @@ def adhoc_sql(spark, root, query=None) -> DataFrame:
 # -- reports ----------------------------------------------------------------------------------
 
 def top_usage(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, n=10) -> DataFrame:
-    return N.top_usage(_derived(spark, root).usage_stats, (month, format_id, elo_tier), n)
+    return N.top_usage(_derived(spark, root, month=month).usage_stats, (month, format_id, elo_tier), n)
 
 
 def top_teammates(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, pokemon=None,
                   n=10) -> DataFrame:
-    d = _derived(spark, root)
+    d = _derived(spark, root, month=month)
     return N.top_teammates(d.chaos_table("teammates"), d.usage_stats, (month, format_id, elo_tier),
                            pokemon, n)
 
 
 def metagame_breakdown(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0) -> DataFrame:
-    return N.metagame_breakdown(_derived(spark, root).metagame, (month, format_id, elo_tier))
+    return N.metagame_breakdown(_derived(spark, root, month=month).metagame, (month, format_id, elo_tier))
 
 
 def top_items(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, pokemon=None,
               n=10) -> DataFrame:
-    d = _derived(spark, root)
+    d = _derived(spark, root, month=month)
     return N.top_items(d.chaos_table("items"), d.usage_stats, (month, format_id, elo_tier), pokemon, n)
 
 
@@ -381,7 +381,7 @@ def choice_distribution(spark, root, section="moves") -> DataFrame:
 
 def counter_heatmap(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0,
                     measure="ko_pct", counters=None) -> DataFrame:
-    return N.counter_heatmap(_derived(spark, root).chaos_table("checks_counters"),
+    return N.counter_heatmap(_derived(spark, root, month=month).chaos_table("checks_counters"),
                              (month, format_id, elo_tier), measure, counters)
 
 
@@ -396,12 +396,12 @@ def lead_vs_usage(spark, root) -> DataFrame:
 
 def teammate_clusters(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0,
                       min_weight=2000.0) -> DataFrame:
-    return G.teammate_clusters(_derived(spark, root).chaos_table("teammates"),
+    return G.teammate_clusters(_derived(spark, root, month=month).chaos_table("teammates"),
                                (month, format_id, elo_tier), min_weight)
 
 
 def counter_rank(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, d=0.85) -> DataFrame:
-    return G.counter_rank(_derived(spark, root).chaos_table("checks_counters"),
+    return G.counter_rank(_derived(spark, root, month=month).chaos_table("checks_counters"),
                           (month, format_id, elo_tier), d)
 
 

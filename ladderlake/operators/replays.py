@@ -23,31 +23,51 @@ def latest_search_pages(search: DataFrame) -> DataFrame:
     return search.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def replay_hits(search: DataFrame) -> DataFrame:
-    """One row per search hit on pages read before each format's first stop page.
+def _readable(body: Column) -> Column:
+    """A search page that continues the crawl: a valid, non-empty JSON array."""
+    hits = F.from_json(body, "array<variant>")
+    return hits.isNotNull() & (F.size(hits) > 0)
 
-    A format stops at the first page number (from 1) that is missing, invalid
-    JSON, not an array or an empty array. The stop is found from page metadata
-    with grouped minima, so no format's pages are gathered into one task.
+
+def page_cutoffs(search: DataFrame) -> DataFrame:
+    """Per format, the first page number (from 1) that is missing or not readable.
+
+    Works on (format_id, page, readable) only: readability of each page's latest
+    fetch comes from a grouped max_by (copies fetched at the same time are
+    identical), the first gap from an anti-join of page+1 against the pages
+    present, so no body is shuffled and no format is ordered in one task.
     """
-    pages = (latest_search_pages(search).filter(F.col("page") >= 1)
-             .select("format_id", "page", F.from_json("body", "array<variant>").alias("hits")))
-    ok = F.col("hits").isNotNull() & (F.size("hits") > 0)
-    stops = pages.filter(~ok).groupBy("format_id").agg(F.min("page").alias("stop"))
-    present = pages.select("format_id", "page")
+    meta = (search.filter(F.col("page") >= 1)
+            .groupBy("format_id", "page")
+            .agg(F.max_by(_readable(F.col("body")), "fetched_at").alias("ok")))
+    stops = meta.filter(~F.col("ok")).groupBy("format_id").agg(F.min("page").alias("stop"))
+    present = meta.select("format_id", "page")
     candidates = (present.select("format_id", (F.col("page") + 1).alias("page"))
                   .unionByName(present.select("format_id", F.lit(1).cast("bigint").alias("page")))
                   .distinct())
     gaps = (candidates.join(present, ["format_id", "page"], "left_anti")
             .groupBy("format_id").agg(F.min("page").alias("gap")))
-    cut = (gaps.join(stops, "format_id", "left")
-           .select("format_id", F.least("gap", F.coalesce("stop", "gap")).alias("cut")))
-    read = pages.join(cut, "format_id").filter(F.col("page") < F.col("cut"))
+    return (gaps.join(stops, "format_id", "left")
+            .select("format_id", F.least("gap", F.coalesce("stop", "gap")).alias("cut")))
+
+
+def replay_hits(search: DataFrame) -> DataFrame:
+    """One row per search hit on pages read before each format's first stop page.
+
+    A format stops at the first page number (from 1) that is missing, invalid
+    JSON, not an array or an empty array; that page and all later ones are
+    ignored.
+    """
+    cut = page_cutoffs(search)
+    kept = search.filter(F.col("page") >= 1).join(cut, "format_id") \
+        .filter(F.col("page") < F.col("cut")).drop("cut")
+    pages = latest_search_pages(kept).select("format_id", "page",
+                                             F.from_json("body", "array<variant>").alias("hits"))
     h = F.col("hit")
     rid = F.try_variant_get(h, "$.id", "variant")
     players = F.try_variant_get(h, "$.players", "variant")
     upload = F.try_variant_get(h, "$.uploadtime", "variant")
-    return (read.select("format_id", "page", F.posexplode("hits").alias("pos", "hit"))
+    return (pages.select("format_id", "page", F.posexplode("hits").alias("pos", "hit"))
             .filter(is_object(h))
             .select("format_id", "page", F.col("pos").cast("int").alias("pos"),
                     F.when(F.schema_of_variant(rid) == "STRING",

@@ -21,14 +21,20 @@ K = ["month", "format_id", "elo_tier"]
 
 
 class Derived:
-    def __init__(self, raw: RawZone, format_id: str = None):
+    def __init__(self, raw: RawZone, format_id: str = None, month: str = None):
+        """format_id restricts loads to one format; month restricts report files to one month
+        (a path-prefix filter the Parquet reader applies with row-group statistics)."""
         self.raw = raw
         self.spark = raw.spark
         self.format_id = format_id
+        self.month = month
 
     # -- raw resolution -------------------------------------------------------------
     def scan(self, kind: str) -> DataFrame:
-        return scan_reports(self.raw.reports(kind), kind)
+        files = self.raw.reports(kind)
+        if self.month:
+            files = files.filter(F.col("path").startswith(f"{kind}/{self.month}/"))
+        return scan_reports(files, kind)
 
     # -- discovery ------------------------------------------------------------------
     @cached_property

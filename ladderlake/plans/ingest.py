@@ -21,7 +21,7 @@ from ..operators.audit import missing_sources, pending_sources
 from ..settings import ALLOWED_TIERS, FIRST_MONTH
 from ..sources.raw import RawZone
 from ..sources.reports import scan_reports
-from .warehouse import USAGE_TOTALS, Warehouse
+from .warehouse import USAGE_TOTALS, Warehouse, in_parallel
 
 log = logging.getLogger(__name__)
 K = ["month", "format_id", "elo_tier"]
@@ -39,25 +39,30 @@ def discover_sources(wh: Warehouse, raw: RawZone, months=None, first_month=FIRST
     else:
         month_df = wh.spark.createDataFrame([(m,) for m in months], "month string")
     manifest = D.source_manifest(pages, month_df, tiers)
-    wh.insert_if_absent("discovered_sources", manifest)
+    in_parallel(
+        lambda: wh.insert_if_absent("discovered_sources", manifest),
+        lambda: wh.insert_if_absent("months", month_df.select(
+            "month", F.lit(None).cast("bigint").alias("total_battles"))),
+        lambda: wh.insert_if_absent("elo_tiers", D.dim_elo_tiers(wh.spark, tiers)))
     stored = wh.read("discovered_sources")
     wh.insert_if_absent("formats", D.dim_formats(stored))
-    wh.insert_if_absent("months", month_df.select("month",
-                                                  F.lit(None).cast("bigint").alias("total_battles")))
-    wh.insert_if_absent("elo_tiers", D.dim_elo_tiers(wh.spark, tiers))
     return stored
 
 
 def _pending_docs(wh, raw, kind, target, format_id):
+    """Chosen files of the pending snapshots of one kind, or None when nothing is pending."""
     manifest = wh.read("discovered_sources")
     pending = pending_sources(manifest, wh.loaded_snapshots(target), kind, format_id)
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    if pending.isEmpty():
+        pending.unpersist()
+        return None
     missing = missing_sources(pending.withColumn("source_type", F.lit(kind)),
                               {kind: raw.reports(kind)})
     n_missing = missing.count()
     if n_missing:
         log.warning("%d %s snapshots listed in the manifest have no landed file", n_missing, kind)
-    docs = scan_reports(raw.reports(kind), kind).join(pending, K, "left_semi")
-    return docs
+    return scan_reports(raw.reports(kind), kind).join(pending, K, "left_semi")
 
 
 def _refresh_month_totals(wh: Warehouse):
@@ -74,8 +79,11 @@ def _refresh_month_totals(wh: Warehouse):
 
 def ingest_usage(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFrame:
     """Loads pending usage snapshots into usage_stats and records month battle totals."""
-    docs = _pending_docs(wh, raw, "usage", "usage_stats", format_id).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    docs = _pending_docs(wh, raw, "usage", "usage_stats", format_id)
+    if docs is None:
+        _refresh_month_totals(wh)
+        return wh.read("usage_stats")
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     rows = P.usage_stats(docs)
     totals = P.battle_totals(docs).join(rows.select(*K).distinct(), K, "left_semi")
     # Totals first, facts second, months last: each step can be repeated safely.
@@ -92,22 +100,29 @@ def ingest_usage(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFram
 def ingest_chaos(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFrame:
     """Loads pending chaos snapshots into the eight chaos tables; pokemon_details last."""
     docs = _pending_docs(wh, raw, "chaos", "pokemon_details", format_id)
+    if docs is None:
+        return wh.read("pokemon_details")
     entries = C.chaos_entries(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    for table, build in C.SECTION_TABLES.items():
-        wh.overwrite_partitions(table, build(entries))
+    sections = [t for t in C.SECTION_TABLES if t != "pokemon_details"]
+    in_parallel(*[(lambda t=t: wh.overwrite_partitions(t, C.SECTION_TABLES[t](entries)))
+                  for t in sections])
+    # The marker table goes last: a snapshot counts as loaded only once all eight are written.
+    wh.overwrite_partitions("pokemon_details", C.pokemon_details(entries))
     entries.unpersist()
     return wh.read("pokemon_details")
 
 
 def ingest_leads(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFrame:
     docs = _pending_docs(wh, raw, "leads", "leads", format_id)
-    wh.overwrite_partitions("leads", P.leads(docs))
+    if docs is not None:
+        wh.overwrite_partitions("leads", P.leads(docs))
     return wh.read("leads")
 
 
 def ingest_metagame(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFrame:
     docs = _pending_docs(wh, raw, "metagame", "metagame", format_id)
-    wh.overwrite_partitions("metagame", P.metagame(docs))
+    if docs is not None:
+        wh.overwrite_partitions("metagame", P.metagame(docs))
     return wh.read("metagame")
 
 

@@ -16,6 +16,7 @@ append-only `_versions` table) is moved to it; nothing is deleted.
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def _partitioning(table: str):
     return []
 
 
+def in_parallel(*tasks, max_workers=8):
+    """Runs independent writes as concurrent Spark jobs; re-raises the first failure."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def replay_bucket(replay_id, buckets=REPLAY_BUCKETS):
     return F.pmod(F.xxhash64(replay_id), F.lit(buckets)).cast("int")
 
@@ -148,10 +158,11 @@ class Warehouse:
 
     def ensure_tables(self, tables=TABLE_ORDER + (USAGE_TOTALS,)):
         """Creates every absent table empty, with its fixed schema."""
-        for t in tables:
-            if not self.exists(t):
-                empty = self.spark.createDataFrame([], self.stored_schema(t))
-                self._writer(t, empty, "append").parquet(self.location(t))
+        def create(t):
+            empty = self.spark.createDataFrame([], self.stored_schema(t))
+            self._writer(t, empty, "append").parquet(self.location(t))
+
+        in_parallel(*[(lambda t=t: create(t)) for t in tables if not self.exists(t)])
 
     def append(self, table: str, df: DataFrame):
         """Appends rows as they are, duplicates kept."""
