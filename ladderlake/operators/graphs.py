@@ -56,41 +56,42 @@ def teammate_clusters(teammates: DataFrame, snapshot=DEFAULT_SNAPSHOT,
             .select(F.col("node").alias("pokemon"), F.col("label").alias("cluster"), "cluster_size"))
 
 
-def weighted_pagerank(edges: DataFrame, d: float = 0.85, tol: float = 1e-13,
-                      max_rounds: int = 1000, rounds_per_check: int = 5) -> DataFrame:
-    """Stationary ranks of a weighted directed graph with uniform teleport and dangling mass.
+def weighted_pagerank(edges: DataFrame, d: float = 0.85, tol: float = 1e-12,
+                      max_checks: int = 200, rounds_per_check: int = 10) -> DataFrame:
+    """Stationary ranks of a weighted directed graph, uniform teleport and dangling mass.
 
     edges: (src, dst, w) with w > 0. Returns (node, rank); ranks sum to 1.
+
+    With the teleport and the dangling redistribution both uniform, the ranks are
+    x / sum(x) for the solution x of x = (1-d)/N + d * P^T x, where dangling
+    nodes pass nothing on. Each round therefore reads the previous vector once
+    (one join and one grouped sum), rounds chain without a global sum, and only
+    the final normalisation aggregates over all nodes.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
     e = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))) \
-        .distinct()
-    nodes = _cut(nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                            "node", "left")
-                 .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
+    nodes = _cut(e.select(F.col("src").alias("node"))
+                 .unionByName(e.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
-    ranks = _cut(nodes.select("node", "dangling", F.lit(1.0 / n).alias("r")))
-    for _ in range(max_rounds):
-        prev = ranks
+    base = (1 - d) / n
+    x = _cut(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    for _ in range(max_checks):
+        prev = x
         for _ in range(rounds_per_check):
-            dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("S"))
-            inflow = (e.join(ranks.select(F.col("node").alias("src"), "r"), "src")
-                      .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
-            # The dangling mass is a single aggregated row shared by every node.
-            ranks = (ranks.select("node", "dangling", F.lit(1).alias("_one"))
-                     .join(inflow.withColumnRenamed("dst", "node"), "node", "left")
-                     .join(F.broadcast(dangling_mass.withColumn("_one", F.lit(1))), "_one")
-                     .select("node", "dangling",
-                             (F.lit((1 - d) / n) + F.lit(d) * F.coalesce("inflow", F.lit(0.0))
-                              + F.lit(d / n) * F.col("S")).alias("r")))
-        ranks = _cut(ranks)
-        diff = (ranks.join(prev.select("node", F.col("r").alias("r0")), "node")
-                .agg(F.max(F.abs(F.col("r") - F.col("r0"))).alias("m")).first()["m"])
+            inflow = (e.join(x.withColumnRenamed("node", "src"), "src")
+                      .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
+            x = (nodes.join(inflow.withColumnRenamed("dst", "node"), "node", "left")
+                 .select("node", (F.lit(base) + F.lit(d) * F.coalesce("inflow", F.lit(0.0))).alias("x")))
+        x = _cut(x)
+        diff = (x.join(prev.withColumnRenamed("x", "x0"), "node")
+                .agg(F.max(F.abs(F.col("x") - F.col("x0"))).alias("m")).first()["m"])
         if diff is None or diff < tol:
             break
-    return ranks.select("node", "r")
+    total = x.agg(F.sum("x").alias("t"))
+    return (x.withColumn("_one", F.lit(1))
+            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+            .select("node", (F.col("x") / F.col("t")).alias("r")))
 
 
 def counter_rank(counters: DataFrame, snapshot=DEFAULT_SNAPSHOT, d: float = 0.85) -> DataFrame:
