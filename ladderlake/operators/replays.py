@@ -29,6 +29,12 @@ def _readable(body: Column) -> Column:
     return hits.isNotNull() & (F.size(hits) > 0)
 
 
+def _string_list(v: Column) -> Column:
+    """A JSON array whose elements are all strings (an empty array included)."""
+    items = F.try_variant_get(v, "$", "array<variant>")
+    return items.isNotNull() & F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
+
+
 def page_cutoffs(search: DataFrame) -> DataFrame:
     """Per format, the first page number (from 1) that is missing or not readable.
 
@@ -73,7 +79,7 @@ def replay_hits(search: DataFrame) -> DataFrame:
                     F.when(F.schema_of_variant(rid) == "STRING",
                            F.try_variant_get(rid, "$", "string")).alias("replay_id"),
                     whole_number(F.try_variant_get(h, "$.rating", "variant")).alias("rating"),
-                    F.when(F.schema_of_variant(players) == "ARRAY<STRING>",
+                    F.when(_string_list(players),
                            F.try_variant_get(players, "$", "array<string>")).alias("players"),
                     F.when(upload.isNull(), F.lit(0).cast("bigint"))
                     .otherwise(whole_number(upload)).alias("uploadtime")))

@@ -9,9 +9,8 @@ def scan_listings(pages: DataFrame) -> DataFrame:
     parts = F.split(F.col("dir_path"), "/", -1)
     month = F.when(F.col("dir_path") == "", F.lit(None).cast("string")).otherwise(F.get(parts, 0))
     subdir = F.nullif(F.get(parts, 1), F.lit(""))
-    return (pages.select(month.alias("month"), subdir.alias("subdir"), "page_no", "fetched_at",
-                         "html")
-            .distinct())
+    return (pages.select("dir_path", "page_no", "fetched_at", "html").distinct()
+            .select(month.alias("month"), subdir.alias("subdir"), "page_no", "fetched_at", "html"))
 
 
 # Reference SQL (DuckDB) of scan_listings, used by the tests as an independent statement.

@@ -75,3 +75,11 @@ def test_month_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2026-04", "", "", "1969-12"]
+
+
+def test_player_lists(spark):
+    page = ('[{"id": "a", "rating": 1600, "players": []}, {"id": "b", "rating": 1600, "players": ["x", 1]},'
+            ' {"id": "c", "rating": 1600, "players": ["x", null]}, {"id": "d", "rating": 1600, "players": "x"}]')
+    df = spark.createDataFrame([("gen9ou", 1, T, page)], RAW_TABLES["replay_search"])
+    got = {r["replay_id"]: r["players"] for r in R.replay_hits(df).collect()}
+    assert got == {"a": [], "b": None, "c": None, "d": None}
