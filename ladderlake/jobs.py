@@ -356,6 +356,12 @@ def top_usage_by_snapshot(spark, root) -> DataFrame:
 
 
 def pokemon_profile(spark, root) -> DataFrame:
+    """Usage rank and favourite choices per pokemon and snapshot, from one pass over chaos entries."""
+    d = _derived(spark, root)
+    return N.pokemon_profile_from_entries(C.entry_favourites(d.entries), d.usage_stats)
+
+
+def pokemon_profile_from_tables(spark, root) -> DataFrame:
     d = _derived(spark, root)
     return N.pokemon_profile(d.chaos_table("pokemon_details"), d.usage_stats, d.chaos_table("abilities"),
                              d.chaos_table("items"), d.chaos_table("moves"), d.chaos_table("tera_types"),
@@ -405,39 +411,29 @@ def counter_rank(spark, root, month="2026-06", format_id="gen9ou", elo_tier=0, d
                           (month, format_id, elo_tier), d)
 
 
-def _replay_tables(spark, root):
-    d = _derived(spark, root)
-    return d, d.replays, d.replay_teams
-
-
 def replay_win_rates(spark, root) -> DataFrame:
-    _, r, t = _replay_tables(spark, root)
-    return B.replay_win_rates(r, t)
+    return B.replay_win_rates(_derived(spark, root).sides)
 
 
 def matchup_win_rates(spark, root) -> DataFrame:
-    _, r, t = _replay_tables(spark, root)
-    return B.matchup_win_rates(r, t)
+    return B.matchup_win_rates(_derived(spark, root).sides)
 
 
 def replay_teammate_pairs(spark, root) -> DataFrame:
-    _, r, t = _replay_tables(spark, root)
-    return B.replay_teammate_pairs(r, t)
+    return B.replay_teammate_pairs(_derived(spark, root).sides)
 
 
 def replay_vs_ladder_usage(spark, root) -> DataFrame:
-    d, r, t = _replay_tables(spark, root)
-    return B.replay_vs_ladder_usage(r, t, d.usage_stats)
+    d = _derived(spark, root)
+    return B.replay_vs_ladder_usage(d.replays, d.sides, d.usage_stats)
 
 
 def player_activity(spark, root) -> DataFrame:
-    d = _derived(spark, root)
-    return B.player_activity(d.replays, d.results.select("replay_id", "winner"))
+    return B.player_activity(_derived(spark, root).results)
 
 
 def format_activity(spark, root) -> DataFrame:
-    d = _derived(spark, root)
-    return B.format_activity(d.replays, d.results.select("replay_id", "winner"))
+    return B.format_activity(_derived(spark, root).results)
 
 
 def replay_rating_quantiles(spark, root) -> DataFrame:
@@ -449,8 +445,7 @@ def distinct_players_approx(spark, root) -> DataFrame:
 
 
 def frequent_pokemon_approx(spark, root) -> DataFrame:
-    _, r, t = _replay_tables(spark, root)
-    return B.frequent_pokemon_approx(r, t)
+    return B.frequent_pokemon_approx(_derived(spark, root).sides)
 
 
 def replay_win_model(spark, root) -> DataFrame:

@@ -177,3 +177,11 @@ def lead_vs_usage(usage: DataFrame, leads: DataFrame) -> DataFrame:
     return j.select(*key, "usage_pct", "usage_rank", "lead_pct", "lead_rank",
                     F.when(F.col("usage_pct") != 0, F.col("lead_pct") / F.col("usage_pct"))
                     .alias("lead_ratio"))
+
+
+def pokemon_profile_from_entries(favourites: DataFrame, usage: DataFrame) -> DataFrame:
+    """pokemon_profile from per-entry favourites (chaos.entry_favourites) in one pass."""
+    key = K + ["pokemon"]
+    return (favourites.join(usage.select(*key, F.col("rank").alias("usage_rank"), "usage_pct"), key, "left")
+            .select(*key, "usage_rank", "usage_pct", "top_ability", "top_item", "top_move",
+                    "top_tera_type", "counters"))

@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _teams_with_format(replays: DataFrame, teams: DataFrame) -> DataFrame:
-    return teams.join(replays.select("replay_id", "format_id"), "replay_id")
+def side_rows(replays: DataFrame, teams: DataFrame) -> DataFrame:
+    """Stored teams with their replay's format and month, and whether the battle was decided.
+
+    Columns: replay_id, format_id, month, side, pokemon, won, decided. A battle is
+    decided when some side has won = 1.
+    """
+    t = teams.join(replays.select("replay_id", "format_id", "month"), "replay_id")
+    decided = t.groupBy("replay_id").agg((F.max("won") == 1).alias("decided"))
+    return t.join(decided, "replay_id")
 
 
-def replay_win_rates(replays: DataFrame, teams: DataFrame) -> DataFrame:
-    t = _teams_with_format(replays, teams)
-    return (t.groupBy("format_id", "pokemon")
+def replay_win_rates(sides: DataFrame) -> DataFrame:
+    return (sides.groupBy("format_id", "pokemon")
             .agg(F.count(F.lit(1)).alias("appearances"), F.sum("won").alias("wins"))
             .withColumn("win_rate", F.col("wins") / F.col("appearances")))
 
 
-def matchup_win_rates(replays: DataFrame, teams: DataFrame) -> DataFrame:
+def matchup_win_rates(sides: DataFrame) -> DataFrame:
     """Head-to-head pairings across the two sides of decided battles, both directions."""
-    t = _teams_with_format(replays, teams)
-    decided = t.groupBy("replay_id").agg(F.max("won").alias("_d")).filter("_d = 1").select("replay_id")
-    t = t.join(decided, "replay_id", "left_semi")
-    a = t.select("replay_id", "format_id", F.col("side").alias("s1"), F.col("pokemon"),
-                 F.col("won"))
+    t = sides.filter("decided")
+    a = t.select("replay_id", "format_id", F.col("side").alias("s1"), "pokemon", "won")
     b = t.select("replay_id", F.col("side").alias("s2"), F.col("pokemon").alias("opponent"))
     pairs = a.join(b, "replay_id").filter((F.col("s1") != F.col("s2"))
                                           & (F.col("pokemon") != F.col("opponent")))
@@ -37,22 +40,21 @@ def matchup_win_rates(replays: DataFrame, teams: DataFrame) -> DataFrame:
             .withColumn("win_rate", F.col("wins") / F.col("games")))
 
 
-def replay_teammate_pairs(replays: DataFrame, teams: DataFrame) -> DataFrame:
+def replay_teammate_pairs(sides: DataFrame) -> DataFrame:
     """Unordered pairs of distinct pokemon sharing a side, with how often that side won."""
-    t = _teams_with_format(replays, teams)
-    a = t.select("replay_id", "side", "format_id", F.col("pokemon").alias("pokemon1"), "won")
-    b = t.select("replay_id", "side", F.col("pokemon").alias("pokemon2"))
+    a = sides.select("replay_id", "side", "format_id", F.col("pokemon").alias("pokemon1"), "won")
+    b = sides.select("replay_id", "side", F.col("pokemon").alias("pokemon2"))
     pairs = a.join(b, ["replay_id", "side"]).filter(F.col("pokemon1") < F.col("pokemon2"))
     return (pairs.groupBy("format_id", "pokemon1", "pokemon2")
             .agg(F.count(F.lit(1)).alias("together"), F.sum("won").alias("wins")))
 
 
-def replay_vs_ladder_usage(replays: DataFrame, teams: DataFrame, usage: DataFrame,
+def replay_vs_ladder_usage(replays: DataFrame, sides: DataFrame, usage: DataFrame,
                            ladder_tier: int = 1500) -> DataFrame:
     """Share of replay sides listing a pokemon next to its published usage share."""
-    r = replays.filter(F.col("month") != "").select("replay_id", "format_id", "month")
+    r = replays.filter(F.col("month") != "")
     battles = r.groupBy("format_id", "month").agg(F.count(F.lit(1)).alias("battles"))
-    sides = (teams.join(r, "replay_id").groupBy("format_id", "month", "pokemon")
+    sides = (sides.filter(F.col("month") != "").groupBy("format_id", "month", "pokemon")
              .agg(F.count(F.lit(1)).alias("sides")))
     ladder = usage.filter(F.col("elo_tier") == ladder_tier).select(
         "month", "format_id", "pokemon", F.col("usage_pct").alias("ladder_pct"))
@@ -63,9 +65,13 @@ def replay_vs_ladder_usage(replays: DataFrame, teams: DataFrame, usage: DataFram
                     "ladder_pct"))
 
 
-def _players(replays: DataFrame, winners: DataFrame) -> DataFrame:
+def with_winners(replays: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored replays with the decided side (replay_winners) as a `winner` column."""
+    return replays.join(winners.select("replay_id", "winner"), "replay_id", "left")
+
+
+def _players(r: DataFrame) -> DataFrame:
     """One row per (replay, named player) with whether that player won."""
-    r = replays.join(winners.select("replay_id", "winner"), "replay_id", "left")
     p1 = r.select("replay_id", "format_id", "rating", "uploadtime", "month",
                   F.col("player1").alias("player"), (F.col("winner") == "p1").alias("won"))
     p2 = r.select("replay_id", "format_id", "rating", "uploadtime", "month",
@@ -73,8 +79,9 @@ def _players(replays: DataFrame, winners: DataFrame) -> DataFrame:
     return p1.unionByName(p2).filter(F.col("player").isNotNull() & (F.col("player") != ""))
 
 
-def player_activity(replays: DataFrame, winners: DataFrame) -> DataFrame:
-    p = _players(replays, winners)
+def player_activity(decided: DataFrame) -> DataFrame:
+    """Per player; input: replays with their winner (see `with_winners`)."""
+    p = _players(decided)
     per_replay = (p.groupBy("player", "replay_id")
                   .agg(F.max(F.coalesce(F.col("won"), F.lit(False)).cast("int")).alias("won"),
                        F.first("format_id").alias("format_id"), F.max("rating").alias("rating"),
@@ -87,12 +94,13 @@ def player_activity(replays: DataFrame, winners: DataFrame) -> DataFrame:
                  F.count_distinct("format_id").alias("formats")))
 
 
-def format_activity(replays: DataFrame, winners: DataFrame) -> DataFrame:
-    r = replays.join(winners.select("replay_id", "winner"), "replay_id", "left")
+def format_activity(decided: DataFrame) -> DataFrame:
+    """Per format and month; input: replays with their winner (see `with_winners`)."""
+    r = decided
     base = (r.groupBy("format_id", "month")
             .agg(F.count(F.lit(1)).alias("battles"), F.avg("rating").alias("avg_rating"),
                  F.count("winner").alias("decided")))
-    players = (_players(replays, winners).select("format_id", "month", "player").distinct()
+    players = (_players(r).select("format_id", "month", "player").distinct()
                .groupBy("format_id", "month").agg(F.count(F.lit(1)).alias("players")))
     return (base.join(players, ["format_id", "month"], "left")
             .select("format_id", "month", "battles",
@@ -120,13 +128,13 @@ def distinct_players_approx(replays: DataFrame, rsd: float = 0.01) -> DataFrame:
             .select("format_id", "month", F.coalesce("players", F.lit(0)).cast("bigint").alias("players")))
 
 
-def frequent_pokemon_approx(replays: DataFrame, teams: DataFrame, support: float = 0.01) -> DataFrame:
+def frequent_pokemon_approx(sides: DataFrame, support: float = 0.01) -> DataFrame:
     """Pokemon appearing in at least `support` of a format's roster rows.
 
     Counts are combined map-side per (format, pokemon), so memory is bounded by
     the number of distinct pokemon per task rather than by the number of rows.
     """
-    t = _teams_with_format(replays, teams)
+    t = sides
     counts = t.groupBy("format_id", "pokemon").agg(F.count(F.lit(1)).alias("appearances"))
     totals = t.groupBy("format_id").agg(F.count(F.lit(1)).alias("_total"))
     return (counts.join(totals, "format_id")

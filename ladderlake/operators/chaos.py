@@ -204,3 +204,36 @@ SECTION_TABLES = {
     "checks_counters": checks_counters,
     "pokemon_details": pokemon_details,
 }
+
+
+def _favourite_key(info_col: str, section: str) -> Column:
+    """Key with the greatest weight in a section (ties: smallest key), computed within the row."""
+    m = _member(info_col, SECTIONS[section], "map<string,variant>")
+    weighted = F.filter(F.transform(F.map_entries(m), lambda e: F.struct(weight(e["value"]).alias("w"),
+                                                                         e["key"].alias("k"))),
+                        lambda x: x["w"].isNotNull())
+    init = F.struct(F.lit(None).cast("double").alias("w"), F.lit(None).cast("string").alias("k"))
+    best = F.aggregate(weighted, init, lambda acc, x: F.when(
+        acc["w"].isNull() | (x["w"] > acc["w"]) | ((x["w"] == acc["w"]) & (x["k"] < acc["k"])),
+        x).otherwise(acc))
+    return best["k"]
+
+
+def _counter_rows(info_col: str) -> Column:
+    m = _member(info_col, SECTIONS["checks_counters"], "map<string,variant>")
+    kinds = F.transform(F.map_values(m), lambda v: F.schema_of_variant(v))
+    return F.size(F.filter(kinds, lambda t: t.startswith("OBJECT") | _is_number_type(t))).cast("bigint")
+
+
+def entry_favourites(entries: DataFrame) -> DataFrame:
+    """Per entry: favourite ability, item, move and tera type, and its number of counter rows.
+
+    Computed inside each entry's row, so the profile needs no per-section explode,
+    aggregation or join.
+    """
+    return entries.select(*K, "pokemon",
+                          _favourite_key("info", "abilities").alias("top_ability"),
+                          _favourite_key("info", "items").alias("top_item"),
+                          _favourite_key("info", "moves").alias("top_move"),
+                          _favourite_key("info", "tera_types").alias("top_tera_type"),
+                          F.coalesce(_counter_rows("info"), F.lit(0).cast("bigint")).alias("counters"))

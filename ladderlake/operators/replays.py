@@ -265,6 +265,17 @@ def replay_teams(results: DataFrame) -> DataFrame:
                     .alias("won"))
 
 
+def side_rows_from_results(results: DataFrame) -> DataFrame:
+    """Team rows with format, month and decided flag, exploded straight from replay results."""
+    decided = F.exists("roster", lambda m: m["side"] == F.col("winner"))
+    r = results.select("replay_id", "format_id", "month", "winner", decided.alias("decided"),
+                       F.explode("roster").alias("m"))
+    return r.select("replay_id", "format_id", "month", F.col("m.side").alias("side"),
+                    F.col("m.pokemon").alias("pokemon"),
+                    F.when(F.col("m.side") == F.col("winner"), 1).otherwise(0).cast("bigint")
+                    .alias("won"), F.coalesce("decided", F.lit(False)).alias("decided"))
+
+
 def nickname_audit(events: DataFrame) -> DataFrame:
     """(label, species) pairs where the roster label differs from the species field."""
     sw = events.filter((F.col("tag") == "switch") & F.col("arg1").contains(": "))

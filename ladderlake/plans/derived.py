@@ -142,3 +142,8 @@ class Derived:
     @cached_property
     def replay_teams(self) -> DataFrame:
         return R.replay_teams(self.results)
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """Team rows with format, month and decided flag, from one pass over the logs."""
+        return R.side_rows_from_results(self.results)

@@ -99,6 +99,9 @@ def test_profile_comparison_and_leads(d):
         best = g.sort_values(["usage_pct", "item"], ascending=[False, True]).item.iloc[0]
         assert prof[k]["top_item"] == best
     assert len(prof) == d.chaos_table("pokemon_details").count()
+    from ladderlake.operators import chaos as C
+    one_pass = N.pokemon_profile_from_entries(C.entry_favourites(d.entries), d.usage_stats)
+    assert rows(one_pass) == srt([tuple(r) for r in prof.values()])
     u = d.usage_stats.toPandas()
     lo = u[u.elo_tier == 0].set_index(["month", "format_id", "pokemon"])
     hi = u[u.elo_tier == 1825].set_index(["month", "format_id", "pokemon"])
@@ -116,8 +119,8 @@ def test_replay_vs_ladder(d):
     reps = reps[reps.month != ""]
     teams = d.replay_teams.toPandas().merge(reps[["replay_id", "format_id", "month"]], on="replay_id")
     battles = reps.groupby(["format_id", "month"]).size()
-    got = {(r[0], r[1], r[2]): r for r in B.replay_vs_ladder_usage(d.replays, d.replay_teams,
-                                                                   d.usage_stats).collect()}
+    got = {(r[0], r[1], r[2]): r for r in B.replay_vs_ladder_usage(
+        d.replays, B.side_rows(d.replays, d.replay_teams), d.usage_stats).collect()}
     sides = teams.groupby(["format_id", "month", "pokemon"]).size()
     assert set(got) == set(sides.index)
     for k, n in sides.items():

@@ -70,7 +70,7 @@ def test_win_rates_and_matchups(replay_frames, d):
         agg[(r.format_id, r.pokemon)][0] += 1
         agg[(r.format_id, r.pokemon)][1] += r.won
     got = {(r[0], r[1]): (r[2], r[3]) for r in
-           B.replay_win_rates(d.replays, d.replay_teams).collect()}
+           B.replay_win_rates(B.side_rows(d.replays, d.replay_teams)).collect()}
     assert got == {k: tuple(v) for k, v in agg.items()}
     m = defaultdict(lambda: [0, 0])
     for rid, g in t.groupby("replay_id"):
@@ -82,7 +82,7 @@ def test_win_rates_and_matchups(replay_frames, d):
                     m[(a.format_id, a.pokemon, b.pokemon)][0] += 1
                     m[(a.format_id, a.pokemon, b.pokemon)][1] += a.won
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in
-           B.matchup_win_rates(d.replays, d.replay_teams).collect()}
+           B.matchup_win_rates(d.sides).collect()}
     assert got == {k: tuple(v) for k, v in m.items()}
 
 
@@ -99,7 +99,7 @@ def test_teammate_pairs(replay_frames, d):
                 m[(fmt, a, b)][0] += 1
                 m[(fmt, a, b)][1] += won
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in
-           B.replay_teammate_pairs(d.replays, d.replay_teams).collect()}
+           B.replay_teammate_pairs(B.side_rows(d.replays, d.replay_teams)).collect()}
     assert got == {k: tuple(v) for k, v in m.items()}
 
 
@@ -119,14 +119,14 @@ def test_player_and_format_activity(replay_frames, d):
                 p["ups"].append(int(x.uploadtime))
             p["ratings"].append(x.rating)
             p["formats"].add(x.format_id)
-    got = {g["player"]: g for g in B.player_activity(d.replays, d.results).collect()}
+    got = {g["player"]: g for g in B.player_activity(B.with_winners(d.replays, d.results)).collect()}
     assert set(got) == set(per)
     for name, p in per.items():
         g = got[name]
         assert (g["battles"], g["wins"], g["formats"]) == (len(p["ids"]), len(p["wins"]), len(p["formats"]))
         assert g["first_upload"] == (min(p["ups"]) if p["ups"] else None)
         assert g["max_rating"] == max(p["ratings"])
-    fa = {(x["format_id"], x["month"]): x for x in B.format_activity(d.replays, d.results).collect()}
+    fa = {(x["format_id"], x["month"]): x for x in B.format_activity(d.results).collect()}
     for (fmt, month), g in r.groupby(["format_id", "month"]):
         names = {n for n in list(g.player1) + list(g.player2) if n}
         x = fa[(fmt, month)]
@@ -149,7 +149,7 @@ def test_sketches_within_bounds(replay_frames, d):
         exact = len({n for n in list(g.player1) + list(g.player2) if n})
         assert abs(x["players"] - exact) <= (1 if exact < 20 else 0.05 * exact)
     t = teams.merge(reps[["replay_id", "format_id"]], on="replay_id")
-    got = {(x[0], x[1]): x[2] for x in B.frequent_pokemon_approx(d.replays, d.replay_teams).collect()}
+    got = {(x[0], x[1]): x[2] for x in B.frequent_pokemon_approx(d.sides).collect()}
     for fmt, g in t.groupby("format_id"):
         total = len(g)
         for name, f in g.pokemon.value_counts().items():
