@@ -150,11 +150,14 @@ class Warehouse:
 
     # -- writes -----------------------------------------------------------------------
     def _writer(self, table, df, mode):
-        w = self._conform(table, df).write.mode(mode)
+        df = self._conform(table, df)
         parts = _partitioning(table)
         if parts:
-            w = w.partitionBy(*parts)
-        return w
+            # Cluster each partition's rows into few files; adaptive execution splits a
+            # partition that is much larger than the rest instead of giving it one task.
+            df = df.hint("rebalance", *parts)
+            return df.write.mode(mode).partitionBy(*parts)
+        return df.write.mode(mode)
 
     def ensure_tables(self, tables=TABLE_ORDER + (USAGE_TOTALS,)):
         """Creates every absent table empty, with its fixed schema."""
