@@ -368,6 +368,11 @@ def pokemon_profile_from_tables(spark, root) -> DataFrame:
                              d.chaos_table("checks_counters"))
 
 
+def spread_natures(spark, root) -> DataFrame:
+    """Nature shares of each pokemon's stat spreads per snapshot."""
+    return N.spread_natures(_derived(spark, root).chaos_table("spreads"))
+
+
 def usage_trend(spark, root) -> DataFrame:
     return N.usage_trend(_derived(spark, root).usage_stats)
 

@@ -185,3 +185,16 @@ def pokemon_profile_from_entries(favourites: DataFrame, usage: DataFrame) -> Dat
     return (favourites.join(usage.select(*key, F.col("rank").alias("usage_rank"), "usage_pct"), key, "left")
             .select(*key, "usage_rank", "usage_pct", "top_ability", "top_item", "top_move",
                     "top_tera_type", "counters"))
+
+
+def spread_natures(spreads: DataFrame) -> DataFrame:
+    """Each nature's share of a pokemon's spread weight per snapshot (NULL nature: unparsed keys).
+
+    share is NULL when the pokemon's total spread weight is 0.
+    """
+    key = K + ["pokemon"]
+    by_nature = spreads.groupBy(*key, "nature").agg(F.sum("usage_pct").alias("weight"),
+                                                    F.count(F.lit(1)).alias("spreads"))
+    total = F.sum("weight").over(Window.partitionBy(*key))
+    return by_nature.select(*key, "nature", "spreads", "weight",
+                            F.when(total != 0, F.col("weight") / total).alias("share"))

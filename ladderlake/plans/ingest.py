@@ -17,10 +17,10 @@ from ..operators import chaos as C
 from ..operators import discovery as D
 from ..operators import replays as R
 from ..operators import reports as P
-from ..operators.audit import missing_sources, pending_sources
+from ..operators.audit import pending_sources
 from ..settings import ALLOWED_TIERS, FIRST_MONTH
 from ..sources.raw import RawZone
-from ..sources.reports import scan_reports
+from ..sources.reports import scan_reports, with_snapshot
 from .warehouse import USAGE_TOTALS, Warehouse, in_parallel
 
 log = logging.getLogger(__name__)
@@ -50,18 +50,24 @@ def discover_sources(wh: Warehouse, raw: RawZone, months=None, first_month=FIRST
 
 
 def _pending_docs(wh, raw, kind, target, format_id):
-    """Chosen files of the pending snapshots of one kind, or None when nothing is pending."""
+    """Chosen files of the pending snapshots of one kind, or None when nothing is pending.
+
+    One small aggregate both tells whether anything is pending and counts the
+    pending snapshots that have no landed file, which are reported.
+    """
     manifest = wh.read("discovered_sources")
     pending = pending_sources(manifest, wh.loaded_snapshots(target), kind, format_id)
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    if pending.isEmpty():
+    landed = (with_snapshot(raw.reports(kind).select("path"), kind).select(*K).distinct()
+              .withColumn("_landed", F.lit(True)))
+    stats = (pending.join(landed, K, "left")
+             .agg(F.count(F.lit(1)).alias("pending"),
+                  F.count_if(F.col("_landed").isNull()).alias("missing")).first())
+    if stats["pending"] == 0:
         pending.unpersist()
         return None
-    missing = missing_sources(pending.withColumn("source_type", F.lit(kind)),
-                              {kind: raw.reports(kind)})
-    n_missing = missing.count()
-    if n_missing:
-        log.warning("%d %s snapshots listed in the manifest have no landed file", n_missing, kind)
+    if stats["missing"]:
+        log.warning("%d %s snapshots listed in the manifest have no landed file", stats["missing"], kind)
     return scan_reports(raw.reports(kind), kind).join(pending, K, "left_semi")
 
 

@@ -177,3 +177,17 @@ def test_win_model_beats_guessing_on_held_out_replays(spark):
     acc = (pred.winner == pred.predicted).mean()
     base = max((pred.winner == "p1").mean(), (pred.winner == "p2").mean())
     assert len(pred) > 300 and acc > base + 0.1
+
+
+def test_spread_natures(d):
+    sp = d.chaos_table("spreads").toPandas()
+    exp = []
+    for k, g in sp.groupby(["month", "format_id", "elo_tier", "pokemon"], dropna=False):
+        total = g.usage_pct.sum()
+        for nature, h in g.groupby(g.nature.fillna("<none>")):
+            w = h.usage_pct.sum()
+            exp.append((k[0], k[1], int(k[2]), k[3], None if nature == "<none>" else nature, len(h),
+                        round(w, 6), None if total == 0 else round(w / total, 9)))
+    got = [tuple(r[:6]) + (round(r[6], 6), None if r[7] is None else round(r[7], 9))
+           for r in N.spread_natures(d.chaos_table("spreads")).collect()]
+    assert srt(got) == srt(exp)
