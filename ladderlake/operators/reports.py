@@ -103,7 +103,8 @@ __all__ = ["usage_stats", "leads", "metagame", "battle_totals", "PY_WHITESPACE"]
 # Reference SQL (DuckDB) of the report parsers, used by the tests as independent statements.
 # CHOSEN_FILES_SQL picks the file of each snapshot; the parsers read its lines.
 def _chosen_files_sql(kind):
-    pat = f"'^{kind}/(\\d{{4}}-\\d{{2}})/([^/]+)-(\\d+)\\.txt(\\.gz)?$'"
+    ext = "json" if kind == "chaos" else "txt"
+    pat = f"'^{kind}/(\\d{{4}}-\\d{{2}})/([^/]+)-(\\d+)\\.{ext}(\\.gz)?$'"
     return f"""
   chosen AS (
     SELECT * FROM (
@@ -112,7 +113,10 @@ def _chosen_files_sql(kind):
       FROM (SELECT regexp_extract(path, {pat}, 1) AS month,
                    regexp_extract(path, {pat}, 2) AS format_id,
                    TRY_CAST(regexp_extract(path, {pat}, 3) AS BIGINT) AS elo_tier,
-                   regexp_extract(path, {pat}, 4) <> '' AS is_gz, modified_at, body
+                   regexp_extract(path, {pat}, 4) <> '' AS is_gz, path, modified_at, body,
+                   count(*) OVER (PARTITION BY regexp_extract(path, {pat}, 1),
+                                  regexp_extract(path, {pat}, 2),
+                                  regexp_extract(path, {pat}, 3)) AS copies
             FROM {kind}_reports WHERE regexp_full_match(path, {pat})))
     WHERE rn = 1 AND elo_tier IS NOT NULL),
   numbered AS (
@@ -175,3 +179,17 @@ SELECT month, format_id, elo_tier,
                             lambda x: x <> '')[-1] AS BIGINT) AS total_battles
 FROM chosen
 """
+
+_METAGAME_LINE_RE2 = "'^([\\pL\\p{Nd}_][\\pL\\p{Nd}_\\s-]*?)\\.{3,}\\s*([\\d.]+)%'"
+
+METAGAME_SQL = f"""
+WITH {_chosen_files_sql("metagame")},
+  shares AS (
+    SELECT month, format_id, elo_tier, i,
+           regexp_replace(regexp_extract(line, {_METAGAME_LINE_RE2}, 1), '^\\s+|\\s+$', '', 'g') AS playstyle,
+           TRY_CAST(regexp_extract(line, {_METAGAME_LINE_RE2}, 2) AS DOUBLE) AS usage_pct
+    FROM numbered WHERE regexp_matches(line, {_METAGAME_LINE_RE2}))
+SELECT month, format_id, elo_tier, playstyle, arg_max(usage_pct, i) AS usage_pct
+FROM shares WHERE usage_pct IS NOT NULL
+GROUP BY month, format_id, elo_tier, playstyle
+"""

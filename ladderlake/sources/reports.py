@@ -70,3 +70,28 @@ def resolve_raw_files(files_by_kind: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _chosen_sql(kind: str) -> str:
+    ext = "json" if kind == "chaos" else "txt"
+    pat = f"'^{kind}/(\\d{{4}}-\\d{{2}})/([^/]+)-(\\d+)\\.{ext}(\\.gz)?$'"
+    return f"""
+    SELECT '{kind}' AS kind, month, format_id, elo_tier, path, modified_at, copies, body FROM (
+      SELECT *, row_number() OVER (PARTITION BY month, format_id, elo_tier
+                                   ORDER BY is_gz, modified_at DESC NULLS LAST, body DESC) AS rn,
+                count(*) OVER (PARTITION BY month, format_id, elo_tier) AS copies
+      FROM (SELECT regexp_extract(path, {pat}, 1) AS month, regexp_extract(path, {pat}, 2) AS format_id,
+                   TRY_CAST(regexp_extract(path, {pat}, 3) AS BIGINT) AS elo_tier,
+                   regexp_extract(path, {pat}, 4) <> '' AS is_gz, path, modified_at, body
+            FROM {kind}_reports WHERE regexp_full_match(path, {pat})))
+    WHERE rn = 1 AND elo_tier IS NOT NULL"""
+
+
+# Reference SQL (DuckDB) of scan_reports (kind usage) and resolve_raw_files, used by the tests.
+SCAN_REPORTS_SQL = f"""
+SELECT kind, month, format_id, elo_tier, path, body FROM ({_chosen_sql("usage")})
+"""
+
+RESOLVE_RAW_FILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT kind, month, format_id, elo_tier, path, modified_at, copies FROM ({_chosen_sql(k)})"
+    for k in ("usage", "leads", "metagame", "chaos"))

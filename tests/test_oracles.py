@@ -9,6 +9,7 @@ import pytest
 from ladderlake import jobs
 from ladderlake.operators import audit, discovery, reports
 from ladderlake.sources import listings
+from ladderlake.sources import reports as sources
 
 from .conftest import rows
 
@@ -22,6 +23,9 @@ CASES = [
     ("battle_totals", reports.BATTLE_TOTALS_SQL),
     ("usage_stats", reports.USAGE_STATS_SQL),
     ("leads", reports.LEADS_SQL),
+    ("metagame", reports.METAGAME_SQL),
+    ("scan_reports", sources.SCAN_REPORTS_SQL),
+    ("resolve_raw_files", sources.RESOLVE_RAW_FILES_SQL),
 ]
 
 
