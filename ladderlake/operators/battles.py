@@ -9,6 +9,7 @@ collects a group's rows into one place.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def side_rows(replays: DataFrame, teams: DataFrame) -> DataFrame:
@@ -70,13 +71,29 @@ def with_winners(replays: DataFrame, winners: DataFrame) -> DataFrame:
     return replays.join(winners.select("replay_id", "winner"), "replay_id", "left")
 
 
+def _seats(r: DataFrame, *extra) -> DataFrame:
+    """Both seats of each replay as rows (player, won, first), read in one pass.
+
+    `first` marks the player1 row, so replay-level values can be counted once per replay;
+    `won` is NULL when the input has no `winner` column.
+    """
+    def won(side):
+        return (F.col("winner") == side) if "winner" in r.columns else F.lit(None).cast("boolean")
+
+    slots = F.array(
+        F.struct(F.col("player1").alias("player"), won("p1").alias("won"), F.lit(True).alias("first")),
+        F.struct(F.col("player2").alias("player"), won("p2").alias("won"), F.lit(False).alias("first")))
+    return r.select(*extra, F.inline(slots))
+
+
+def _named(col: str = "player"):
+    return F.col(col).isNotNull() & (F.col(col) != "")
+
+
 def _players(r: DataFrame) -> DataFrame:
     """One row per (replay, named player) with whether that player won."""
-    p1 = r.select("replay_id", "format_id", "rating", "uploadtime", "month",
-                  F.col("player1").alias("player"), (F.col("winner") == "p1").alias("won"))
-    p2 = r.select("replay_id", "format_id", "rating", "uploadtime", "month",
-                  F.col("player2").alias("player"), (F.col("winner") == "p2").alias("won"))
-    return p1.unionByName(p2).filter(F.col("player").isNotNull() & (F.col("player") != ""))
+    return (_seats(r, "replay_id", "format_id", "rating", "uploadtime", "month")
+            .filter(_named()).drop("first"))
 
 
 def player_activity(decided: DataFrame) -> DataFrame:
@@ -95,17 +112,26 @@ def player_activity(decided: DataFrame) -> DataFrame:
 
 
 def format_activity(decided: DataFrame) -> DataFrame:
-    """Per format and month; input: replays with their winner (see `with_winners`)."""
-    r = decided
-    base = (r.groupBy("format_id", "month")
-            .agg(F.count(F.lit(1)).alias("battles"), F.avg("rating").alias("avg_rating"),
-                 F.count("winner").alias("decided")))
-    players = (_players(r).select("format_id", "month", "player").distinct()
-               .groupBy("format_id", "month").agg(F.count(F.lit(1)).alias("players")))
-    return (base.join(players, ["format_id", "month"], "left")
-            .select("format_id", "month", "battles",
-                    F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
-                    "avg_rating", "decided"))
+    """Per format and month; input: replays with their winner (see `with_winners`).
+
+    One pass: both seats become rows, a first aggregate per (format, month, player)
+    dedupes players and carries the replay-level sums on the player1 rows, and a
+    second aggregate per (format, month) adds them up.
+    """
+    first = F.col("first")
+    per_player = (_seats(decided, "format_id", "month", "rating", F.col("winner").alias("_winner"))
+                  .groupBy("format_id", "month", "player")
+                  .agg(F.count(F.when(first, 1)).alias("battles"),
+                       F.sum(F.when(first, F.col("rating"))).alias("rating_sum"),
+                       F.count(F.when(first, F.col("rating"))).alias("rated"),
+                       F.count(F.when(first, F.col("_winner"))).alias("decided")))
+    rated = F.sum("rated")
+    return (per_player.groupBy("format_id", "month")
+            .agg(F.sum("battles").alias("battles"),
+                 F.count(F.when(_named(), 1)).alias("players"),
+                 F.when(rated > 0, F.sum("rating_sum") / rated).alias("avg_rating"),
+                 F.sum("decided").alias("decided"))
+            .select("format_id", "month", "battles", "players", "avg_rating", "decided"))
 
 
 def replay_rating_quantiles(replays: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -119,13 +145,9 @@ def replay_rating_quantiles(replays: DataFrame, accuracy: int = 10000) -> DataFr
 
 def distinct_players_approx(replays: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-empty player names per (format, month)."""
-    p1 = replays.select("format_id", "month", F.col("player1").alias("player"))
-    p2 = replays.select("format_id", "month", F.col("player2").alias("player"))
-    named = p1.unionByName(p2).filter(F.col("player").isNotNull() & (F.col("player") != ""))
-    groups = replays.select("format_id", "month").distinct()
-    est = named.groupBy("format_id", "month").agg(F.approx_count_distinct("player", rsd).alias("players"))
-    return (groups.join(est, ["format_id", "month"], "left")
-            .select("format_id", "month", F.coalesce("players", F.lit(0)).cast("bigint").alias("players")))
+    return (_seats(replays, "format_id", "month").groupBy("format_id", "month")
+            .agg(F.approx_count_distinct(F.when(_named(), F.col("player")), rsd).alias("players"))
+            .select("format_id", "month", F.col("players").cast("bigint").alias("players")))
 
 
 def frequent_pokemon_approx(sides: DataFrame, support: float = 0.01) -> DataFrame:
@@ -134,9 +156,10 @@ def frequent_pokemon_approx(sides: DataFrame, support: float = 0.01) -> DataFram
     Counts are combined map-side per (format, pokemon), so memory is bounded by
     the number of distinct pokemon per task rather than by the number of rows.
     """
-    t = sides
-    counts = t.groupBy("format_id", "pokemon").agg(F.count(F.lit(1)).alias("appearances"))
-    totals = t.groupBy("format_id").agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.join(totals, "format_id")
+    counts = sides.groupBy("format_id", "pokemon").agg(F.count(F.lit(1)).alias("appearances"))
+    # The window sees one row per (format, pokemon), so its partitions are bounded by the
+    # number of distinct pokemon of a format, however many battles the format holds.
+    total = F.sum("appearances").over(Window.partitionBy("format_id"))
+    return (counts.withColumn("_total", total)
             .filter(F.col("appearances") >= F.lit(support) * F.col("_total"))
             .select("format_id", "pokemon", "appearances"))

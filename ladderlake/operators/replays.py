@@ -172,13 +172,22 @@ def replay_winners(events: DataFrame) -> DataFrame:
     return grouped.select("replay_id", _winner_fold(F.col("ev")).alias("winner"))
 
 
-def split_log(log: Column) -> Column:
-    """A log as an array of lines, each split at '|' (computed once per log)."""
-    return F.transform(lines(log), _parts)
+# A whole log line (lines end at LF, CR LF or CR) whose second '|'-separated field is
+# switch, player or win; no other line feeds the roster or the winner.
+EVENT_LINE = r"(?:^|(?<=[\r\n]))[^|\r\n]*\|(?:switch|player|win)\|[^\r\n]*"
+
+
+def split_events(log: Column) -> Column:
+    """The switch, player and win lines of a log in order, each split at '|'.
+
+    The regular expression cuts these lines out of the text natively, so the
+    per-line lambdas only see the few lines that matter.
+    """
+    return F.transform(F.regexp_extract_all(log, F.lit(EVENT_LINE), 0), _parts)
 
 
 def log_roster(parts: Column) -> Column:
-    """Distinct (side, pokemon) switched in, in first-seen order, from a split log."""
+    """Distinct (side, pokemon) switched in, in first-seen order, from split log lines."""
     sw = F.filter(parts, lambda p: (F.get(p, 1) == "switch") & (F.size(p) >= 3)
                   & F.get(p, 2).contains(": "))
     named = F.transform(sw, lambda p: F.struct(switch_side(F.get(p, 2)).alias("side"),
@@ -187,7 +196,7 @@ def log_roster(parts: Column) -> Column:
 
 
 def log_winner(parts: Column) -> Column:
-    """Winner of a split log: 'p1', 'p2' or NULL."""
+    """Winner from split log lines: 'p1', 'p2' or NULL."""
     pw = F.filter(parts, lambda p: ((F.get(p, 1) == "player") & (F.size(p) >= 4))
                   | ((F.get(p, 1) == "win") & (F.size(p) >= 3)))
     ev = F.transform(pw, lambda p: F.struct(F.get(p, 1).alias("tag"), F.get(p, 2).alias("a1"),
@@ -198,11 +207,11 @@ def log_winner(parts: Column) -> Column:
 def fold_logs(logs: DataFrame) -> DataFrame:
     """Every log copy reduced in place to (replay_id, fetched_at, empty, roster, winner).
 
-    The split log is a projected column of its own, so roster and winner read it
-    without splitting the text twice.
+    The split event lines are a projected column of their own, so roster and winner
+    read them without splitting the text twice.
     """
     staged = logs.select("replay_id", "fetched_at", (F.col("log") == "").alias("empty"),
-                         split_log(F.col("log")).alias("parts"))
+                         split_events(F.col("log")).alias("parts"))
     return staged.select("replay_id", "fetched_at", "empty", log_roster(F.col("parts")).alias("roster"),
                          log_winner(F.col("parts")).alias("winner"))
 

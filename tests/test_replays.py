@@ -83,3 +83,34 @@ def test_player_lists(spark):
     df = spark.createDataFrame([("gen9ou", 1, T, page)], RAW_TABLES["replay_search"])
     got = {r["replay_id"]: r["players"] for r in R.replay_hits(df).collect()}
     assert got == {"a": [], "b": None, "c": None, "d": None}
+
+
+def test_event_lines_fold_like_every_line(spark, sf001):
+    """Cutting out the event lines first folds every log exactly as splitting every line."""
+    from pyspark.sql import functions as F
+
+    from ladderlake.functions.text import lines
+
+    landed = spark.read.parquet(f"{sf001}/replay_logs.parquet")
+    # Made-up logs: text before the first '|', CR-only and CR LF breaks, a U+2028 inside a
+    # line, a switch line without a target, NULL and empty logs.
+    odd = [("o1", "|switch|p1a: A|A, L50\r\n|player|p1|Ann\r|player|p2|Bob\n|win|Bob"),
+           ("o2", "x|switch|p1a: B|B |switch|p2a: C|C\n|switchy|p1a: D|D\n|switch\n|win"),
+           ("o3", None), ("o4", ""),
+           ("o5", "a|player|p1|Ann\n\u2028|switch|p2a: Q|Q\n|player|p2|Bo|b\n z |win|Ann\r\n\r"
+                  "|switch|p1a: Z (shiny)|Z")]
+    made = spark.createDataFrame([(i, "f", T, text) for i, text in odd], RAW_TABLES["replay_logs"])
+    all_logs = landed.unionByName(made)
+
+    def folded(parts):
+        return all_logs.select("replay_id", "fetched_at", R.log_roster(parts).alias("roster"),
+                               R.log_winner(parts).alias("winner"))
+
+    every_line = folded(F.transform(lines(F.col("log")), R._parts))
+    events = folded(R.split_events(F.col("log")))
+    assert every_line.exceptAll(events).count() == 0
+    assert events.exceptAll(every_line).count() == 0
+    got = {r["replay_id"]: (r["roster"], r["winner"]) for r in events.filter("replay_id like 'o%'").collect()}
+    assert got["o1"] == ([("p1", "A")], "p2")
+    assert got["o2"] == ([("p1", "B")], None)
+    assert got["o5"] == ([("p2", "Q"), ("p1", "Z")], "p1")
