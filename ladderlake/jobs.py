@@ -421,11 +421,11 @@ def replay_win_rates(spark, root) -> DataFrame:
 
 
 def matchup_win_rates(spark, root) -> DataFrame:
-    return B.matchup_win_rates(_derived(spark, root).sides)
+    return B.matchup_win_rates(_derived(spark, root).lineups)
 
 
 def replay_teammate_pairs(spark, root) -> DataFrame:
-    return B.replay_teammate_pairs(_derived(spark, root).sides)
+    return B.replay_teammate_pairs(_derived(spark, root).lineups)
 
 
 def replay_vs_ladder_usage(spark, root) -> DataFrame:

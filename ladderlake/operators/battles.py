@@ -29,23 +29,42 @@ def replay_win_rates(sides: DataFrame) -> DataFrame:
             .withColumn("win_rate", F.col("wins") / F.col("appearances")))
 
 
-def matchup_win_rates(sides: DataFrame) -> DataFrame:
-    """Head-to-head pairings across the two sides of decided battles, both directions."""
-    t = sides.filter("decided")
-    a = t.select("replay_id", "format_id", F.col("side").alias("s1"), "pokemon", "won")
-    b = t.select("replay_id", F.col("side").alias("s2"), F.col("pokemon").alias("opponent"))
-    pairs = a.join(b, "replay_id").filter((F.col("s1") != F.col("s2"))
-                                          & (F.col("pokemon") != F.col("opponent")))
+def replay_lineups(replays: DataFrame, teams: DataFrame) -> DataFrame:
+    """Stored teams gathered per replay: (replay_id, format_id, team).
+
+    team is an array of (side, pokemon, won). A replay's team rows come from its
+    one log, so gathering them per replay_id is bounded by that single document.
+    """
+    team = teams.groupBy("replay_id").agg(F.collect_list(F.struct("side", "pokemon", "won")).alias("team"))
+    return team.join(replays.select("replay_id", "format_id"), "replay_id")
+
+
+def _lineup_pairs(lineups: DataFrame, keep, names) -> DataFrame:
+    """(format_id, names[0], names[1], won) for each ordered pair (a, b) of a team with keep(a, b)."""
+    pairs = F.flatten(F.transform("team", lambda a: F.transform(
+        F.filter("team", lambda b: keep(a, b)),
+        lambda b: F.struct(a["pokemon"].alias(names[0]), b["pokemon"].alias(names[1]),
+                           a["won"].alias("won")))))
+    return lineups.select("format_id", F.inline(pairs))
+
+
+def matchup_win_rates(lineups: DataFrame) -> DataFrame:
+    """Head-to-head pairings across the two sides of decided battles, both directions.
+
+    Pairs are formed inside each replay's row; only their partial counts are shuffled.
+    """
+    decided = lineups.filter(F.exists("team", lambda m: m["won"] == 1))
+    pairs = _lineup_pairs(decided, lambda a, b: (a["side"] != b["side"]) & (a["pokemon"] != b["pokemon"]),
+                          ("pokemon", "opponent"))
     return (pairs.groupBy("format_id", "pokemon", "opponent")
             .agg(F.count(F.lit(1)).alias("games"), F.sum("won").alias("wins"))
             .withColumn("win_rate", F.col("wins") / F.col("games")))
 
 
-def replay_teammate_pairs(sides: DataFrame) -> DataFrame:
+def replay_teammate_pairs(lineups: DataFrame) -> DataFrame:
     """Unordered pairs of distinct pokemon sharing a side, with how often that side won."""
-    a = sides.select("replay_id", "side", "format_id", F.col("pokemon").alias("pokemon1"), "won")
-    b = sides.select("replay_id", "side", F.col("pokemon").alias("pokemon2"))
-    pairs = a.join(b, ["replay_id", "side"]).filter(F.col("pokemon1") < F.col("pokemon2"))
+    pairs = _lineup_pairs(lineups, lambda a, b: (a["side"] == b["side"]) & (a["pokemon"] < b["pokemon"]),
+                          ("pokemon1", "pokemon2"))
     return (pairs.groupBy("format_id", "pokemon1", "pokemon2")
             .agg(F.count(F.lit(1)).alias("together"), F.sum("won").alias("wins")))
 

@@ -274,6 +274,14 @@ def replay_teams(results: DataFrame) -> DataFrame:
                     .alias("won"))
 
 
+def lineups_from_results(results: DataFrame) -> DataFrame:
+    """(replay_id, format_id, team) with team an array of (side, pokemon, won), within each row."""
+    team = F.transform("roster", lambda m: F.struct(
+        m["side"].alias("side"), m["pokemon"].alias("pokemon"),
+        F.when(m["side"] == F.col("winner"), 1).otherwise(0).cast("bigint").alias("won")))
+    return results.select("replay_id", "format_id", team.alias("team"))
+
+
 def side_rows_from_results(results: DataFrame) -> DataFrame:
     """Team rows with format, month and decided flag, exploded straight from replay results."""
     decided = F.exists("roster", lambda m: m["side"] == F.col("winner"))

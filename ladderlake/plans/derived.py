@@ -143,6 +143,11 @@ class Derived:
     def replay_teams(self) -> DataFrame:
         return R.replay_teams(self.results)
 
+    @cached_property
+    def lineups(self) -> DataFrame:
+        """Each replay's team as one array, from one pass over the logs."""
+        return R.lineups_from_results(self.results)
+
     @cached_property
     def sides(self) -> DataFrame:
         """Team rows with format, month and decided flag, from one pass over the logs."""

@@ -81,9 +81,9 @@ def test_win_rates_and_matchups(replay_frames, d):
                 if a.side != b.side and a.pokemon != b.pokemon:
                     m[(a.format_id, a.pokemon, b.pokemon)][0] += 1
                     m[(a.format_id, a.pokemon, b.pokemon)][1] += a.won
-    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in
-           B.matchup_win_rates(d.sides).collect()}
-    assert got == {k: tuple(v) for k, v in m.items()}
+    for lineups in (d.lineups, B.replay_lineups(d.replays, d.replay_teams)):
+        got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in B.matchup_win_rates(lineups).collect()}
+        assert got == {k: tuple(v) for k, v in m.items()}
 
 
 def test_teammate_pairs(replay_frames, d):
@@ -98,9 +98,9 @@ def test_teammate_pairs(replay_frames, d):
             for b in names[i + 1:]:
                 m[(fmt, a, b)][0] += 1
                 m[(fmt, a, b)][1] += won
-    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in
-           B.replay_teammate_pairs(B.side_rows(d.replays, d.replay_teams)).collect()}
-    assert got == {k: tuple(v) for k, v in m.items()}
+    for lineups in (d.lineups, B.replay_lineups(d.replays, d.replay_teams)):
+        got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in B.replay_teammate_pairs(lineups).collect()}
+        assert got == {k: tuple(v) for k, v in m.items()}
 
 
 def test_player_and_format_activity(replay_frames, d):
