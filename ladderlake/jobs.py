@@ -424,6 +424,12 @@ def matchup_win_rates(spark, root) -> DataFrame:
     return B.matchup_win_rates(_derived(spark, root).lineups)
 
 
+def counter_replay_agreement(spark, root) -> DataFrame:
+    """Chaos counters of every loaded snapshot with the replay head-to-head record of the pair."""
+    d = _derived(spark, root)
+    return B.counter_replay_agreement(d.chaos_table("checks_counters"), d.lineups)
+
+
 def replay_teammate_pairs(spark, root) -> DataFrame:
     return B.replay_teammate_pairs(_derived(spark, root).lineups)
 

@@ -30,37 +30,57 @@ def replay_win_rates(sides: DataFrame) -> DataFrame:
 
 
 def replay_lineups(replays: DataFrame, teams: DataFrame) -> DataFrame:
-    """Stored teams gathered per replay: (replay_id, format_id, team).
+    """Stored teams gathered per replay: (replay_id, format_id, month, team).
 
     team is an array of (side, pokemon, won). A replay's team rows come from its
     one log, so gathering them per replay_id is bounded by that single document.
     """
     team = teams.groupBy("replay_id").agg(F.collect_list(F.struct("side", "pokemon", "won")).alias("team"))
-    return team.join(replays.select("replay_id", "format_id"), "replay_id")
+    return team.join(replays.select("replay_id", "format_id", "month"), "replay_id")
 
 
-def _lineup_pairs(lineups: DataFrame, keep, names) -> DataFrame:
-    """(format_id, names[0], names[1], won) for each ordered pair (a, b) of a team with keep(a, b)."""
+def _lineup_pairs(lineups: DataFrame, keep, names, by=("format_id",)) -> DataFrame:
+    """(*by, names[0], names[1], won) for each ordered pair (a, b) of a team with keep(a, b)."""
     pairs = F.flatten(F.transform("team", lambda a: F.transform(
         F.filter("team", lambda b: keep(a, b)),
         lambda b: F.struct(a["pokemon"].alias(names[0]), b["pokemon"].alias(names[1]),
                            a["won"].alias("won")))))
-    return lineups.select("format_id", F.inline(pairs))
+    return lineups.select(*by, F.inline(pairs))
 
 
-def matchup_win_rates(lineups: DataFrame) -> DataFrame:
+def matchup_win_rates(lineups: DataFrame, by=("format_id",)) -> DataFrame:
     """Head-to-head pairings across the two sides of decided battles, both directions.
 
     Pairs are formed inside each replay's row; only their partial counts are shuffled.
+    `by` names the grouping columns in front of (pokemon, opponent).
     """
     decided = lineups.filter(F.exists("team", lambda m: m["won"] == 1))
     pairs = _lineup_pairs(decided, lambda a, b: (a["side"] != b["side"]) & (a["pokemon"] != b["pokemon"]),
-                          ("pokemon", "opponent"))
-    return (pairs.groupBy("format_id", "pokemon", "opponent")
+                          ("pokemon", "opponent"), by)
+    return (pairs.groupBy(*by, "pokemon", "opponent")
             .agg(F.count(F.lit(1)).alias("games"), F.sum("won").alias("wins"))
             .withColumn("win_rate", F.col("wins") / F.col("games")))
 
 
+def counter_replay_agreement(counters: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Chaos checks and counters next to replay head-to-head results of the same format and month.
+
+    For each counters row (snapshot, pokemon, counter_pokemon), games counts the decided
+    replays of that format and month in which counter_pokemon faced pokemon from the
+    other side, and counter_wins how many of those the counter's side won;
+    counter_win_rate is NULL without games. Both inputs are aggregated before the join.
+    """
+    h2h = matchup_win_rates(lineups, by=("format_id", "month")).select(
+        "format_id", "month", F.col("pokemon").alias("counter_pokemon"), F.col("opponent").alias("pokemon"),
+        "games", F.col("wins").alias("counter_wins"))
+    j = counters.join(h2h, ["format_id", "month", "pokemon", "counter_pokemon"], "left")
+    games = F.coalesce("games", F.lit(0)).cast("bigint")
+    wins = F.coalesce("counter_wins", F.lit(0)).cast("bigint")
+    return j.select("month", "format_id", "elo_tier", "pokemon", "counter_pokemon", "score", "ko_pct",
+                    "switch_pct", games.alias("games"), wins.alias("counter_wins"),
+                    F.when(games > 0, wins / games).alias("counter_win_rate"))
+
+
 def replay_teammate_pairs(lineups: DataFrame) -> DataFrame:
     """Unordered pairs of distinct pokemon sharing a side, with how often that side won."""
     pairs = _lineup_pairs(lineups, lambda a, b: (a["side"] == b["side"]) & (a["pokemon"] < b["pokemon"]),

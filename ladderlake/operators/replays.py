@@ -275,11 +275,11 @@ def replay_teams(results: DataFrame) -> DataFrame:
 
 
 def lineups_from_results(results: DataFrame) -> DataFrame:
-    """(replay_id, format_id, team) with team an array of (side, pokemon, won), within each row."""
+    """(replay_id, format_id, month, team), team an array of (side, pokemon, won), within each row."""
     team = F.transform("roster", lambda m: F.struct(
         m["side"].alias("side"), m["pokemon"].alias("pokemon"),
         F.when(m["side"] == F.col("winner"), 1).otherwise(0).cast("bigint").alias("won")))
-    return results.select("replay_id", "format_id", team.alias("team"))
+    return results.select("replay_id", "format_id", "month", team.alias("team"))
 
 
 def side_rows_from_results(results: DataFrame) -> DataFrame:

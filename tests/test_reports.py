@@ -4,7 +4,9 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ladderlake.operators import analytics as N
 from ladderlake.operators import battles as B
@@ -203,3 +205,42 @@ def test_counter_rank_solves_the_equation(d):
     for name in names:
         assert abs(got[name] - exact[idx[name]]) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_counter_replay_agreement(spark, replay_frames, d):
+    reps, teams, _ = replay_frames
+    counters = d.chaos_table("checks_counters")
+    pick = (counters.filter(F.col("pokemon") != F.col("counter_pokemon"))
+            .orderBy("month", "format_id", "elo_tier", "pokemon", "counter_pokemon").first())
+    fmt, month, prey, counter = pick["format_id"], pick["month"], pick["pokemon"], pick["counter_pokemon"]
+    # Made-up replays that pit the counter against the pokemon: each side wins once, one is undecided.
+    made = [("made1", [("p1", counter, 1), ("p2", prey, 0)]), ("made2", [("p1", prey, 1), ("p2", counter, 0)]),
+            ("made3", [("p1", counter, 0), ("p2", prey, 0)])]
+    lineups = d.lineups.unionByName(spark.createDataFrame(
+        [(rid, fmt, month, team) for rid, team in made], d.lineups.schema))
+    t = teams.merge(reps[["replay_id", "format_id", "month"]], on="replay_id")
+    t = pd.concat([t, pd.DataFrame([(rid, side, name, won, fmt, month) for rid, team in made
+                                    for side, name, won in team], columns=t.columns)])
+    h2h = defaultdict(lambda: [0, 0])
+    for _, g in t.groupby("replay_id"):
+        if g.won.max() != 1:
+            continue
+        for a in g.itertuples():
+            for b in g.itertuples():
+                if a.side != b.side and a.pokemon != b.pokemon:
+                    h2h[(a.format_id, a.month, a.pokemon, b.pokemon)][0] += 1
+                    h2h[(a.format_id, a.month, a.pokemon, b.pokemon)][1] += a.won
+    got = B.counter_replay_agreement(counters, lineups).toPandas()
+    assert len(got) == counters.count()
+    met = 0
+    for r in got.itertuples():
+        games, wins = h2h.get((r.format_id, r.month, r.counter_pokemon, r.pokemon), (0, 0))
+        assert (r.games, r.counter_wins) == (games, wins)
+        if games:
+            met += 1
+            assert math.isclose(r.counter_win_rate, wins / games)
+        else:
+            assert r.counter_win_rate is None or math.isnan(r.counter_win_rate)
+    assert met > 0
+    tables = B.counter_replay_agreement(counters, B.replay_lineups(d.replays, d.replay_teams))
+    assert rows(tables) == rows(B.counter_replay_agreement(counters, d.lineups))
