@@ -436,7 +436,7 @@ def replay_teammate_pairs(spark, root) -> DataFrame:
 
 def replay_vs_ladder_usage(spark, root) -> DataFrame:
     d = _derived(spark, root)
-    return B.replay_vs_ladder_usage(d.replays, d.sides, d.usage_stats)
+    return B.replay_vs_ladder_usage(d.lineups, d.usage_stats)
 
 
 def player_activity(spark, root) -> DataFrame:

@@ -30,13 +30,14 @@ def replay_win_rates(sides: DataFrame) -> DataFrame:
 
 
 def replay_lineups(replays: DataFrame, teams: DataFrame) -> DataFrame:
-    """Stored teams gathered per replay: (replay_id, format_id, month, team).
+    """Stored teams gathered per stored replay: (replay_id, format_id, month, team).
 
-    team is an array of (side, pokemon, won). A replay's team rows come from its
-    one log, so gathering them per replay_id is bounded by that single document.
+    team is an array of (side, pokemon, won), NULL for a replay without team rows.
+    A replay's team rows come from its one log, so gathering them per replay_id is
+    bounded by that single document.
     """
     team = teams.groupBy("replay_id").agg(F.collect_list(F.struct("side", "pokemon", "won")).alias("team"))
-    return team.join(replays.select("replay_id", "format_id", "month"), "replay_id")
+    return replays.select("replay_id", "format_id", "month").join(team, "replay_id", "left")
 
 
 def _lineup_pairs(lineups: DataFrame, keep, names, by=("format_id",)) -> DataFrame:
@@ -89,16 +90,22 @@ def replay_teammate_pairs(lineups: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("together"), F.sum("won").alias("wins")))
 
 
-def replay_vs_ladder_usage(replays: DataFrame, sides: DataFrame, usage: DataFrame,
-                           ladder_tier: int = 1500) -> DataFrame:
-    """Share of replay sides listing a pokemon next to its published usage share."""
-    r = replays.filter(F.col("month") != "")
-    battles = r.groupBy("format_id", "month").agg(F.count(F.lit(1)).alias("battles"))
-    sides = (sides.filter(F.col("month") != "").groupBy("format_id", "month", "pokemon")
-             .agg(F.count(F.lit(1)).alias("sides")))
+def replay_vs_ladder_usage(lineups: DataFrame, usage: DataFrame, ladder_tier: int = 1500) -> DataFrame:
+    """Share of replay sides listing a pokemon next to its published usage share.
+
+    One pass over the lineups: each team entry is a side, and the first entry (or a
+    missing team) marks its battle. Battles per (format, month) is a window sum over
+    the per-pokemon counts, whose partitions hold one row per pokemon.
+    """
+    e = (lineups.filter(F.col("month") != "")
+         .select("format_id", "month", F.posexplode_outer("team").alias("pos", "m")))
+    marks = F.coalesce(F.col("pos") == 0, F.lit(True))
+    per = (e.groupBy("format_id", "month", F.col("m.pokemon").alias("pokemon"))
+           .agg(F.count("m").alias("sides"), F.count(F.when(marks, 1)).alias("_marks")))
+    battles = F.sum("_marks").over(Window.partitionBy("format_id", "month"))
     ladder = usage.filter(F.col("elo_tier") == ladder_tier).select(
         "month", "format_id", "pokemon", F.col("usage_pct").alias("ladder_pct"))
-    return (sides.join(battles, ["format_id", "month"])
+    return (per.withColumn("battles", battles).filter(F.col("sides") > 0)
             .join(ladder, ["format_id", "month", "pokemon"], "left")
             .select("format_id", "month", "pokemon", "sides", "battles",
                     (F.lit(100.0) * F.col("sides") / (F.lit(2) * F.col("battles"))).alias("replay_pct"),

@@ -119,13 +119,13 @@ def test_replay_vs_ladder(d):
     reps = reps[reps.month != ""]
     teams = d.replay_teams.toPandas().merge(reps[["replay_id", "format_id", "month"]], on="replay_id")
     battles = reps.groupby(["format_id", "month"]).size()
-    got = {(r[0], r[1], r[2]): r for r in B.replay_vs_ladder_usage(
-        d.replays, B.side_rows(d.replays, d.replay_teams), d.usage_stats).collect()}
     sides = teams.groupby(["format_id", "month", "pokemon"]).size()
-    assert set(got) == set(sides.index)
-    for k, n in sides.items():
-        assert got[k]["sides"] == n and got[k]["battles"] == battles[(k[0], k[1])]
-        assert abs(got[k]["replay_pct"] - 100.0 * n / (2 * battles[(k[0], k[1])])) < 1e-9
+    for lineups in (d.lineups, B.replay_lineups(d.replays, d.replay_teams)):
+        got = {(r[0], r[1], r[2]): r for r in B.replay_vs_ladder_usage(lineups, d.usage_stats).collect()}
+        assert set(got) == set(sides.index)
+        for k, n in sides.items():
+            assert got[k]["sides"] == n and got[k]["battles"] == battles[(k[0], k[1])]
+            assert abs(got[k]["replay_pct"] - 100.0 * n / (2 * battles[(k[0], k[1])])) < 1e-9
 
 
 def test_csv_round_trip_keeps_quotes_breaks_and_empties(spark, scratch):
