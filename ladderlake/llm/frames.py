@@ -51,3 +51,13 @@ def map_batches(df: DataFrame, fields: list[T.StructField], build, replace: list
 def nonempty_text(column: str = "text"):
     """A text column with null read as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`docs` less the rows whose doc_id stands in `dropped`.
+
+    The dropped ids are settled first: Spark then knows their size, and spares `docs` a shuffle if
+    they are few.
+    """
+    gone = settled(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")

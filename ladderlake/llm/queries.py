@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import bpe, contamination, language, licences, lines, nearest, pages
+from . import bpe, contamination, jaccard, language, licences, lines, nearest, pages
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near copies that every document belongs to."""
+    return jaccard.similar_documents(table(spark, root, "documents"))
