@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import map_batches, settled, with_key_check
+from .frames import bit_table, is_set, map_batches, settled, with_key_check
 
 SEED = 5
 COVERAGE = 0.8
@@ -111,11 +111,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     items = settled(map_batches(benchmark.select("item_id", "text").dropDuplicates(), [T.StructField("words", long), T.StructField("runs", long)], item_runs, replace=["text"]))
     runs = items.select(F.explode("runs").alias("run"), "item_id", F.least(F.size("words"), F.lit(SEED)).alias("size")).distinct()
     sizes = [x[0] for x in runs.select("size").distinct().collect()]  # at most SEED numbers
-    filled = (runs.select(F.expr(f"pmod(run, {FILTER_BITS})").alias("bit")).groupBy(F.expr("int(bit div 32)").alias("word"))
-              .agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy().astype(np.uint32)
-    shared = spark.sparkContext.broadcast(bits)
+    shared = spark.sparkContext.broadcast(bit_table(runs, "run", FILTER_BITS))
 
     def seeds(batches):
         """The stretches of each document whose runs of words may occur in an item."""
@@ -128,8 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
                 found = []
                 for size in sizes:
                     own = run_hashes(words, size)
-                    at = own & np.uint64(FILTER_BITS - 1)
-                    hit = np.flatnonzero(bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & np.uint32(1))
+                    hit = np.flatnonzero(is_set(bits, own))
                     np.add.at(covered, hit, 1)
                     np.add.at(covered, hit + size, -1)
                     found.append(own[hit])

@@ -1,5 +1,6 @@
 """Shared helpers: Arrow-batched columns, lineage cuts and joins whose hot keys can be split."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -61,3 +62,21 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     gone = settled(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+
+
+def bit_table(df: DataFrame, column: str, bits: int, least: int = 1) -> np.ndarray:
+    """A table of `bits` bits (a power of two), set where at least `least` rows fall by their `column`.
+
+    Its size is fixed, so it can be broadcast at any scale; a fuller table only lets more rows pass.
+    """
+    slots = df.select(F.expr(f"int({column} & {bits - 1})").alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toArrow()
+    table = np.zeros(bits // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit hashes fall on a set bit of the table."""
+    slots = hashes & np.uint64(len(table) * 64 - 1)
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)

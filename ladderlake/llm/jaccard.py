@@ -15,18 +15,18 @@ with fewer than four words the whole sequence is one shingle. Repeated rows are
 null id are components of their own.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from .components import component_ids
-from .frames import settled, with_key_check
+from .frames import bit_table, is_set, settled, with_key_check
 
 # Buckets of the table that holds how often shingles occur; collisions only cost time.
 COUNTERS = 1 << 18
+# Bits of the table that tells which shingles of prefixes may occur twice.
+PREFIX_BITS = 1 << 27
 
 
 class WordNumbers(dict):
@@ -58,8 +58,9 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches):
         known, counts = WordNumbers(), np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts += np.bincount((shingle_set(text, size, known) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) if text else 0
+            for at in range(0, batch.num_rows, 512):
+                held = np.concatenate([shingle_set(x, size, known) for x in batch.column(0).slice(at, 512).to_pylist()])
+                counts += np.bincount((held & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(counts[held], pa.int64())], names=["bucket", "n"])
 
@@ -74,7 +75,8 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
 
     Documents link when 100 * intersection >= percent * union; a component is named by its smallest id.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    context = docs.sparkSession.sparkContext
+    counts = context.broadcast(np.minimum(shingle_counts(docs, size), (1 << 20) - 1).astype(np.uint64) << np.uint64(44))
 
     def prefixes(batches):
         known, often = WordNumbers(), counts.value
@@ -84,8 +86,9 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
                     held = shingle_set(text, size, known)
                     n = len(held)
-                    order = np.lexsort((held, often[(held % np.uint64(COUNTERS)).astype(np.int64)]))
-                    first = held[order[:n - math.ceil(percent * n / 100) + 1]] if n else held
+                    # Rarest first: the count stands above the upper bits of the hash.
+                    order = np.argsort(often[(held & np.uint64(COUNTERS - 1)).astype(np.int64)] | held >> np.uint64(20))
+                    first = held[order[:n - -(-percent * n // 100) + 1]]
                     same = xxhash.xxh3_128_digest(held.tobytes())
                     rows.append((doc_id, n, same, xxhash.xxh3_128_digest(first.tobytes()), first.view(np.int64)))
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
@@ -96,11 +99,25 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
     filled = found.filter("n > 0 AND doc_id IS NOT NULL")
 
     # One set for all documents whose shingles are equal, one group for all sets with equal prefix and size.
-    sets = settled(filled.groupBy("same", "n", "start").agg(F.min("doc_id").alias("set_id"), F.first("prefix").alias("prefix")))
-    groups = sets.groupBy("start", "n").agg(F.min("set_id").alias("group"), F.count(F.lit(1)).alias("n_sets"), F.first("prefix").alias("prefix"))
-    groups = settled(groups)
-    members = settled(sets.select("set_id", "start", "n").join(groups.select("start", "n", "group", "n_sets"), ["start", "n"]).select("group", "set_id", "n_sets"))
-    postings = groups.select("group", "n", "n_sets", F.posexplode("prefix").alias("at", "shingle"))
+    sets = settled(filled.groupBy("same", "n", "start").agg(F.min("doc_id").alias("set_id")))
+    groups = sets.groupBy("start", "n").agg(F.min("set_id").alias("group"), F.count(F.lit(1)).alias("n_sets"))
+    members = settled(sets.join(groups, ["start", "n"]).select("group", "set_id", "n", "n_sets"))
+
+    # Most shingles of a prefix stand in no other prefix; a table of fixed size finds nearly all of them.
+    repeated = context.broadcast(bit_table(filled.select(F.explode("prefix").alias("shingle")), "shingle", PREFIX_BITS, least=2))
+
+    def joinable(batches):
+        table = repeated.value
+        for batch in batches:
+            prefix = batch.column("prefix")
+            shingles, ends = prefix.flatten().to_numpy(), prefix.offsets.to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            at = np.arange(len(shingles)) - (ends[:-1] - ends[0])[row]
+            kept = is_set(table, shingles.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc_id").to_numpy()[row[kept]]), pa.array(at[kept].astype(np.int32)), pa.array(shingles[kept])], names=["group", "at", "shingle"])
+
+    postings = filled.select("doc_id", "prefix").mapInArrow(joinable, "group long, at int, shingle long").distinct()
+    postings = settled(postings.join(members.filter("group = set_id").select("group", "n", "n_sets"), "group"))
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("group", "n", "at")).alias("least")).filter("held > 1").drop("held")
     postings = settled(with_key_check(postings, "shingle").join(with_key_check(shared, "shingle"), ["shingle", "key_check"]).drop("key_check"))
 
@@ -126,7 +143,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
                 held = [shingle_set(x, size, known).view(np.int64) for x in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(held, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
-    itself = groups.filter("n_sets > 1").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
+    itself = members.filter("group = set_id AND n_sets > 1").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     nearest = postings.filter(F.expr(f"group != least.group AND {possible('n', 'least.n', 'at', 'least.at')}")).select(F.col("least.group").alias("group_a"), F.col("group").alias("group_b")).distinct()
     first = linked(nearest.unionByName(itself))
 
