@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import bpe, contamination, jaccard, language, licences, lines, nearest, pages
+from . import bpe, contamination, jaccard, language, licences, lines, nearest, pages, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """The component of near copies that every document belongs to."""
     return jaccard.similar_documents(table(spark, root, "documents"))
+
+
+def byte_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the strings of 50 bytes that earlier documents have."""
+    cut = suffixes.remove_repeated_bytes(table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
