@@ -10,11 +10,14 @@ they are. Rows that are equal in id and text count as one document and are treat
 columns are kept; `n_lines` and `n_removed` are added (or replaced).
 """
 
+import struct
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import map_batches, with_key_check
+from .frames import map_batches, settled, with_key_check
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
@@ -22,16 +25,20 @@ def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
 
     Where it overlaps the first occurrence, in the same document, only the lines beyond that count.
     """
-    lines = (docs.filter("doc_id IS NOT NULL AND text LIKE '%\\n%'")
-             .select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines")))
-    hashed = F.filter(F.transform("lines", lambda x, i: F.struct(F.xxhash64(F.lit(1), F.trim(x)).alias("a"), F.xxhash64(F.lit(2), F.trim(x)).alias("b"), i.alias("at"), (F.trim(x) != "").alias("filled"))), lambda x: x["filled"])
-    lines = lines.select("doc_id", "version", hashed.alias("lines")).filter(F.size("lines") >= size)
-
-    def window(i):
-        held = [F.get("lines", i + k) for k in range(size)]
-        return F.struct(F.xxhash64(*[x["a"] for x in held]).alias("a"), F.xxhash64(*[x["b"] for x in held]).alias("b"), held[0]["at"].alias("from_line"), held[-1]["at"].alias("to_line"))
-
-    windows = lines.select("doc_id", "version", F.inline(F.transform(F.sequence(F.lit(0), F.size("lines") - size), window)))
+    def windows_of(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = []
+                for doc_id, version, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
+                    held = [(i, xxhash.xxh3_128_digest(x)) for i, x in enumerate(map(str.strip, text.split("\n"))) if x]
+                    for k in range(len(held) - size + 1):
+                        window = xxhash.xxh3_128_digest(b"".join(h for _, h in held[k:k + size]))
+                        rows.append((doc_id, version, held[k][0], held[k + size - 1][0], *struct.unpack("<qq", window)))
+                columns = list(zip(*rows)) or [[]] * 6
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "version", "from_line", "to_line", "a", "b"])
+
+    texts = docs.filter("doc_id IS NOT NULL AND text LIKE '%\n%'").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    windows = settled(texts.mapInArrow(windows_of, "doc_id long, version long, from_line long, to_line long, a long, b long"))
     first = (windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "version", "from_line", "to_line")).alias("first"))
              .filter("n > 1").drop("n"))
     here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
