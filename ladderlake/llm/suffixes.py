@@ -194,9 +194,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     several = distinct.groupBy("least").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("least")
     near = with_key_check(distinct, "least").join(with_key_check(several, "least"), ["least", "key_check"], "left_semi").select("stretch", "first_id", "bytes")
 
+    near = settled(near)
+
+    def window_slots(batches):
+        for batch in batches:
+            slots = [_identity(s[i:i + length]) & (HASH_BITS - 1) for s in batch.column(0).to_pylist() for i in range(len(s) - length + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32())], names=["slot"])
+
+    # Most of these windows reach beyond the repeated passage and stand nowhere else.
+    shared = context.broadcast(bit_table(near.select("bytes").mapInArrow(window_slots, "slot int"), "slot", HASH_BITS, least=2))
+
     def windows(batches):
+        table = shared.value
         for batch in batches:
-            rows = [(stretch, i, _identity(s[i:i + length]), doc_id) for stretch, doc_id, s in zip(*(c.to_pylist() for c in batch.columns)) for i in range(len(s) - length + 1)]
+            rows = []
+            for stretch, doc_id, s in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = np.array([_identity(s[i:i + length]) for i in range(len(s) - length + 1)], dtype=np.int64)
+                rows += [(stretch, i, ids[i], doc_id) for i in np.flatnonzero(is_set(table, ids.view(np.uint64)))]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64()])], names=["stretch", "i", "string", "first_id"])
 
