@@ -8,8 +8,9 @@ returns a Column and stays inside the JVM (no Python UDFs).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python's str.isspace() accepts, derived from the rule rather than listed.
-PY_WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+# Every character Python's str.isspace() accepts.
+PY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                 "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # The same set as a Java regex character class (for patterns that say "white space").
 WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in PY_WHITESPACE) + "]"
@@ -61,6 +62,18 @@ def pct_or_zero(c) -> Column:
     return F.coalesce(py_float(F.regexp_replace(col(c), "%+$", "")), F.lit(0.0))
 
 
-def last_index_of(arr, value) -> Column:
-    """0-based index of the last occurrence of value in arr (arr must contain it)."""
-    return F.size(arr) - F.array_position(F.reverse(arr), value)
+def json_value(body, typ: str) -> Column:
+    """The whole text as one JSON value of a type; NULL if it is anything else.
+
+    The value is read inside a document of ours whose last member must be reached, so text after
+    the value and single-quoted strings make it invalid. Repeated keys are allowed once
+    `allow_repeated_keys` was called: the later value wins.
+    """
+    wrapped = F.concat(F.lit('{"value":'), col(body), F.lit(',"complete":true}'))
+    doc = F.from_json(wrapped, f"value {typ}, complete boolean", {"allowSingleQuotes": "false"})
+    return F.when(doc["complete"], doc["value"])
+
+
+def allow_repeated_keys(spark) -> None:
+    """Lets JSON objects repeat a key; stays set, since results are computed later."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -207,7 +207,8 @@ def raw_zone_audit(spark, root) -> DataFrame:
     d = _derived(spark, root)
     chosen = None
     for k in REPORT_KINDS:
-        s = d.scan(k).select("kind", *K, "body")
+        # Only whether a body is empty matters, so its first character stands for it.
+        s = _scan(d.raw.reports(k).withColumn("body", F.substring("body", 1, 1)), k).select("kind", *K, "body")
         chosen = s if chosen is None else chosen.unionByName(s)
     return A.raw_zone_audit(d.manifest, _files(d.raw), chosen)
 
@@ -290,7 +291,7 @@ def chaos_teammates_append(spark, root) -> DataFrame:
 def export_csv(spark, root, table="usage_stats", format_id="gen9ou") -> DataFrame:
     """One format's rows of a loaded table written as CSV; returns what was written."""
     wh = _fresh_warehouse(spark, "export")
-    I.ingest_all(wh, RawZone(spark, root))
+    I.ingest_table(wh, RawZone(spark, root), table, format_id)
     out = new_scratch_dir(spark, "csv")
     E.export_csv(wh.read(table), format_id, out)
     return E.read_csv(spark, out, wh.read(table).schema)
@@ -299,7 +300,7 @@ def export_csv(spark, root, table="usage_stats", format_id="gen9ou") -> DataFram
 def export_jsonl(spark, root, table="replays") -> DataFrame:
     """A loaded table written as newline-delimited JSON; returns what was written."""
     wh = _fresh_warehouse(spark, "export")
-    I.ingest_all(wh, RawZone(spark, root))
+    I.ingest_table(wh, RawZone(spark, root), table)
     out = new_scratch_dir(spark, "jsonl")
     E.export_jsonl(wh.read(table), out)
     return E.read_jsonl(spark, out, wh.read(table).schema)
@@ -321,11 +322,19 @@ def replays_on_arrival(spark, root) -> DataFrame:
                                 new_scratch_dir(spark, "replay-arrival-checkpoint"))
 
 
-def adhoc_sql(spark, root, query=None) -> DataFrame:
+def rebuild_table(spark, root, table="moves") -> DataFrame:
+    """One table of a warehouse emptied and loaded again; returns it."""
+    wh = _fresh_warehouse(spark, "rebuild")
+    raw = RawZone(spark, root)
+    I.ingest_table(wh, raw, table)
+    return I.rebuild_table(wh, raw, table)
+
+
+def adhoc_sql(spark, root, query=None, args=None, distinct=False) -> DataFrame:
     """Analyst SQL over the warehouse tables (as the loads leave them) registered as views."""
     d = _derived(spark, root)
     Q.register_views(spark, Q.derived_tables(d))
-    return Q.sql(spark, query or Q.EXAMPLE_QUERY)
+    return Q.sql(spark, query or Q.EXAMPLE_QUERY, args, distinct)
 
 
 # -- reports ----------------------------------------------------------------------------------
@@ -361,13 +370,6 @@ def pokemon_profile(spark, root) -> DataFrame:
     return N.pokemon_profile_from_entries(C.entry_favourites(d.entries), d.usage_stats)
 
 
-def pokemon_profile_from_tables(spark, root) -> DataFrame:
-    d = _derived(spark, root)
-    return N.pokemon_profile(d.chaos_table("pokemon_details"), d.usage_stats, d.chaos_table("abilities"),
-                             d.chaos_table("items"), d.chaos_table("moves"), d.chaos_table("tera_types"),
-                             d.chaos_table("checks_counters"))
-
-
 def spread_natures(spark, root) -> DataFrame:
     """Nature shares of each pokemon's stat spreads per snapshot."""
     return N.spread_natures(_derived(spark, root).chaos_table("spreads"))

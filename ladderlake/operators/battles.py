@@ -9,7 +9,6 @@ collects a group's rows into one place.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def side_rows(replays: DataFrame, teams: DataFrame) -> DataFrame:
@@ -94,18 +93,19 @@ def replay_vs_ladder_usage(lineups: DataFrame, usage: DataFrame, ladder_tier: in
     """Share of replay sides listing a pokemon next to its published usage share.
 
     One pass over the lineups: each team entry is a side, and the first entry (or a
-    missing team) marks its battle. Battles per (format, month) is a window sum over
-    the per-pokemon counts, whose partitions hold one row per pokemon.
+    missing team) marks its battle. Battles per (format, month) are summed from the
+    per-pokemon counts and joined back; players choose the labels, so a format may hold
+    any number of them.
     """
     e = (lineups.filter(F.col("month") != "")
          .select("format_id", "month", F.posexplode_outer("team").alias("pos", "m")))
     marks = F.coalesce(F.col("pos") == 0, F.lit(True))
     per = (e.groupBy("format_id", "month", F.col("m.pokemon").alias("pokemon"))
            .agg(F.count("m").alias("sides"), F.count(F.when(marks, 1)).alias("_marks")))
-    battles = F.sum("_marks").over(Window.partitionBy("format_id", "month"))
+    battles = per.groupBy("format_id", "month").agg(F.sum("_marks").alias("battles"))
     ladder = usage.filter(F.col("elo_tier") == ladder_tier).select(
         "month", "format_id", "pokemon", F.col("usage_pct").alias("ladder_pct"))
-    return (per.withColumn("battles", battles).filter(F.col("sides") > 0)
+    return (per.filter(F.col("sides") > 0).join(battles, ["format_id", "month"])
             .join(ladder, ["format_id", "month", "pokemon"], "left")
             .select("format_id", "month", "pokemon", "sides", "battles",
                     (F.lit(100.0) * F.col("sides") / (F.lit(2) * F.col("battles"))).alias("replay_pct"),
@@ -203,9 +203,7 @@ def frequent_pokemon_approx(sides: DataFrame, support: float = 0.01) -> DataFram
     the number of distinct pokemon per task rather than by the number of rows.
     """
     counts = sides.groupBy("format_id", "pokemon").agg(F.count(F.lit(1)).alias("appearances"))
-    # The window sees one row per (format, pokemon), so its partitions are bounded by the
-    # number of distinct pokemon of a format, however many battles the format holds.
-    total = F.sum("appearances").over(Window.partitionBy("format_id"))
-    return (counts.withColumn("_total", total)
+    total = counts.groupBy("format_id").agg(F.sum("appearances").alias("_total"))
+    return (counts.join(total, "format_id")
             .filter(F.col("appearances") >= F.lit(support) * F.col("_total"))
             .select("format_id", "pokemon", "appearances"))

@@ -2,15 +2,14 @@
 
 `chaos_entries` parses each chosen document once into one row per pokemon entry
 (`info` kept as a VARIANT); every section table then unnests one member of
-`info`. Parsing goes through `from_json(..., 'data map<string,variant>')`, which
-keeps document order and repeated keys, so "later entry wins" rules can use the
-entry position.
+`info`. The map of entries keeps document order and repeated keys, so "later
+entry wins" rules can use the entry position.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import WORD, py_float, py_int, strip
+from ..functions.text import WORD, json_value, py_float, py_int, strip
 
 K = ["month", "format_id", "elo_tier"]
 
@@ -67,7 +66,7 @@ def chaos_entries(docs: DataFrame) -> DataFrame:
     takes its later value at its first position. Invalid JSON or a missing or
     non-object `data` gives no rows.
     """
-    data = F.from_json(F.col("body"), "data map<string,variant>").getField("data")
+    data = json_value("body", "struct<data:map<string,variant>>").getField("data")
     parsed = docs.select(*K, data.alias("data")).filter(F.col("data").isNotNull())
     keys = F.map_keys("data")
     distinct_keys = F.array_distinct(keys)

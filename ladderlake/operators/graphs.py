@@ -19,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label of each node = smallest node name reachable from it (min-label propagation).
 
     nodes: (node); edges: (src, dst), undirected.
@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _cut(both)
     labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.min("label").alias("offer")))
         new = (labels.join(offers.withColumnRenamed("dst", "node"), "node", "left")
@@ -38,8 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def teammate_clusters(teammates: DataFrame, snapshot=DEFAULT_SNAPSHOT,
@@ -88,6 +87,8 @@ def weighted_pagerank(edges: DataFrame, d: float = 0.85, tol: float = 1e-12,
                 .agg(F.max(F.abs(F.col("x") - F.col("x0"))).alias("m")).first()["m"])
         if diff is None or diff < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {diff} after {max_checks * rounds_per_check} rounds; raise max_checks or lower d")
     total = x.agg(F.sum("x").alias("t"))
     return (x.withColumn("_one", F.lit(1))
             .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")

@@ -8,7 +8,7 @@ small roster and winner travel to the key-based steps that follow.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import WS, lines, strip
+from ..functions.text import WS, json_value, lines, strip
 from ..settings import MIN_REPLAY_RATING
 from .chaos import is_object, whole_number
 
@@ -25,7 +25,7 @@ def latest_search_pages(search: DataFrame) -> DataFrame:
 
 def _readable(body: Column) -> Column:
     """A search page that continues the crawl: a valid, non-empty JSON array."""
-    hits = F.from_json(body, "array<variant>")
+    hits = json_value(body, "array<variant>")
     return hits.isNotNull() & (F.size(hits) > 0)
 
 
@@ -68,7 +68,7 @@ def replay_hits(search: DataFrame) -> DataFrame:
     kept = search.filter(F.col("page") >= 1).join(cut, "format_id") \
         .filter(F.col("page") < F.col("cut")).drop("cut")
     pages = latest_search_pages(kept).select("format_id", "page",
-                                             F.from_json("body", "array<variant>").alias("hits"))
+                                             json_value("body", "array<variant>").alias("hits"))
     h = F.col("hit")
     rid = F.try_variant_get(h, "$.id", "variant")
     players = F.try_variant_get(h, "$.players", "variant")
@@ -100,7 +100,8 @@ def latest_logs(logs: DataFrame) -> DataFrame:
 def replay_documents(rated: DataFrame, logs: DataFrame) -> DataFrame:
     """Each distinct rated (format_id, replay_id) with its latest, non-empty log."""
     ids = rated.select("format_id", "replay_id").distinct()
-    chosen = latest_logs(logs).select("replay_id", "log")
+    wanted = logs.join(ids.select("replay_id").distinct(), "replay_id", "left_semi")
+    chosen = latest_logs(wanted).select("replay_id", "log")
     return ids.join(chosen, "replay_id").filter(F.col("log") != "") \
         .select("format_id", "replay_id", "log")
 
@@ -110,18 +111,20 @@ def _parts(line: Column) -> Column:
 
 
 def replay_events(logs: DataFrame) -> DataFrame:
-    """Ordered player, switch and win events of each replay's latest log."""
-    chosen = latest_logs(logs)
-    ev = chosen.select("replay_id", F.posexplode(lines("log")).alias("line_no", "line"))
-    p = _parts(F.col("line"))
-    tag = F.get(p, 1)
-    n = F.size(p)
-    keep = (((tag == "player") & (n >= 4)) | ((tag == "switch") & (n >= 3))
-            | ((tag == "win") & (n >= 3)))
-    return (ev.filter(keep)
-            .select("replay_id", F.col("line_no").cast("bigint"), tag.alias("tag"),
-                    F.get(p, 2).alias("arg1"),
-                    F.when(tag != "win", F.get(p, 3)).alias("arg2")))
+    """Ordered player, switch and win events of each replay's latest log.
+
+    Each log is cut to its events in its own row; only those are shuffled to pick the latest fetch
+    (copies with equal fetch times are identical).
+    """
+    numbered = F.transform(lines("log"), lambda x, i: F.struct(i.cast("bigint").alias("line_no"), _parts(x).alias("p")))
+    tag = lambda x: F.get(x["p"], 1)
+    kept = F.filter(numbered, lambda x: ((tag(x) == "player") & (F.size(x["p"]) >= 4))
+                    | (tag(x).isin("switch", "win") & (F.size(x["p"]) >= 3)))
+    events = F.transform(kept, lambda x: F.struct(
+        x["line_no"].alias("line_no"), tag(x).alias("tag"), F.get(x["p"], 2).alias("arg1"),
+        F.when(tag(x) != "win", F.get(x["p"], 3)).alias("arg2")))
+    return (logs.select("replay_id", "fetched_at", events.alias("events")).groupBy("replay_id")
+            .agg(F.max_by("events", "fetched_at").alias("events")).select("replay_id", F.inline("events")))
 
 
 def switch_label(arg1: Column) -> Column:

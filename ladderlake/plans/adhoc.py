@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import TABLE_ORDER
-
 # A sample analyst question: usage rows and total raw count per format.
 EXAMPLE_QUERY = """
 SELECT u.format_id, f.tier, count(*) AS pokemon_rows, sum(u.raw_count) AS raw_total
@@ -17,10 +15,6 @@ def register_views(spark: SparkSession, tables: dict) -> None:
         df.createOrReplaceTempView(name)
 
 
-def warehouse_tables(wh) -> dict:
-    return {t: wh.read(t) for t in TABLE_ORDER}
-
-
 def derived_tables(d) -> dict:
     from ..operators.discovery import dim_elo_tiers
     return {

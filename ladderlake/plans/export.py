@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 # CSV dialect: header line; fields holding a comma, quote or line break are quoted,
 # inner quotes doubled; an empty string is written as "" and NULL as nothing.
 _CSV = {"header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true",
-        "emptyValue": '""', "nullValue": "", "lineSep": "\n"}
+        "emptyValue": '""', "nullValue": "", "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(table: DataFrame, format_id: str, path: str) -> None:

@@ -18,6 +18,7 @@ from ..operators import discovery as D
 from ..operators import replays as R
 from ..operators import reports as P
 from ..operators.audit import pending_sources
+from ..session import new_scratch_dir, scratch_root
 from ..settings import ALLOWED_TIERS, FIRST_MONTH
 from ..sources.raw import RawZone
 from ..sources.reports import scan_reports, with_snapshot
@@ -57,18 +58,18 @@ def _pending_docs(wh, raw, kind, target, format_id):
     """
     manifest = wh.read("discovered_sources")
     pending = pending_sources(manifest, wh.loaded_snapshots(target), kind, format_id)
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    scratch_root(wh.spark)
+    pending = pending.checkpoint()
     landed = (with_snapshot(raw.reports(kind).select("path"), kind).select(*K).distinct()
               .withColumn("_landed", F.lit(True)))
     stats = (pending.join(landed, K, "left")
              .agg(F.count(F.lit(1)).alias("pending"),
                   F.count_if(F.col("_landed").isNull()).alias("missing")).first())
     if stats["pending"] == 0:
-        pending.unpersist()
         return None
     if stats["missing"]:
         log.warning("%d %s snapshots listed in the manifest have no landed file", stats["missing"], kind)
-    return scan_reports(raw.reports(kind), kind).join(pending, K, "left_semi")
+    return scan_reports(raw.reports(kind), kind, pending)
 
 
 def _refresh_month_totals(wh: Warehouse):
@@ -93,10 +94,7 @@ def ingest_usage(wh: Warehouse, raw: RawZone, format_id: str = None) -> DataFram
     rows = P.usage_stats(docs)
     totals = P.battle_totals(docs).join(rows.select(*K).distinct(), K, "left_semi")
     # Totals first, facts second, months last: each step can be repeated safely.
-    touched = totals.select("month").distinct()
-    kept = wh.read(USAGE_TOTALS).join(touched, "month", "left_semi").join(totals.select(*K), K,
-                                                                         "left_anti")
-    wh.overwrite_partitions(USAGE_TOTALS, kept.unionByName(totals))
+    wh.overwrite_partitions(USAGE_TOTALS, totals)
     wh.overwrite_partitions("usage_stats", rows)
     docs.unpersist()
     _refresh_month_totals(wh)
@@ -171,6 +169,34 @@ def ingest_all(wh: Warehouse, raw: RawZone, format_id: str = None, skip_discover
     return wh.table_counts()
 
 
+def ingest_table(wh: Warehouse, raw: RawZone, table: str, format_id: str = None) -> DataFrame:
+    """Runs discovery and only the load that fills `table`; returns the table."""
+    wh.ensure_tables()
+    discover_sources(wh, raw)
+    if table in ("months", "usage_stats"):
+        ingest_usage(wh, raw, format_id if table != "months" else None)
+    elif table in C.SECTION_TABLES:
+        ingest_chaos(wh, raw, format_id)
+    elif table == "leads":
+        ingest_leads(wh, raw, format_id)
+    elif table == "metagame":
+        ingest_metagame(wh, raw, format_id)
+    elif table in ("replays", "replay_teams"):
+        ingest_replays(wh, raw, format_id)
+    return wh.read(table)
+
+
+def rebuild_table(wh: Warehouse, raw: RawZone, table: str) -> DataFrame:
+    """Replaces a table's content by what the loads write to it from an empty warehouse.
+
+    The new content is built in a scratch warehouse, so whatever the table and its markers held
+    before doesn't matter, no other table changes, and a stop leaves the old content in place.
+    """
+    fresh = Warehouse(wh.spark, new_scratch_dir(wh.spark, f"rebuild-{table}"))
+    wh.rewrite(table, ingest_table(fresh, raw, table))
+    return wh.read(table)
+
+
 def reload_revised_snapshots(wh: Warehouse, raw: RawZone) -> DataFrame:
     """Reloads usage snapshots whose chosen path landed again with a different body.
 

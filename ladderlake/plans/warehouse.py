@@ -40,8 +40,8 @@ def _schema(*cols):
 _ROSTER = T.ArrayType(_schema(("side", _S), ("pokemon", _S)))
 INTERNAL = {
     # The battle total of every loaded usage snapshot.
-    USAGE_TOTALS: (_schema(("format_id", _S), ("elo_tier", _L), ("total_battles", _L),
-                           ("month", _S)), ["month"]),
+    USAGE_TOTALS: (_schema(("total_battles", _L), ("month", _S), ("format_id", _S),
+                           ("elo_tier", _L)), K),
     # The copy chosen so far for each usage snapshot, for loads on arrival.
     "_usage_chosen": (_schema(("format_id", _S), ("elo_tier", _L), ("path", _S), ("is_gz", _B),
                               ("modified_at", _TS), ("body", _S), ("month", _S)), ["month"]),
@@ -66,6 +66,12 @@ def _partitioning(table: str):
     return []
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Passes over the error that a path doesn't exist (yet) and raises any other."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def in_parallel(*tasks, max_workers=8):
     """Runs independent writes as concurrent Spark jobs; re-raises the first failure."""
     if len(tasks) <= 1:
@@ -92,7 +98,8 @@ class Warehouse:
             v = self.spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{self.root}/{_VERSIONS}")
             latest = v.groupBy("table_name").agg(F.max_by("location", "created_at").alias("loc"))
             return {r["table_name"]: r["loc"] for r in latest.collect()}
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_missing(e)
             return {}
 
     def location(self, table: str) -> str:
@@ -129,7 +136,8 @@ class Warehouse:
         try:
             self.spark.read.schema(self.stored_schema(table)).parquet(self.location(table))
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_missing(e)
             return False
 
     def read_stored(self, table: str) -> DataFrame:
@@ -137,7 +145,8 @@ class Warehouse:
         schema = self.stored_schema(table)
         try:
             df = self.spark.read.schema(schema).parquet(self.location(table))
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_missing(e)
             df = self.spark.createDataFrame([], schema)
         return df.select(*self._stored_columns(table))
 
@@ -167,6 +176,10 @@ class Warehouse:
 
         in_parallel(*[(lambda t=t: create(t)) for t in tables if not self.exists(t)])
 
+    def truncate(self, table: str):
+        """Empties a table and keeps its schema."""
+        self.rewrite(table, self.spark.createDataFrame([], self.stored_schema(table)))
+
     def append(self, table: str, df: DataFrame):
         """Appends rows as they are, duplicates kept."""
         self._writer(table, df, "append").parquet(self.location(table))

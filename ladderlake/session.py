@@ -35,6 +35,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="ladderlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -11,6 +11,7 @@ Two physical layouts are supported and give identical DataFrames:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import allow_repeated_keys
 from ..schemas import RAW_TABLES
 from ..settings import REPORT_KINDS
 
@@ -23,6 +24,7 @@ class RawZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        allow_repeated_keys(spark)
 
     def table(self, name: str) -> DataFrame:
         schema = RAW_TABLES[name]

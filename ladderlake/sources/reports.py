@@ -38,14 +38,17 @@ def choice_order():
     return [F.col("is_gz").asc(), F.col("modified_at").desc_nulls_last(), F.col("body").desc()]
 
 
-def scan_reports(files: DataFrame, kind: str) -> DataFrame:
+def scan_reports(files: DataFrame, kind: str, snapshots: DataFrame = None) -> DataFrame:
     """One row per snapshot of one kind with the chosen path and its body.
 
     Columns: kind, month, format_id, elo_tier, path, body (plus modified_at).
     Copies of one snapshot are few, so the window is over a tiny group; the
-    single shuffle is keyed by the snapshot.
+    single shuffle is keyed by the snapshot. With `snapshots` (month, format_id,
+    elo_tier), only their files take part, so no other body is shuffled.
     """
     snap = with_snapshot(files, kind)
+    if snapshots is not None:
+        snap = snap.join(snapshots.select(*K), K, "left_semi")
     w = Window.partitionBy("kind", *K).orderBy(*choice_order())
     return (snap.withColumn("_rn", F.row_number().over(w))
             .filter("_rn = 1")
@@ -55,17 +58,15 @@ def scan_reports(files: DataFrame, kind: str) -> DataFrame:
 def resolve_raw_files(files_by_kind: dict) -> DataFrame:
     """Chosen path, its landing time and the number of copies per (kind, snapshot).
 
-    Bodies are used only to break exact time ties and are never returned.
+    Copies that tie in kind of file and time differ at most in their body, so
+    bodies are not read.
     """
     parts = []
     for kind, files in files_by_kind.items():
-        snap = with_snapshot(files, kind)
-        w_all = Window.partitionBy("kind", *K)
-        w = w_all.orderBy(*choice_order())
-        parts.append(snap.withColumn("copies", F.count(F.lit(1)).over(w_all))
-                     .withColumn("_rn", F.row_number().over(w))
-                     .filter("_rn = 1")
-                     .select("kind", *K, "path", "modified_at", "copies"))
+        snap = with_snapshot(files.select("path", "modified_at"), kind)
+        best = F.struct((~F.col("is_gz")).alias("plain"), F.col("modified_at").isNotNull().alias("dated"), "modified_at", "path")
+        parts.append(snap.groupBy("kind", *K).agg(F.max(best).alias("best"), F.count(F.lit(1)).alias("copies"))
+                     .select("kind", *K, "best.path", "best.modified_at", "copies"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
