@@ -62,7 +62,8 @@ def cut_lines(text: str, spans: list[dict]) -> tuple[str, int]:
 def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """`docs` with later occurrences of repeated passages cut from `text`, and line counts."""
     spans = F.collect_list(F.struct("from_line", "to_line"))
-    covered = repeated_windows(docs, size).groupBy("doc_id", "version").agg(spans.alias("covered_lines"))
+    # The covered lines are small next to the texts, which a hash join needn't sort.
+    covered = repeated_windows(docs, size).groupBy("doc_id", "version").agg(spans.alias("covered_lines")).hint("shuffle_hash")
     joined = docs.withColumn("version", F.xxhash64("text")).join(covered, ["doc_id", "version"], "left").drop("version")
 
     def build():
