@@ -6,7 +6,7 @@ later occurrences are merged into runs and removed. Where a passage repeats with
 document, the lines of the first occurrence stay.
 
 Documents with fewer than three filled lines, null and empty texts, and rows with a null id stay as
-they are. Rows that are equal in id and text count as one document and are treated alike. Other
+they are. Rows with one id don't cut each other's passages, and equal rows are treated alike. Other
 columns are kept; `n_lines` and `n_removed` are added (or replaced).
 """
 
@@ -23,7 +23,9 @@ from .frames import map_batches, settled, with_key_check
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """The lines (doc_id, version, from_line, to_line) of each later occurrence of a window.
 
-    Where it overlaps the first occurrence, in the same document, only the lines beyond that count.
+    Repeats within a document are told while its text is read, less the lines of the occurrence that
+    stays; so one small row for each of its distinct windows is all that is compared with other
+    documents.
     """
     def windows_of(batches):
         for batch in batches:
@@ -31,21 +33,22 @@ def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
                 rows = []
                 for doc_id, version, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
                     held = [(i, xxhash.xxh3_128_digest(x)) for i, x in enumerate(map(str.strip, text.split("\n"))) if x]
+                    last_line: dict[bytes, int] = {}
                     for k in range(len(held) - size + 1):
-                        window = xxhash.xxh3_128_digest(b"".join(h for _, h in held[k:k + size]))
-                        rows.append((doc_id, version, held[k][0], held[k + size - 1][0], *struct.unpack("<qq", window)))
-                columns = list(zip(*rows)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "version", "from_line", "to_line", "a", "b"])
+                        window, start, end = xxhash.xxh3_128_digest(b"".join(h for _, h in held[k:k + size])), held[k][0], held[k + size - 1][0]
+                        stays = last_line.setdefault(window, end)
+                        rows.append((doc_id, version, start if stays == end else max(start, stays + 1), end, *struct.unpack("<qq", window), stays != end))
+                columns = list(zip(*rows)) or [[]] * 7
+                kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] * 2 + [pa.bool_()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "version", "from_line", "to_line", "a", "b", "again"])
 
     texts = docs.filter("doc_id IS NOT NULL AND text LIKE '%\n%'").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    windows = settled(texts.mapInArrow(windows_of, "doc_id long, version long, from_line long, to_line long, a long, b long"))
-    first = (windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "version", "from_line", "to_line")).alias("first"))
-             .filter("n > 1").drop("n"))
-    here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
-    return (with_key_check(windows, "a").join(with_key_check(first, "a"), ["a", "b", "key_check"])
-            .filter(~(here & (F.col("first.from_line") == F.col("from_line"))))
-            .withColumn("from_line", F.when(here, F.greatest("from_line", F.col("first.to_line") + 1)).otherwise(F.col("from_line")))
-            .select("doc_id", "version", "from_line", "to_line"))
+    windows = settled(texts.mapInArrow(windows_of, "doc_id long, version long, from_line int, to_line int, a long, b long, again boolean"))
+    once = windows.filter("NOT again").drop("again")
+    first = once.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id").drop("last_id")
+    elsewhere = with_key_check(once, "a").join(with_key_check(first, "a"), ["a", "b", "key_check"]).filter("first_id < doc_id")
+    lines = ["doc_id", "version", "from_line", "to_line"]
+    return elsewhere.select(*lines).unionByName(windows.filter("again").select(*lines))
 
 
 def cut_lines(text: str, spans: list[dict]) -> tuple[str, int]:

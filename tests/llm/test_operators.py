@@ -51,6 +51,27 @@ def test_later_windows_of_lines_go(frame):
     assert lines.remove_repeated_lines(frame([])).count() == 0
 
 
+def test_cut_lines_equal_a_plain_search(frame):
+    draw = random.Random(3)
+    rows = [(i, "\n".join(draw.choice("abc ") for _ in range(draw.randrange(12)))) for i in range(40)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        split, own, gone = text.split("\n"), {}, set()
+        filled = [i for i, x in enumerate(split) if x.strip()]
+        for places in zip(filled, filled[1:], filled[2:]):
+            window = tuple(split[i] for i in places)
+            lines_of = range(places[0], places[2] + 1)
+            if window in seen:
+                gone.update(lines_of)
+            elif window in own:
+                gone.update(set(lines_of) - set(own[window]))
+            else:
+                own[window] = lines_of
+        seen |= own.keys()
+        expected[doc_id] = ("\n".join(x for i, x in enumerate(split) if i not in gone), len(gone))
+    assert {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(frame(rows)).collect()} == expected
+
+
 def test_language_of_held_out_texts(frame):
     speech = {"en": "the house of the old man and the sea was that with this", "de": "das haus und der alte mann nicht mit einer schönen straße",
               "fr": "la maison du vieil homme et les oiseaux dans une forêt", "es": "la casa del hombre viejo y los pájaros con una montaña"}
