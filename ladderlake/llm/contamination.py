@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import bit_table, is_set, map_batches, settled, with_key_check
+from .frames import is_set, map_batches, settled, shared_bits, with_key_check
 
 SEED = 5
 COVERAGE = 0.8
@@ -95,7 +95,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     `version` is the hash of the document's text, to tell rows with one id apart.
     """
-    spark = docs.sparkSession
     long = T.ArrayType(T.LongType())
 
     def item_runs():
@@ -111,11 +110,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     items = settled(map_batches(benchmark.select("item_id", "text").dropDuplicates(), [T.StructField("words", long), T.StructField("runs", long)], item_runs, replace=["text"]))
     runs = items.select(F.explode("runs").alias("run"), "item_id", F.least(F.size("words"), F.lit(SEED)).alias("size")).distinct()
     sizes = [x[0] for x in runs.select("size").distinct().collect()]  # at most SEED numbers
-    shared = spark.sparkContext.broadcast(bit_table(runs, "run", FILTER_BITS))
+    shared = shared_bits(runs, "run", FILTER_BITS)
 
     def seeds(batches):
         """The stretches of each document whose runs of words may occur in an item."""
-        known, bits = WordHashes(), shared.value
+        known, bits = WordHashes(), shared()
         for batch in batches:
             out = []
             for doc_id, version, text in zip(*(c.to_pylist() for c in batch.columns)):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ..session import new_scratch_dir
@@ -14,7 +15,7 @@ def settled(df: DataFrame) -> DataFrame:
     executor loses nothing.
     """
     path = new_scratch_dir(df.sparkSession, "llm")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -76,6 +77,15 @@ def bit_table(df: DataFrame, column: str, bits: int, least: int = 1) -> np.ndarr
     return table.view(np.uint64)
 
 
+def shared_bits(df: DataFrame, column: str, bits: int, least: int = 1):
+    """A function that returns `bit_table` in any task.
+
+    The table is broadcast compressed, since every executor keeps it on disk and most bits are unset.
+    """
+    held = df.sparkSession.sparkContext.broadcast(zstandard.compress(bit_table(df, column, bits, least).tobytes()))
+    return lambda: np.frombuffer(zstandard.decompress(held.value), dtype=np.uint64)
+
+
 def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the 64-bit hashes fall on a set bit of the table."""
     slots = hashes & np.uint64(len(table) * 64 - 1)

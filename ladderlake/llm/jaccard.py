@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from .components import component_ids
-from .frames import bit_table, is_set, settled, with_key_check
+from .frames import is_set, settled, shared_bits, with_key_check
 
 # Buckets of the table that holds how often shingles occur; collisions only cost time.
 COUNTERS = 1 << 18
@@ -104,10 +104,10 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
     members = settled(sets.join(groups, ["start", "n"]).select("group", "set_id", "n", "n_sets"))
 
     # Most shingles of a prefix stand in no other prefix; a table of fixed size finds nearly all of them.
-    repeated = context.broadcast(bit_table(filled.select(F.explode("prefix").alias("shingle")), "shingle", PREFIX_BITS, least=2))
+    repeated = shared_bits(filled.select(F.explode("prefix").alias("shingle")), "shingle", PREFIX_BITS, least=2)
 
     def joinable(batches):
-        table = repeated.value
+        table = repeated()
         for batch in batches:
             prefix = batch.column("prefix")
             shingles, ends = prefix.flatten().to_numpy(), prefix.offsets.to_numpy()

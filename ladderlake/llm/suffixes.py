@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import bit_table, is_set, map_batches, settled, with_key_check
+from .frames import is_set, map_batches, settled, shared_bits, with_key_check
 
 LENGTH = 50
 SEED = 24
@@ -32,32 +33,46 @@ RUN, PART = 200_000, 64 << 20
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def over(x: np.ndarray, width: int, join) -> np.ndarray:
+    """Joins `width` neighbours by doubling; `join` gets the two halves and the left one's reach."""
+    out, at, have = None, 0, 1
+    while True:
+        if width & have:
+            out = x if out is None else join(out[:len(x) - at], x[at:], have)
+            at += have
+        if at == width:
+            return out
+        x, have = join(x[:-have], x[have:], have), 2 * have
+
+
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every `length` neighbouring bytes; `data` has at least that many."""
+    hashes = over(BYTES[data], length, lambda a, b, reach: a * np.uint64(pow(0x9E3779B97F4A7C15, reach, 1 << 64)) + b)
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(29)
+
+
 def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first window, number of windows, least hash) of each run of windows with one least hash."""
     if len(data) < length:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
 
-    def over(x: np.ndarray, width: int, join) -> np.ndarray:
-        """Joins `width` neighbours by doubling; `join` gets the two halves and the left one's reach."""
-        out, at, have = None, 0, 1
-        while True:
-            if width & have:
-                out = x if out is None else join(out[:len(x) - at], x[at:], have)
-                at += have
-            if at == width:
-                return out
-            x, have = join(x[:-have], x[have:], have), 2 * have
-
-    def chain(a, b, reach):
-        return a * np.uint64(pow(0x9E3779B97F4A7C15, reach, 1 << 64)) + b
-
-    hashes = over(BYTES[data], seed, chain)
-    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    least = over(hashes ^ hashes >> np.uint64(29), length - seed + 1, lambda a, b, _: np.minimum(a, b))
+    least = over(rolling_hashes(data, seed), length - seed + 1, lambda a, b, _: np.minimum(a, b))
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     return first, np.diff(np.r_[first, len(least)]), least[first]
 
 
+def string_windows(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, hash) of every window of a column of strings, none shorter than a window."""
+    if not len(strings):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    ends = np.cumsum([0, *map(len, held := strings.to_pylist())])
+    n = np.diff(ends) - length + 1
+    row = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+    return row, start, rolling_hashes(np.frombuffer(b"".join(held), dtype=np.uint8), length)[ends[row] + start]
+
+
 def shared_length(a: bytes, b: bytes, start: int = 0) -> int:
     """The length of the common prefix of two strings that share their first `start` bytes."""
     n = min(len(a), len(b))
@@ -66,19 +81,21 @@ def shared_length(a: bytes, b: bytes, start: int = 0) -> int:
 
 
 def front_coded(strings: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Sorted strings as the bytes that each adds, with the lengths shared and added."""
+    """Sorted strings as the bytes that each adds (compressed), with the lengths shared and added."""
     before, shared, rest = b"", [], []
     for s in strings:
         n = shared_length(before, s)
         shared.append(n)
         rest.append(s[n:])
         before = s
-    return b"".join(rest), np.array(shared, dtype=np.int32), np.array(list(map(len, rest)), dtype=np.int32)
+    # Neighbouring stretches of a text overlap, so a wide window finds most of their bytes again.
+    wide = zstandard.ZstdCompressionParameters.from_level(3, window_log=23, hash_log=21, chain_log=21)
+    return zstandard.ZstdCompressor(compression_params=wide).compress(b"".join(rest)), np.array(shared, dtype=np.int32), np.array(list(map(len, rest)), dtype=np.int32)
 
 
 def read_run(rest: bytes, shared, added, values):
     """(shared length, string, value) of each string of a front-coded run."""
-    before, at = b"", 0
+    before, at, rest = b"", 0, zstandard.decompress(rest)
     for n, more, value in zip(shared, added, values):
         before = before[:n] + rest[at:at + more]
         at += more
@@ -127,7 +144,6 @@ def _identity(s: bytes) -> int:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, at, n): runs of n windows of `length` bytes that also start in an earlier document."""
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     parts = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART))
 
@@ -137,11 +153,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 least = np.unique(stretches(np.frombuffer(text.encode(), dtype=np.uint8), length)[2] & np.uint64(HASH_BITS - 1))
                 yield pa.RecordBatch.from_arrays([pa.array(least.astype(np.int32))], names=["least"])
 
-    repeated = context.broadcast(bit_table(texts.select("text").mapInArrow(joined_batches(hashes), "least int"), "least", HASH_BITS, least=2))
+    repeated = shared_bits(texts.select("text").mapInArrow(joined_batches(hashes), "least int"), "least", HASH_BITS, least=2)
 
     def found(batches):
         """(doc_id, text, first windows, counts, least hashes) of the stretches that may repeat."""
-        table = repeated.value
+        table = repeated()
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
@@ -191,35 +207,36 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                        .groupBy("part").applyInPandas(merged, "stretch long, least long, first_id long, bytes binary"))
 
     # Stretches that differ but have one least hash may share some of their windows.
-    several = distinct.groupBy("least").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("least")
-    near = with_key_check(distinct, "least").join(with_key_check(several, "least"), ["least", "key_check"], "left_semi").select("stretch", "first_id", "bytes")
+    several = shared_bits(distinct.select("least"), "least", HASH_BITS, least=2)
 
-    near = settled(near)
+    def near(batches):
+        """(stretch, start, hash, first document) of the windows of such stretches."""
+        table = several()
+        for batch in batches:
+            batch = batch.filter(pa.array(is_set(table, batch.column("least").to_numpy().view(np.uint64))))
+            row, start, ids = string_windows(batch.column("bytes"), length)
+            yield batch.column("stretch").to_numpy()[row], start, ids, batch.column("first_id").to_numpy()[row]
 
     def window_slots(batches):
-        for batch in batches:
-            slots = [_identity(s[i:i + length]) & (HASH_BITS - 1) for s in batch.column(0).to_pylist() for i in range(len(s) - length + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32())], names=["slot"])
+        for _, _, ids, _ in near(batches):
+            yield pa.RecordBatch.from_arrays([pa.array((ids & np.uint64(HASH_BITS - 1)).astype(np.int32))], names=["slot"])
 
     # Most of these windows reach beyond the repeated passage and stand nowhere else.
-    shared = context.broadcast(bit_table(near.select("bytes").mapInArrow(window_slots, "slot int"), "slot", HASH_BITS, least=2))
+    shared = shared_bits(distinct.mapInArrow(window_slots, "slot int"), "slot", HASH_BITS, least=2)
 
     def windows(batches):
-        table = shared.value
-        for batch in batches:
-            rows = []
-            for stretch, doc_id, s in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([_identity(s[i:i + length]) for i in range(len(s) - length + 1)], dtype=np.int64)
-                rows += [(stretch, i, ids[i], doc_id) for i in np.flatnonzero(is_set(table, ids.view(np.uint64)))]
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64()])], names=["stretch", "i", "string", "first_id"])
-
-    single = settled(near.mapInArrow(windows, "stretch long, i int, string long, first_id long"))
+        table = shared()
+        for stretch, start, ids, first_id in near(batches):
+            kept = is_set(table, ids)
+            columns = [stretch[kept], start[kept].astype(np.int32), ids[kept].view(np.int64), first_id[kept]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["stretch", "i", "string", "first_id"])
+
+    single = settled(distinct.mapInArrow(windows, "stretch long, i int, string long, first_id long"))
     first = single.groupBy("string").agg(F.min("first_id").alias("string_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     # Windows that an earlier document has than the one that names the stretch.
     partly = (with_key_check(single, "string").join(with_key_check(first, "string"), ["string", "key_check"]).filter("string_id < first_id")
               .groupBy("stretch").agg(F.collect_list(F.struct("i", "string_id")).alias("earlier")))
-    known = settled(distinct.select("stretch", "first_id").join(partly, "stretch", "left"))
+    known = distinct.select("stretch", "first_id").join(partly, "stretch", "left")
 
     def places(batches):
         for doc_id, data, at, n, _ in found(batches):
@@ -255,7 +272,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     The text is left out: what remains may start or end within a character.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeated"))
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeated")).hint("shuffle_hash")
 
     def build():
         def cut(text, spans):
