@@ -7,8 +7,9 @@ every page: it belongs to the template, nested where the element is. What stands
 slots. Vectors are compared by fingerprints that add up over pages, so no host, however large, is
 gathered in one place.
 
-The main text is the slots in `article` or `main` where a page has them, and otherwise those in the
-element whose slots hold most text on the host. Menus, headers, footers, sidebars, notices, adverts,
+The main text is all that stands in `article` or `main` where a page has them, repeated or not: pages
+of a host may be copies of one article. Otherwise it is the slots in the element that holds most text
+on the host. Menus, headers, footers, sidebars, notices, adverts,
 forms, comments and scripts are told by element and class names.
 
 Null and empty pages have an empty text. Repeated rows are treated alike. A page without a host is
@@ -128,9 +129,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, fixed: set[int], richest: str | None) -> str:
-    """The page's slots that hold its article, joined by spaces."""
+    """The page's article, or else the slots that hold its content, joined by spaces."""
     blocks, _ = text_blocks(page or "")
-    held = [x for x in blocks if x[1]] or [x for x in blocks if richest and x[0].startswith(richest)] or blocks
+    article = [text for _, within, text in blocks if within]
+    if article:
+        return " ".join(article)
+    held = [x for x in blocks if richest and x[0].startswith(richest)] or blocks
     # A page that is all template, such as one of a host's many copies of a page, keeps its text.
     slots = [x for x in held if _number(x[0], x[2]) not in fixed] if fixed else held
     return " ".join(text for _, _, text in slots or held)

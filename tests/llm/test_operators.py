@@ -121,6 +121,15 @@ def test_page_text_without_its_template(frame):
     assert got == {i: f"Story {i} & more text {made_up(i, 20)}" for i in range(12)} | {20: "A b", 21: ""}
 
 
+def test_articles_keep_what_other_pages_of_the_host_repeat(frame):
+    story = [made_up(i, 20) for i in range(4)]
+    page = lambda i, quote="": f"<body><div>Read on</div><article><h1>{story[0]}</h1><p>{story[1]}</p><p>Edition {i}</p>{quote}<p>{story[2]}</p></article></body>"
+    rows = [(i, f"http://copies.example.com/{i}", page(i)) for i in range(15)]
+    rows += [(i, f"http://copies.example.com/{i}", page(0, f"<blockquote>{story[3]}</blockquote>")) for i in range(15, 30)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(frame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join([*story[:2], f"Edition {i}", story[2]]) for i in range(15)} | {i: " ".join([*story[:2], "Edition 0", story[3], story[2]]) for i in range(15, 30)}
+
+
 def test_nearest_vectors_are_exact(frame):
     rng = np.random.default_rng(2)
     points = rng.integers(-20, 20, (700, 8)).astype(float)
