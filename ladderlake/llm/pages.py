@@ -37,20 +37,37 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = set("nav footer aside form button head menu dialog".split())
 # Words in a class, id or role that name a part of the page other than its main text.
-NAMED = re.compile(r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|masthead|header|cookies?|consent|notice|alert|newsletter|subscribe|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|disqus|login|search|pagination|pager|skip)(?:$|[-_\s\d])", re.I)
-COMMENTS = re.compile(r"comment|repl(?:y|ies)|disqus", re.I)
+NAMED = re.compile(r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|alert|newsletter|subscribe|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|disqus|login|search|pagination|pager|skip)(?:$|[-_\s\d])", re.I)
+# Words that do so around an article only; inside it they name its title or its building blocks.
+NAMED_OUTSIDE = re.compile(r"(?:^|[-_\s])(?:side|widget|masthead|header)(?:$|[-_\s\d])", re.I)
+# Names such as has-sidebar tell how a part is laid out, not what it is.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[-_]\S+", re.I)
+# Whole names of comment lists and of adverts and teasers: articles in them are not the page's own.
+PARTS = r"(?:[-_](?:list|area|section|thread|body|content|text|item|box|form|inner|wrap(?:per)?|container|slot|unit|posts?|articles?|stories|\d+))*(?=\s|$)"
+COMMENTS = re.compile(r"(?:^|\s)(?:(?:[a-z]+[-_])?(?:comments|replies)|comment|commentlist|reply|disqus)" + PARTS, re.I)
+ADVERTS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|promo|related|recommended|sidebar)" + PARTS, re.I)
+# A form that holds such elements is a frame around the page.
+FORM_END = re.compile(r"</?form\b", re.I)
+PAGE_PARTS = re.compile(r"<(?:article|main|nav|header|footer|h1)\b", re.I)
+
+
+def frames_page(page: str, start: int) -> bool:
+    """Whether the form whose content starts here stands around parts of the page."""
+    end = FORM_END.search(page, start)
+    return PAGE_PARTS.search(page, start, end.start() if end else len(page)) is not None
 
 
 def text_blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
     """The blocks (place, in article, text) outside left-out parts, and how often each place opens."""
     blocks, places, parts = [], Counter(), []
-    open_: list[tuple[str, bool, bool, str]] = [("", False, False, "")]  # name, left out, in article, place
+    # Name, left out, in a part whose articles are left out too, in article, place.
+    open_: list[tuple[str, bool, bool, bool, str]] = [("", False, False, False, "")]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not open_[-1][1]:
-            blocks.append((open_[-1][3], open_[-1][2], text))
+            blocks.append((open_[-1][4], open_[-1][3], text))
 
     for m in TOKEN.finditer(page):
         _, end, name, attributes, text = m.groups()
@@ -72,17 +89,22 @@ def text_blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
             continue
         if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_[-1][0] == name:
             open_.pop()
-        _, out, within, place = open_[-1]
+        _, out, beside, within, place = open_[-1]
         called = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
         main = name in ("article", "main")
+        named = LAYOUT.sub("", called) if called else ""
         if main:
-            out = out or bool(COMMENTS.search(called))
+            # An article starts afresh, whatever the layout around it is called.
+            out = beside = beside or bool(COMMENTS.search(named))
         elif name not in ("html", "body", "p"):
-            out = out or name in LEFT_OUT or (name == "header" and not within) or bool(NAMED.search(called))
+            if (name in LEFT_OUT and not (name == "form" and frames_page(page, m.end())) or (name == "header" and not within)
+                    or named and (NAMED.search(named) or not within and NAMED_OUTSIDE.search(named))):
+                out = True
+                beside = beside or name == "aside" or bool(COMMENTS.search(named) or ADVERTS.search(named))
         if name != "p":
             place = f"{place}>{name}.{called}" if called else f"{place}>{name}"
             places[place] += 1
-        open_.append((name, out, within or main, place))
+        open_.append((name, out, beside, within or main, place))
     close()
     return blocks, places
 

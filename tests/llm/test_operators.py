@@ -130,6 +130,18 @@ def test_articles_keep_what_other_pages_of_the_host_repeat(frame):
     assert got == {i: " ".join([*story[:2], f"Edition {i}", story[2]]) for i in range(15)} | {i: " ".join([*story[:2], "Edition 0", story[3], story[2]]) for i in range(15, 30)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>A</p></article></div>", "A"),
+    ("<div class='no-sidebar'><main><div class='content has-sidebar'><p>A</p></div></main></div>", "A"),
+    ("<div class='sidebar-left'><article class='post comments-open'><div class='entry-header'><h1>A</h1></div>b</article></div>", "A b"),
+    ("<form id=f><nav>n</nav><article>A<form>Your name</form></article></form>", "A"),
+    ("<form id=f><nav>n</nav><div><p>A</p></div></form>", "A"),
+    ("<article>A<ol class='comment-list'><li><article>c</article></ol></article><aside><article>d</article></aside><div class='ad'><article>e</article></div>", "A"),
+])
+def test_articles_in_wrappers_named_for_the_layout(page, text):
+    assert pages.main_text(f"<html><body>{page}</body></html>", set(), None) == text
+
+
 def test_nearest_vectors_are_exact(frame):
     rng = np.random.default_rng(2)
     points = rng.integers(-20, 20, (700, 8)).astype(float)
