@@ -32,6 +32,11 @@ SMOOTHING = 10.0
 SUFFIXES = {"de": "de", "at": "de", "es": "es", "mx": "es", "ar": "es", "fr": "fr", "uk": "en", "us": "en", "au": "en", "ie": "en"}
 
 
+def markup_language(html: str) -> Column:
+    """The two-letter language that a page's html element declares, or null."""
+    return F.nullif(F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{2})(?![a-z])""", 1)), F.lit(""))
+
+
 def trigram_buckets(text: str) -> np.ndarray:
     """A bucket for each three neighbouring bytes of the lower-cased text; digits and symbols are gaps."""
     data = np.frombuffer(" ".join(re.split(r"[\W\d_]+", text.lower())).encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import bpe, contamination, jaccard, language, licences, lines, nearest, pages, suffixes
+from .frames import settled
+from .lists import HOST
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,9 +23,11 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     return licences.scan_licences(table(spark, root, "documents"))
 
 
-def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of every document, and whether it is accepted."""
-    return language.identify_language(table(spark, root, "documents"))
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every page by its main text, declared language, address and host."""
+    declared = table(spark, root, "pages").select("page_id", "url", "html", language.markup_language("html").alias("lang"))
+    texts = settled(pages.extract_main_text(declared)).withColumn("source", F.regexp_extract("url", HOST, 1))
+    return language.identify_language(texts.withColumnRenamed("page_id", "doc_id"), address="url").withColumnRenamed("doc_id", "page_id")
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

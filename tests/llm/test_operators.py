@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ladderlake.llm import bpe, contamination, jaccard, language, licences, lines, lists, nearest, pages, suffixes
+from ladderlake.llm import bpe, contamination, jaccard, language, licences, lines, lists, nearest, pages, queries, suffixes
 
 WORDS = "river stone quiet lantern orchard velvet thunder meadow copper harbor willow ember".split()
 
@@ -89,6 +89,20 @@ def test_address_tells_the_language_of_a_doubtful_text(frame):
     assert (got[50], got[51]) == ("de", "fr")
 
 
+def test_pages_are_judged_by_markup_address_and_host(spark, frame, scratch):
+    page = lambda lang, text="bla bla": f"<!DOCTYPE html><html class=x{lang and f' lang="{lang}"'}><body><article>{text}</article></body></html>"
+    rows = [(i, f"http://{lang}{i}.example.com/", page(lang)) for i, lang in enumerate(["de", "fr"] * 10)]
+    rows += [(50, "https://x.example.org/de/7", page("")), (51, "https://x.example.fr/7", page("")), (52, "https://y.example.org/7", page("fr-CA")), (53, None, None), (54, "https://x.example.org/", page("de", ""))]
+    # Two hosts whose other pages are plainly in one language.
+    rows += [(60 + i, f"http://{host}.example.net/{i}", page(lang, text)) for i, (host, lang, text) in enumerate([("a", "de", "qqq qqq"), ("b", "fr", "zzz zzz")] * 15)]
+    rows += [(90, "http://a.example.net/", page("")), (91, "http://b.example.net/", page(""))]
+    frame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: (r.lang, r.accepted) for r in queries.page_languages(spark, scratch).collect()}
+    assert len(got) == len(rows)
+    assert [got[i][0] for i in (50, 51, 52, 53, 54, 90, 91)] == ["de", "fr", "fr", "und", "und", "de", "fr"]
+    assert not got[53][1] and not got[54][1]
+
+
 def test_bytes_of_earlier_documents_go(frame):
     base = made_up(5, 60)
     rows = [(3, base), (1, "é" + base[40:200] + "!"), (2, None), (4, base[:49]), (5, "z" * 200), (6, "z" * 60 + base[100:160]), (7, base), (None, base)]
