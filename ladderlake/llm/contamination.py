@@ -108,7 +108,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
         return work
 
     items = settled(map_batches(benchmark.select("item_id", "text").dropDuplicates(), [T.StructField("words", long), T.StructField("runs", long)], item_runs, replace=["text"]))
-    runs = items.select(F.explode("runs").alias("run"), "item_id", F.least(F.size("words"), F.lit(SEED)).alias("size")).distinct()
+    runs = items.select(F.explode("runs").alias("run"), "item_id", F.least(F.size("words"), F.lit(SEED)).alias("size"))
+    # An item of repeated phrases has few runs, each in many places.
+    runs = settled(runs.groupBy("run", "item_id", "size").agg(F.count(F.lit(1)).alias("n_places")))
     sizes = [x[0] for x in runs.select("size").distinct().collect()]  # at most SEED numbers
     shared = shared_bits(runs, "run", FILTER_BITS)
 
@@ -140,9 +142,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     near = settled(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").filter("text IS NOT NULL")
                    .mapInArrow(seeds, "doc_id long, version long, stretches array<long>, found array<long>"))
     pairs = (with_key_check(near.select("doc_id", "version", F.explode("found").alias("run")), "run")
-             .join(with_key_check(runs.select("run", "item_id").distinct(), "run"), ["run", "key_check"])
-             .groupBy("doc_id", "version", "item_id").agg(F.count(F.lit(1)).alias("n_shared")))
-    # k shared runs cover SEED * k words at most: pairs that can't reach the threshold need no tiling.
+             .join(with_key_check(runs.select("run", "item_id", "n_places"), "run"), ["run", "key_check"])
+             .groupBy("doc_id", "version", "item_id").agg(F.sum("n_places").alias("n_shared")))
+    # Shared runs in k places of an item cover SEED * k words at most: pairs that can't reach the threshold need no tiling.
     sized = items.select("item_id", "words", F.size("words").alias("n_words"))
     pairs = with_key_check(pairs, "item_id").join(with_key_check(sized, "item_id"), ["item_id", "key_check"]).filter(F.col("n_shared") * SEED >= F.col("n_words") * coverage)
     both = pairs.join(near.select("doc_id", "version", "stretches"), (pairs.doc_id.eqNullSafe(near.doc_id)) & (pairs.version == near.version)).select(pairs.doc_id, pairs.version, "item_id", "n_words", "words", "stretches")

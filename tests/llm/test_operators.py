@@ -178,6 +178,13 @@ def test_reordered_benchmark_passages_are_found(frame):
     assert got == {(1, 7, 40), (5, 7, 40)}
 
 
+def test_copies_of_repetitive_benchmark_items_are_found(frame):
+    item = " ".join(WORDS[:8] * 8)
+    docs = frame([(1, f"{made_up(8, 30)} {item} {made_up(7, 30)}"), (1, f"{made_up(8, 30)} {item} {made_up(7, 30)}"), (2, " ".join(WORDS[:8] * 2))])
+    got = [(r.doc_id, r.item_id, r.n_covered) for r in contamination.find_contamination(docs, frame([(7, item), (7, item)], "item_id long, text string")).collect()]
+    assert got == [(1, 7, 64)]
+
+
 def test_components_of_similar_texts(frame):
     base = made_up(4, 200).split()
     edited = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
