@@ -1,10 +1,11 @@
 """Licence scan: a positional index over rare words of licence phrases and notices.
 
 Every template (a short phrase or a longer notice) is a list of words with their positions. The
-index leaves out very common words, keeps the rest, and looks a file up by the word of each template
-that the fewest documents hold. A place where such a word stands proposes a start; the template's
-other words then vote for the same start by their relative positions. A template is found where its
-key words all stand in place and enough of the rest does.
+index leaves out very common words, keeps the rest, and looks a file up by the key word of each
+template that the fewest documents hold. A place where such a word stands proposes a start; the
+template's other words then vote for the same start by their relative positions. A template is found
+where its key words all stand in place and enough of the rest does, so any key word leads to every
+match, and a file's labels don't depend on other documents.
 
 Everything runs as built-in column functions. Null and empty texts give zero counts and empty
 labels; repeated rows each give a row; other columns are left out.
@@ -83,8 +84,8 @@ def scan_licences(docs: DataFrame, templates: list[Template] = BASE + NOTICES, m
     files = settled(words.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits")))
 
     held = files.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
-    # One row for each template: the word that the fewest documents hold, so the one of highest IDF.
-    rarest = (index.join(F.broadcast(held), "word", "left").groupBy("template")
+    # One row for each template: the key word that the fewest documents hold, so the one of highest IDF.
+    rarest = (index.filter("in_key").join(F.broadcast(held), "word", "left").groupBy("template")
               .agg(F.min(F.struct(F.coalesce("n_docs", F.lit(0)).alias("n"), "word", "offset")).alias("rare")).select("template", "rare.word", "rare.offset").collect())
     rare = {x["word"] for x in rarest}
     proposes = F.lit(False)

@@ -44,6 +44,14 @@ def test_licence_places_and_labels(frame):
                    (5, 0, 0, None, None, "", ""), (5, 16, 0, None, None, "", "mit")]
 
 
+def test_a_notice_may_lack_its_rarest_word(frame):
+    # Made up: one word of the notice differs, and the other documents make the original word the rarest.
+    changed = "Permission is hereby granted, free of charge, to any person acquiring a copy of this software"
+    others = [(i, "permission hereby granted free charge person copy software") for i in range(2, 6)]
+    for rows in ([(1, changed)], [(1, changed), *others], [(1, changed), *others, (9, "obtaining")]):
+        assert [r.labels for r in licences.scan_licences(frame(rows)).filter("doc_id = 1").collect()] == ["mit"]
+
+
 def test_later_windows_of_lines_go(frame):
     rows = [(1, "a\nb\nc\nd"), (2, "x\n a\nb\n\nc\ny"), (3, "q\nq\nq\nq\nq"), (4, "a\nb"), (5, None), (None, "a\nb\nc"), (6, "b\nc\nd\na\nb\nc")]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(frame(rows)).collect()}
