@@ -56,13 +56,17 @@ def nonempty_text(column: str = "text"):
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` less the rows whose doc_id stands in `dropped`.
+    """`docs` less the rows whose doc_id stands in `dropped`, with the same text if that has a `version`.
 
-    The dropped ids are settled first: Spark then knows their size, and spares `docs` a shuffle if
-    they are few.
+    `version` is the hash of the text, to tell rows with one id, or none, apart. What is dropped is
+    settled first: Spark then knows its size, and spares `docs` a shuffle if it is little.
     """
-    gone = settled(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    keys = [c for c in ("doc_id", "version") if c in dropped.columns]
+    gone = settled(dropped.select(*[F.col(c).alias(f"dropped_{c}") for c in keys]).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_doc_id"))
+    if "version" in keys:
+        same &= F.xxhash64("text") == F.col("dropped_version")
+    return docs.join(gone, same, "left_anti")
 
 
 def bit_table(df: DataFrame, column: str, bits: int, least: int = 1) -> np.ndarray:

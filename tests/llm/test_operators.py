@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ladderlake.llm import bpe, contamination, jaccard, language, licences, lines, lists, nearest, pages, queries, suffixes
 
 WORDS = "river stone quiet lantern orchard velvet thunder meadow copper harbor willow ember".split()
@@ -201,6 +202,17 @@ def test_components_of_similar_texts(frame):
     assert got == {9: 2, 2: 2, 5: 2, 4: 4, 7: 3, 3: 3, 6: 6, 8: 8}
 
 
+def test_stages_drop_only_the_rejected_text_of_an_id(spark, frame, scratch):
+    clean, item = made_up(11, 60), made_up(12, 40)
+    docs = frame([(i, made_up(i, 60), "en", "a") for i in range(20, 30)] + [(None, clean, "en", "a"), (None, "", None, "a"), (7, clean, "en", "a"), (7, None, None, "a")], "doc_id long, text string, lang string, source string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).filter("doc_id IS NULL OR doc_id = 7").collect()]
+    assert sorted(got, key=str) == [(7, clean), (None, clean)]
+    frame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = frame([(7, item), (7, clean), (None, item), (None, clean)])
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()]
+    assert sorted(got, key=str) == [(7, clean), (None, clean)]
+
+
 def test_captures_meet_the_list_of_their_day(frame):
     day = lambda n: dt.datetime(2025, 1, n)
     entries = frame([("bad.example.com", day(5), "add"), ("bad.example.com", day(9), "remove"), ("example.org", day(2), "add"), (None, day(1), "add")], "pattern string, listed_at timestamp, action string")
