@@ -1,10 +1,11 @@
 """One query for each operator, over its whole table under `root`."""
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import bpe, contamination, jaccard, language, licences, lines, nearest, pages, suffixes
+from . import bpe, contamination, jaccard, language, licences, lines, manifest, nearest, pages, suffixes
 from .frames import settled
 from .lists import HOST
 
@@ -65,3 +66,18 @@ def byte_deduplication(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the strings of 50 bytes that earlier documents have."""
     cut = suffixes.remove_repeated_bytes(table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, root: str, height: int = manifest.HEIGHT) -> DataFrame:
+    """Each document's place in the manifest of the table, and whether a possibly altered copy still verifies.
+
+    In the copies, the texts of a third of the documents (by a checksum of their id) are in lower case.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    digest = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    leaves = docs.select("doc_id", F.col("lang").alias("tree"), digest(F.col("text")).alias("leaf"), F.when(altered, digest(lower)).alias("altered_leaf"))
+    proven = manifest.prove_rows(leaves, height).withColumn("folded_root", manifest.folded(F.coalesce("altered_leaf", "leaf"), F.col("path")))
+    proof = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
