@@ -5,7 +5,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import bpe, contamination, jaccard, language, licences, lines, manifest, nearest, pages, suffixes
+from . import bpe, contamination, jaccard, language, licences, lines, manifest, nearest, packing, pages, suffixes
 from .frames import settled
 from .lists import HOST
 
@@ -81,3 +81,10 @@ def document_manifest(spark: SparkSession, root: str, height: int = manifest.HEI
     proven = manifest.prove_rows(leaves, height).withColumn("folded_root", manifest.folded(F.coalesce("altered_leaf", "leaf"), F.col("path")))
     proof = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its tokens."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
