@@ -30,26 +30,22 @@ from .frames import settled
 
 # How byte-level vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space within a run of white space, where a cut could change tokens.
-LONG_GAP = re.compile(r"\s (?:\s|\Z)").search
-# Words kept with their ids in each Python worker; then the memory is emptied and filled anew.
-REMEMBERED_WORDS = 400_000
+# The same without looking ahead, which is twice as fast. Only runs of white space make a difference.
+PLAIN_PATTERN = PATTERN.replace(r"\s+(?!\S)|", "")
+LONG_GAP = re.compile(r"\s\s").search
 # A shard ends after so many documents or tokens.
 SHARD_DOCUMENTS, SHARD_TOKENS = 512, 1 << 20
 # Usual BM25 parameters: saturation of repeated tokens, and weight of a document's length.
 K1, B = 1.2, 0.75
 
 
-class ByteTokens(dict):
+class ByteTokens:
     """A byte-level BPE vocabulary, read from the JSON file of a public tokenizer.
 
-    As a dictionary it maps a word, taken with the space before it, to its ids. Spaces that stand between
-    other characters never join two words into one token, so such texts are encoded word by word. Special
-    tokens written out in a text are encoded as themselves.
+    Special tokens written out in a text are encoded as themselves.
     """
 
     def __init__(self, spec: dict):
-        super().__init__()
         vocab, special = spec["model"]["vocab"], {x["content"]: x["id"] for x in spec["added_tokens"]}
         merged = [vocab["".join(x if isinstance(x, list) else x.split(" "))] for x in spec["model"]["merges"]]
         if merged != sorted(merged):
@@ -58,39 +54,40 @@ class ByteTokens(dict):
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocab.items() if token not in special}
         self.size = max([*vocab.values(), *special.values()]) + 1
         self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.library = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.any, self.single = (tiktoken.Encoding("byte-level", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (PATTERN, PLAIN_PATTERN))
 
     @staticmethod
     @lru_cache(maxsize=2)
     def from_text(text: str) -> "ByteTokens":
-        """One vocabulary for each process, so that later tasks find the words of earlier ones."""
+        """One vocabulary for each process."""
         return ByteTokens(json.loads(text))
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, allowed_special="all"), dtype=self.kind).tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        encoding = self.any if LONG_GAP(text) else self.single
+        return encoding.encode_to_numpy(text, allowed_special="all").astype(self.kind)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
-        return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, in as many bytes each as `kind` says."""
-        if LONG_GAP(text):
-            return self.whole(text)
-        first, *words = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+def distinct_terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, token, count) of the distinct tokens of documents that stand one after another in `ids`."""
+    keys = np.repeat(np.arange(len(lengths), dtype=np.uint64) << np.uint64(32), lengths) | ids
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), np.diff(first, append=len(keys))
+
+
+def token_column(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a binary column, and how many each row has."""
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]].view(kind), np.diff(ends) // kind.itemsize
 
 
 class Shard:
     """An inverted BM25 index of some documents, which hands out each of them once."""
 
     def __init__(self, ids: list[np.ndarray], idf: np.ndarray, average: float):
-        terms, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
-        self.terms, self.lengths = terms, np.array([len(x) for x in ids])
-        doc = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        term, count = np.concatenate(terms), np.concatenate(counts)
+        self.lengths = np.array([len(x) for x in ids])
+        doc, term, count = distinct_terms(np.concatenate(ids), self.lengths)
+        self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(ids))))
         weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * self.lengths[doc] / average))
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
@@ -191,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: int
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [tokens.encode(x or "") + end for x in part.column(1).to_pylist()]
+                ids = [tokens.encode(x or "").tobytes() + end for x in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     encoded = settled(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"))
@@ -199,10 +196,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: int
     def count(batches):
         held, n, total = np.zeros(size, dtype=np.int64), 0, 0
         for batch in batches:
-            for x in batch.column(0):
-                ids = np.frombuffer(x.as_buffer(), dtype=kind)
-                held[np.unique(ids)] += 1
-                n, total = n + 1, total + len(ids)
+            for at in range(0, batch.num_rows, 256):
+                ids, lengths = token_column(batch.column(0).slice(at, 256), kind)
+                held += np.bincount(distinct_terms(ids, lengths)[1], minlength=size)
+                n, total = n + len(lengths), total + len(ids)
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *found], pa.int64()), pa.array([total, n, *held[found]], pa.int64())], names=["token", "n"])
 
@@ -216,11 +213,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: int
         idf, common = statistics.value
         idf = np.where(common, idf, 0)
         for batch in batches:
-            found = []
-            for x in batch.column(1):
-                terms, counts = np.unique(np.frombuffer(x.as_buffer(), dtype=kind), return_counts=True)
-                found.append(int(terms[np.argmax(idf[terms] * counts / (counts + K1))]))
-            yield batch.append_column("topic", pa.array(found, pa.int32()))
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                doc, term, count = distinct_terms(*token_column(part.column(1), kind))
+                best = np.lexsort((term, idf[term] * count / (count + K1), doc))
+                yield part.append_column("topic", pa.array(term[best[np.flatnonzero(np.diff(doc, append=-1))]], pa.int32()))
 
     def pack(batches):
         idf, _ = statistics.value

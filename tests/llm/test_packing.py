@@ -36,7 +36,7 @@ def test_ids_equal_the_tokenizer_library(library, tokens):
     alphabet = ["a", "The", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "1", "²", "'s", "'", "é", "漢", "<|endoftext|>", "!", "_", "👍🏽"]
     texts = ["".join(draw.choice(alphabet) for _ in range(draw.randrange(12))) for _ in range(4000)] + ["a" * 5000, " " * 300]
     for text in texts:
-        assert np.frombuffer(tokens.encode(text), dtype=tokens.kind).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert tokens.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("room", [64, 2048])
