@@ -5,7 +5,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import bpe, contamination, jaccard, language, licences, lines, manifest, nearest, packing, pages, suffixes
+from . import bpe, contamination, dialogues, jaccard, language, licences, lines, manifest, nearest, packing, pages, suffixes
 from .frames import settled
 from .lists import HOST
 
@@ -88,3 +88,27 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def damaged_turns(turns: DataFrame) -> DataFrame:
+    """Conversations with every fault that can be repaired, dealt by a checksum of conversation and turn.
+
+    Of twenty checksums one drops a turn, one empties it, one takes its closing marks, one repeats it and one makes it the user's.
+    """
+    filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")])
+    told = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("conv_id", "turn")])
+    dealt = filled.withColumn("damage", F.crc32(told.cast("binary")) % 20).filter("damage != 0")
+    text = F.when(F.col("damage") == 1, "").when(F.col("damage") == 2, F.translate("text", ".!?", "")).otherwise(F.col("text"))
+    role = F.when(F.col("damage") == 4, "user").otherwise(F.col("role"))
+    return dealt.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.explode(F.expr("sequence(1, if(damage = 3, 2, 1))")).alias("copy")).drop("copy")
+
+
+def repaired_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """The faults, edits and repaired digest of every conversation after damage."""
+    original = table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
+    turns = damaged_turns(original)
+    plans = settled(dialogues.plan_repairs(turns))
+    found = plans.join(dialogues.repaired_digests(turns, plans), "conv_id")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return (original.select("conv_id").distinct().join(found, "conv_id", "left")
+            .select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))

@@ -80,7 +80,7 @@ def test_neighbours_share_words(spark):
 
 def test_an_index_ranks_like_plain_bm25():
     draw = np.random.default_rng(1)
-    docs = [draw.integers(0, 30, draw.integers(1, 40)) for _ in range(25)]
+    docs = [draw.integers(0, 30, draw.integers(1, 40)).astype("<u2") for _ in range(25)]
     idf, average = draw.random(30), np.mean([len(d) for d in docs])
     shard = packing.Shard(docs, idf, average)
     query = np.unique(docs[3])
