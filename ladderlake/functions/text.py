@@ -66,12 +66,14 @@ def json_value(body, typ: str) -> Column:
     """The whole text as one JSON value of a type; NULL if it is anything else.
 
     The value is read inside a document of ours whose last member must be reached, so text after
-    the value and single-quoted strings make it invalid. Repeated keys are allowed once
+    the value and single-quoted strings make it invalid. So that the text can't add members of its own to
+    that document, it must also be the only element of an array. Repeated keys are allowed once
     `allow_repeated_keys` was called: the later value wins.
     """
     wrapped = F.concat(F.lit('{"value":'), col(body), F.lit(',"complete":true}'))
     doc = F.from_json(wrapped, f"value {typ}, complete boolean", {"allowSingleQuotes": "false"})
-    return F.when(doc["complete"], doc["value"])
+    alone = F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
+    return F.when(doc["complete"] & alone, doc["value"])
 
 
 def allow_repeated_keys(spark) -> None:

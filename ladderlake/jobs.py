@@ -20,11 +20,12 @@ from .plans import adhoc as Q
 from .plans import export as E
 from .plans import ingest as I
 from .plans.derived import Derived
+from .plans.loads import ReportLoads
 from .plans.warehouse import Warehouse
 from .session import new_scratch_dir
 from .streaming import arrival as S
 from .sources.listings import scan_listings as _scan_listings
-from .sources.raw import RawZone
+from .sources.raw import REPORT_TABLE, LandedFiles, RawZone
 from .sources.reports import resolve_raw_files as _resolve
 from .sources.reports import scan_reports as _scan
 from .settings import REPORT_KINDS
@@ -313,6 +314,35 @@ def ingest_on_arrival(spark, root) -> DataFrame:
                                new_scratch_dir(spark, "arrival-checkpoint"))
 
 
+def reports_on_arrival(spark, root) -> DataFrame:
+    """Chaos, leads and metagame reports followed as streams into ten tables; rows per table and snapshot."""
+    kinds = ("chaos", "leads", "metagame")
+    loads = S.reports_on_arrival(spark, {k: f"{root.rstrip('/')}/{REPORT_TABLE[k]}.parquet*" for k in kinds},
+                                 ReportLoads(spark, new_scratch_dir(spark, "reports")), new_scratch_dir(spark, "reports-checkpoint"))
+    return loads.summary(kinds)
+
+
+def load_landed_files(spark, folder) -> DataFrame:
+    """A folder of downloaded report files loaded into the eleven report tables; rows per table and snapshot."""
+    loads, files = ReportLoads(spark, new_scratch_dir(spark, "landed")), LandedFiles(spark, folder)
+    for kind in REPORT_KINDS:
+        loads.append(kind, files.reports(kind))
+    return loads.summary()
+
+
+def append_and_compact(spark, root) -> DataFrame:
+    """Every landed report appended as a load, then compacted; loads and rows per table and snapshot."""
+    loads, raw = ReportLoads(spark, new_scratch_dir(spark, "loads")), RawZone(spark, root)
+    for kind in REPORT_KINDS:
+        loads.append(kind, raw.reports(kind))
+    stored = new_scratch_dir(spark, "appended")
+    loads.appended_rows().write.parquet(stored)
+    loads.compact()
+    return (spark.read.parquet(stored).join(loads.summary(), ["table_name", *K], "left")
+            .select("table_name", *K, "loads", "appended_rows", F.coalesce("row_count", F.lit(0)).alias("row_count"),
+                    F.coalesce("total", F.lit(0.0)).alias("total")))
+
+
 def replays_on_arrival(spark, root) -> DataFrame:
     """replay_logs followed as a stream into replay_teams of a new warehouse."""
     wh = Warehouse(spark, new_scratch_dir(spark, "replay-arrival"))

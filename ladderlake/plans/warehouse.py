@@ -72,6 +72,15 @@ def _only_missing(error: AnalysisException) -> None:
         raise error
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as e:
+        _only_missing(e)
+        return spark.createDataFrame([], schema)
+
+
 def in_parallel(*tasks, max_workers=8):
     """Runs independent writes as concurrent Spark jobs; re-raises the first failure."""
     if len(tasks) <= 1:
@@ -142,13 +151,7 @@ class Warehouse:
 
     def read_stored(self, table: str) -> DataFrame:
         """The stored rows; a table that was never written reads as empty."""
-        schema = self.stored_schema(table)
-        try:
-            df = self.spark.read.schema(schema).parquet(self.location(table))
-        except AnalysisException as e:
-            _only_missing(e)
-            df = self.spark.createDataFrame([], schema)
-        return df.select(*self._stored_columns(table))
+        return read_or_empty(self.spark, self.location(table), self.stored_schema(table))
 
     def read(self, table: str) -> DataFrame:
         cols = columns(table) if table in TABLES else self._stored_columns(table)

@@ -10,9 +10,10 @@ Two physical layouts are supported and give identical DataFrames:
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.text import allow_repeated_keys
-from ..schemas import RAW_TABLES
+from ..schemas import RAW_REPORT, RAW_TABLES
 from ..settings import REPORT_KINDS
 
 REPORT_TABLE = {kind: f"{kind}_reports" for kind in REPORT_KINDS}
@@ -52,11 +53,25 @@ class LandedFiles(RawZone):
     """
 
     def reports(self, kind: str) -> DataFrame:
-        df = self.spark.read.text(f"{self.root}/{kind}/*/*", wholetext=True)
-        full = F.col("_metadata.file_path")
-        return df.select(
-            F.regexp_extract(full, rf"({kind}/[^/]+/[^/]+)$", 1).alias("path"),
+        """Files of one kind, read as UTF-8 and unpacked if they end in '.gz'.
+
+        Spark's reader passes over empty files. Where a snapshot has a plain file, its compressed twin
+        is therefore left out here by name, so that an empty plain file still wins. Only names are listed.
+        """
+        try:
+            df = self.spark.read.text(f"{self.root}/{kind}/*/*", wholetext=True)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], RAW_REPORT)
+        tail = rf"({kind}/[^/]+/[^/]+)$"
+        names = {"/".join(path.split("/")[-3:]) for path in df.inputFiles()}
+        twins = sorted(name for name in names if name.endswith(".gz") and name[:-3] in names)
+        files = df.select(
+            F.regexp_extract(F.col("_metadata.file_path"), tail, 1).alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("value").alias("body"),
-        )
+            F.col("value").alias("body"))
+        if not twins:
+            return files
+        return files.join(self.spark.createDataFrame([(x,) for x in twins], "path string"), "path", "left_anti")

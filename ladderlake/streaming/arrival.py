@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import replays as R
 from ..operators import reports as P
+from ..plans.loads import ReportLoads
 from ..plans.warehouse import Warehouse
 from ..schemas import RAW_TABLES
 from ..sources.reports import choice_order, with_snapshot
@@ -54,6 +55,28 @@ def ingest_on_arrival(spark: SparkSession, source: str, wh: Warehouse, checkpoin
     return wh.read("usage_stats")
 
 
+def reports_on_arrival(spark: SparkSession, sources: dict[str, str], loads: ReportLoads, checkpoint: str,
+                       max_files_per_trigger: int = None) -> ReportLoads:
+    """Follows landed files of several kinds ({kind: Parquet path or glob}) until caught up.
+
+    Each kind is a stream with a checkpoint of its own. A batch appends its files as loads, and readers of
+    all tables of the kind see the newest copy at once. A batch that is repeated after a stop finds its
+    files recorded or its rows unrecorded, so nothing is lost or stored twice.
+    """
+    streams = []
+    for kind, source in sources.items():
+        reader = spark.readStream.schema(RAW_TABLES[f"{kind}_reports"])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams.append(reader.parquet(source).writeStream
+                       .foreachBatch(lambda df, _id, kind=kind: loads.append(kind, df))
+                       .option("checkpointLocation", f"{checkpoint}/{kind}")
+                       .trigger(availableNow=True).start())
+    for stream in streams:
+        stream.awaitTermination()
+    return loads
+
+
 def _merge_log_batch(wh: Warehouse, batch: DataFrame, rated_ids: DataFrame):
     latest = R.latest_folded(R.fold_logs(batch))
     latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
