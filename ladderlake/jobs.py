@@ -12,10 +12,13 @@ from .operators import analytics as N
 from .operators import audit as A
 from .operators import battles as B
 from .operators import chaos as C
+from .operators import cores as T
 from .operators import discovery as D
+from .operators import forecast as U
 from .operators import graphs as G
 from .operators import model as M
 from .operators import replays as R
+from .operators import reports as P
 from .plans import adhoc as Q
 from .plans import export as E
 from .plans import ingest as I
@@ -493,3 +496,33 @@ def frequent_pokemon_approx(spark, root) -> DataFrame:
 
 def replay_win_model(spark, root) -> DataFrame:
     return M.replay_win_model(_derived(spark, root).results)
+
+
+def team_cores(spark, root, min_teams=3, one_in=1000) -> DataFrame:
+    """Groups of three or more pokemon that recur together on rated teams, per format."""
+    return T.team_cores(T.teams_of(_derived(spark, root).results), min_teams, one_in)
+
+
+def replay_move_usage(spark, root) -> DataFrame:
+    """Moves that each species really uses in collected rated battles, per format."""
+    d = _derived(spark, root)
+    return R.replay_move_usage(d.results, d.raw.replay_logs())
+
+
+def build_changes(spark, root) -> DataFrame:
+    """Shifts of each pokemon's abilities, items and moves since its previous month."""
+    return N.build_changes(C.choices(_derived(spark, root).entries))
+
+
+def usage_forecast(spark, root, known_before=None) -> DataFrame:
+    """The coming month's usage of each pokemon per format and tier."""
+    return U.usage_forecast(_derived(spark, root).usage_stats, known_before)
+
+
+def rejected_report_lines(spark, root) -> DataFrame:
+    """Report lines that the loads drop or fill with zeros, written to a table of their own and returned."""
+    raw, target = RawZone(spark, root), new_scratch_dir(spark, "rejected")
+    for kind in ("usage", "leads", "metagame"):
+        judged = P.judged_lines(_scan(raw.reports(kind), kind), kind).filter("reason IS NOT NULL")
+        judged.select(F.lit(kind).alias("kind"), "*").write.mode("append").parquet(target)
+    return spark.read.parquet(target)

@@ -139,6 +139,30 @@ def choice_distribution(section: DataFrame, key: str) -> DataFrame:
                           F.when(total != 0, F.col("usage_pct") / total).alias("share"))
 
 
+def build_changes(choices: DataFrame) -> DataFrame:
+    """How far each pokemon's choices shifted since the latest earlier month that has any.
+
+    Input: K, pokemon, section, choice, usage_pct. Shares are taken as in `choice_distribution`; a choice
+    absent from one of the two months has share 0 there. `shift` is half the sum of the changes without
+    their signs; top_gain and top_loss name the choices that changed most (ties: smallest name).
+    """
+    series = ["format_id", "elo_tier", "pokemon", "section"]
+    total = F.sum("usage_pct").over(Window.partitionBy("month", *series))
+    shares = choices.withColumn("share", F.when(total != 0, F.col("usage_pct") / total)).filter("share IS NOT NULL")
+    monthly = shares.groupBy("month", *series).agg(F.map_from_entries(F.collect_list(F.struct("choice", "share"))).alias("now"))
+    before = Window.partitionBy(*series).orderBy("month")
+    pairs = (monthly.withColumn("prev_month", F.lag("month").over(before)).withColumn("then", F.lag("now").over(before))
+             .filter("prev_month IS NOT NULL"))
+    share = lambda month, name: F.coalesce(F.try_element_at(F.col(month), name), F.lit(0.0))
+    changes = F.transform(F.array_union(F.map_keys("now"), F.map_keys("then")),
+                          lambda name: F.struct(F.round(share("now", name) - share("then", name), 9).alias("change"), name.alias("choice")))
+    gains = F.transform(F.filter("changes", lambda x: x["change"] > 0), lambda x: F.struct((-x["change"]).alias("change"), x["choice"].alias("choice")))
+    losses = F.filter("changes", lambda x: x["change"] < 0)
+    return pairs.withColumn("changes", changes).select(
+        *K, "pokemon", "section", "prev_month", (F.aggregate("changes", F.lit(0.0), lambda sum_, x: sum_ + F.abs(x["change"])) / 2).alias("shift"),
+        F.array_min(gains)["choice"].alias("top_gain"), F.array_min(losses)["choice"].alias("top_loss"))
+
+
 def counter_heatmap(counters: DataFrame, snapshot=DEFAULT_SNAPSHOT, measure: str = "ko_pct",
                     chosen=None, n: int = 10) -> DataFrame:
     """Pokemon x chosen-counter cells of one measure (NULL where the pair has no row)."""

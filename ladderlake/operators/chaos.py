@@ -117,6 +117,13 @@ def _weighted(entries: DataFrame, section: str, name: str) -> DataFrame:
             .filter(F.col("usage_pct").isNotNull()))
 
 
+def choices(entries: DataFrame, sections=("abilities", "items", "moves")) -> DataFrame:
+    """The weighted members of several sections at once: K, pokemon, section, choice, usage_pct."""
+    members = F.array(*[F.struct(F.lit(s).alias("section"), _member("info", SECTIONS[s], "map<string,variant>").alias("members")) for s in sections])
+    return (entries.select(*K, "pokemon", F.inline(members)).select(*K, "pokemon", "section", F.explode("members").alias("choice", "value"))
+            .select(*K, "pokemon", "section", "choice", weight(F.col("value")).alias("usage_pct")).filter(F.col("usage_pct").isNotNull()))
+
+
 def abilities(entries: DataFrame) -> DataFrame:
     return _weighted(entries, "abilities", "ability")
 

@@ -5,6 +5,11 @@ Each battle log is folded inside its own row with higher-order functions
 small roster and winner travel to the key-based steps that follow.
 """
 
+import re
+from collections import Counter
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,6 +212,52 @@ def log_winner(parts: Column) -> Column:
     return _winner_fold(ev)
 
 
+# A log line that puts a species into a slot or uses a move: its tag and what follows.
+MOVE_LINE = re.compile(r"(?:^|(?<=[\r\n]))[^|\r\n]*\|(switch|drag|move)\|([^\r\n]*)")
+
+
+def moves_used(log: str) -> Counter:
+    """How often each (side, pokemon, move) occurs in a log, the pokemon being the species then in the slot.
+
+    Labels are nicknames at the players' choice; the species stands in the switch line alone.
+    """
+    uses, slots = Counter(), {}
+    for tag, rest in MOVE_LINE.findall(log):
+        target, *fields = rest.split("|")
+        slot, named, _ = target.partition(": ")
+        if not named:
+            continue
+        if tag != "move":
+            slots[slot] = fields[0].split(",")[0].strip() if fields else None
+        elif fields and fields[0].strip() and slots.get(slot):
+            uses[slot[:2], slots[slot], fields[0].strip()] += 1
+    return uses
+
+
+def replay_move_usage(results: DataFrame, logs: DataFrame) -> DataFrame:
+    """How often each species uses each move per format, on how many sides, and how many of those won.
+
+    Which species stands in a slot is a running state that built-in functions could only search anew for
+    every move, so Python reads each log once, where it lies. Only its counts are shuffled, to the latest
+    fetch of each replay.
+    """
+    def reduce_logs(batches):
+        for batch in batches:
+            found = [moves_used(log or "") for log in batch.column(2).to_pylist()]
+            keys = [key for uses in found for key in uses]
+            columns = [pa.array([key[i] for key in keys], pa.string()) for i in range(3)] + [pa.array([n for uses in found for n in uses.values()], pa.int64())]
+            ends = pa.array(list(accumulate(map(len, found), initial=0)), pa.int32())
+            uses = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=["side", "pokemon", "move", "n"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), uses], names=["replay_id", "fetched_at", "uses"])
+
+    reduced = logs.select("replay_id", "fetched_at", "log").mapInArrow(
+        reduce_logs, "replay_id string, fetched_at timestamp, uses array<struct<side:string,pokemon:string,move:string,n:long>>")
+    latest = reduced.groupBy("replay_id").agg(F.max_by("uses", "fetched_at").alias("uses"))
+    rows = results.select("replay_id", "format_id", "winner").join(latest, "replay_id").select("format_id", "winner", F.inline("uses"))
+    return (rows.groupBy("format_id", "pokemon", "move")
+            .agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("sides"), F.count_if(F.col("side") == F.col("winner")).alias("wins")))
+
+
 def fold_logs(logs: DataFrame) -> DataFrame:
     """Every log copy reduced in place to (replay_id, fetched_at, empty, roster, winner).
 

@@ -5,7 +5,7 @@ snapshot with the chosen `body`. Lines are exploded with their position so that
 "a repeated name keeps its later line" is decided by position, not by chance.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import PY_WHITESPACE, WORD, WS, int_or_zero, lines, pct_or_zero, py_float, \
@@ -89,6 +89,42 @@ def metagame(docs: DataFrame) -> DataFrame:
     return _keep_later(parsed, K + ["playstyle"], ["usage_pct"])
 
 
+def judged_lines(docs: DataFrame, kind: str) -> DataFrame:
+    """Every line of a text report that gives a row or should have: K, line_no, line, reason.
+
+    `reason` is NULL for a line that loads as it stands. Otherwise it is the first that applies: 'early' (a row before the
+    header), 'fields' (too few), 'rank' (no integer), 'share' (a playstyle's share that gives no row),
+    'repeated' (a later line has the same name) or 'number' (loaded with a 0 for a missing or unreadable
+    number). Lines that don't look like rows are left out.
+    """
+    ls = lines("body")
+    if kind == "metagame":
+        each = docs.select(*K, F.posexplode(ls).alias("line_no", "line"))
+        share = py_float(F.regexp_extract("line", METAGAME_LINE, 2))
+        row = F.col("line").rlike(METAGAME_LINE) & share.isNotNull()
+        judged = (each.filter(row | strip("line").endswith("%"))
+                  .select("*", F.when(~row, "share").alias("refused"), strip(F.regexp_extract("line", METAGAME_LINE, 1)).alias("name"), F.lit(False).alias("zeroed")))
+    else:
+        header_at = F.array_position(F.transform(ls, lambda l: F.instr(l, HEADER_MARK) > 0), True)
+        each = (docs.select(*K, header_at.alias("header"), F.posexplode(ls).alias("line_no", "line"))
+                .filter(F.col("line").contains("|") & (F.instr("line", HEADER_MARK) == 0) & ~F.col("line").rlike(SEPARATOR))
+                .withColumn("f", F.split("line", "\\|", -1)))
+        short = F.size("f") < {"usage": 7, "leads": 5}[kind]
+        no_rank = py_int(_field(1)).isNull()
+        early = (F.col("header") == 0) | (F.col("line_no") + 1 < F.col("header"))
+        percent = lambda i: py_float(F.regexp_replace(_field(i), "%+$", "")).isNull()
+        count = lambda i: py_int(F.regexp_replace(_field(i), ",", "")).isNull()
+        zeroed = percent(3) | count(4)
+        if kind == "usage":
+            zeroed = zeroed | percent(5) | count(6) | percent(7)
+        judged = (each.filter(~early | ~(short | no_rank))
+                  .select(*K, "line_no", "line", F.when(early, "early").when(short, "fields").when(no_rank, "rank").alias("refused"), _field(2).alias("name"), zeroed.alias("zeroed")))
+    loads = F.col("refused").isNull()
+    last = F.max(F.when(loads, F.col("line_no"))).over(Window.partitionBy(*K, F.when(loads, F.col("name")), loads))
+    reason = F.when(~loads, F.col("refused")).when(F.col("line_no") < last, "repeated").when(F.col("zeroed"), "number")
+    return judged.select(*K, F.col("line_no").cast("long").alias("line_no"), "line", reason.alias("reason"))
+
+
 def battle_totals(docs: DataFrame) -> DataFrame:
     """The `Total battles:` figure of each usage report (last matching line), NULL if none."""
     found = F.filter(F.transform(lines("body"), lambda l: F.regexp_extract(l, TOTAL_LINE, 1)),

@@ -6,7 +6,7 @@ stopped, are invisible, so the run can simply be repeated. On reading, the recor
 preferred copy of each snapshot counts, whatever the order of arrival; nothing stored earlier is changed
 by a new, revised or emptied file.
 
-`compact` drops loads that no reader sees. It replaces the folders of months that hold such loads and is
+One load of each kind may run at a time. `compact` drops loads that no reader sees. It replaces the folders of months that hold such loads and is
 the only step that rewrites anything; run it while no load runs.
 """
 
@@ -34,12 +34,13 @@ KIND_TABLES = {"usage": ("usage_stats",), "leads": ("leads",), "metagame": ("met
 # The measure that sums up a table's rows.
 MEASURES = {"pokemon_details": "raw_count", "checks_counters": "score"}
 
-LOADS = "_loads"
-LOADS_SCHEMA = T.StructType([
+# The recorded loads of each kind stand apart, so that loads of different kinds can run side by side.
+RECORDS = {kind: f"_{kind}_loads" for kind in REPORT_KINDS}
+RECORD_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()), T.StructField("batch", T.StringType()), T.StructField("format_id", T.StringType()),
     T.StructField("elo_tier", T.LongType()), T.StructField("is_gz", T.BooleanType()), T.StructField("modified_at", T.TimestampType()),
     # Kept to decide between copies that landed at the same time; read for nothing else.
-    T.StructField("body", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("month", T.StringType())])
+    T.StructField("body", T.StringType()), T.StructField("month", T.StringType())])
 ROW_KEY = ["load_id", "batch"]
 
 
@@ -66,28 +67,27 @@ class ReportLoads:
         allow_repeated_keys(spark)
 
     def _stored(self, table: str) -> DataFrame:
-        schema = LOADS_SCHEMA if table == LOADS else T.StructType([*[T.StructField(c, T.StringType()) for c in ROW_KEY], *TABLES[table].fields])
+        schema = RECORD_SCHEMA if table in RECORDS.values() else T.StructType([*[T.StructField(c, T.StringType()) for c in ROW_KEY], *TABLES[table].fields])
         return read_or_empty(self.spark, f"{self.root}/{table}", schema)
 
     def _write(self, table: str, df: DataFrame, mode: str = "append") -> None:
-        parts = ["kind", "month"] if table == LOADS else ["month"]
-        (df.hint("rebalance", *parts).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(f"{self.root}/{table}"))
+        (df.hint("rebalance", "month").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(f"{self.root}/{table}"))
 
     def append(self, kind: str, files: DataFrame) -> None:
         """Appends each landed file of one kind that names a snapshot and is not recorded yet."""
         told = F.concat_ws("\n", "path", F.coalesce(F.unix_micros("modified_at").cast("string"), F.lit("-")), "body")
-        known = self._stored(LOADS).filter(F.col("kind") == kind).select("load_id")
+        known = self._stored(RECORDS[kind]).select("load_id")
         new = (with_snapshot(files, kind).withColumn("load_id", F.sha2(told, 256)).dropDuplicates(["load_id"])
                .join(known, "load_id", "left_anti").withColumn("batch", F.lit(uuid.uuid4().hex)).persist(StorageLevel.MEMORY_AND_DISK))
         in_parallel(*[(lambda t=t, rows=rows: self._write(t, rows)) for t, rows in _parsed(kind, new).items()])
         # Recorded last: a run that stops before leaves rows that nobody sees.
-        self._write(LOADS, new.select(*LOADS_SCHEMA.fieldNames()))
+        self._write(RECORDS[kind], new.select(*RECORD_SCHEMA.fieldNames()))
         new.unpersist()
 
     def chosen(self, kind: str) -> DataFrame:
         """The load (K, load_id, batch) that readers see of each snapshot: plain files first, then the latest."""
-        loads = self._stored(LOADS).filter(F.col("kind") == kind)
+        loads = self._stored(RECORDS[kind])
         rank = F.struct((~F.col("is_gz")).alias("plain"), F.col("modified_at").isNotNull().alias("dated"), "modified_at")
         named = loads.select(*K, *ROW_KEY, rank.alias("rank"))
         first = named.groupBy(*K).agg(F.max("rank").alias("rank"))
@@ -111,7 +111,7 @@ class ReportLoads:
         for kind, tables in KIND_TABLES.items():
             chosen = self.chosen(kind).select(*ROW_KEY)
             in_parallel(*[(lambda t=t: self._keep(t, self._stored(t), chosen)) for t in tables])
-            self._keep(LOADS, self._stored(LOADS).filter(F.col("kind") == kind), chosen)
+            self._keep(RECORDS[kind], self._stored(RECORDS[kind]), chosen)
 
     def _keep(self, table: str, stored: DataFrame, chosen: DataFrame) -> None:
         # Only months with something to drop are written. Spark leaves a folder that gets no rows as it
@@ -123,10 +123,9 @@ class ReportLoads:
 
     def appended_rows(self) -> DataFrame:
         """(table_name, K, loads, appended_rows): the recorded loads of each snapshot and their stored rows."""
-        loads = self._stored(LOADS).select("kind", *K, *ROW_KEY)
         parts = []
         for kind, tables in KIND_TABLES.items():
-            recorded = loads.filter(F.col("kind") == kind).drop("kind")
+            recorded = self._stored(RECORDS[kind]).select(*K, *ROW_KEY)
             for table in tables:
                 rows = self._stored(table).groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("rows"))
                 parts.append(recorded.join(rows, ROW_KEY, "left").groupBy(*K)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ladderlake import jobs
 from ladderlake.operators import chaos as C
 from ladderlake.operators import reports as P
-from ladderlake.plans.loads import KIND_TABLES, LOADS, ReportLoads
+from ladderlake.plans.loads import KIND_TABLES, RECORDS, ReportLoads
 from ladderlake.schemas import RAW_REPORT, columns
 from ladderlake.sources.raw import LandedFiles
 from ladderlake.sources.reports import scan_reports
@@ -73,7 +73,7 @@ def test_loads_only_add_files_and_readers_see_the_chosen_copy(spark, scratch):
     before = stored_files(scratch)
     loads.compact()
     assert {t: rows(loads.read(t)) for t in tables} == seen
-    assert loads._stored(LOADS).filter("load_id IS NOT NULL").count() == 8
+    assert sum(loads._stored(t).filter("load_id IS NOT NULL").count() for t in RECORDS.values()) == 8
     assert loads._stored("usage_stats").filter("load_id IS NOT NULL").count() == loads.read("usage_stats").count()
     # A month without superseded loads keeps its files.
     kept = [p for p in before if "usage_stats/month=2025-03" in str(p)]
@@ -87,7 +87,7 @@ def test_a_stopped_load_is_repeated_without_doubles(spark, scratch, monkeypatch)
     loads, write = ReportLoads(spark, scratch), ReportLoads._write
 
     def stopping(self, table, df, mode="append"):
-        if table in ("spreads", LOADS):
+        if table in ("spreads", "_chaos_loads"):
             raise InterruptedError(table)
         write(self, table, df, mode)
 
@@ -133,7 +133,7 @@ def test_streams_keep_all_tables_in_step(spark, scratch):
         for t in ("items", "moves", "teammates", "pokemon_details"):
             assert rows(loads.read(t)) == defined(spark, t)
     assert loads.read("items").count() == 0 and loads.read("leads").count() == 1
-    assert loads._stored(LOADS).count() == 4
+    assert [loads._stored(RECORDS[k]).count() for k in ("chaos", "leads")] == [3, 1]
 
 
 @pytest.mark.parametrize("body, found", [('{"data":{"A":{}}},"more":{"y":1}', 0), ('{"data":{"A":{}}}', 1), ('{"data":{"A":{}}},{"data":{}}', 0), ('{"data":{"A":{}}}],[1', 0)])
