@@ -25,7 +25,7 @@ from .frames import is_set, settled, shared_bits, with_key_check
 
 # Buckets of the table that holds how often shingles occur; collisions only cost time.
 COUNTERS = 1 << 18
-# Bits of the table that tells which shingles of prefixes may occur twice.
+# Bits of the table that tells which shingles stand in prefixes of several groups.
 PREFIX_BITS = 1 << 27
 
 
@@ -103,8 +103,12 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
     groups = sets.groupBy("start", "n").agg(F.min("set_id").alias("group"), F.count(F.lit(1)).alias("n_sets"))
     members = settled(sets.join(groups, ["start", "n"]).select("group", "set_id", "n", "n_sets"))
 
-    # Most shingles of a prefix stand in no other prefix; a table of fixed size finds nearly all of them.
-    repeated = shared_bits(filled.select(F.explode("prefix").alias("shingle")), "shingle", PREFIX_BITS, least=2)
+    # Each group is stood for by its smallest set. Most shingles of its prefix stand in no other group's;
+    # those that do are found by an exact count, so that a table of fixed size tells nearly only them.
+    leading = groups.select(F.col("group").alias("doc_id"), "group", "start", "n", "n_sets")
+    leading = settled(filled.select("doc_id", "start", "n", "prefix").join(leading, ["doc_id", "start", "n"]).select("group", "n", "n_sets", "prefix"))
+    twice = leading.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    repeated = shared_bits(twice, "shingle", PREFIX_BITS)
 
     def joinable(batches):
         table = repeated()
@@ -114,10 +118,10 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
             row = np.repeat(np.arange(batch.num_rows), np.diff(ends))
             at = np.arange(len(shingles)) - (ends[:-1] - ends[0])[row]
             kept = is_set(table, shingles.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc_id").to_numpy()[row[kept]]), pa.array(at[kept].astype(np.int32)), pa.array(shingles[kept])], names=["group", "at", "shingle"])
+            told = [pa.array(batch.column(c).to_numpy()[row[kept]]) for c in ("group", "n", "n_sets")]
+            yield pa.RecordBatch.from_arrays([*told, pa.array(at[kept].astype(np.int32)), pa.array(shingles[kept])], names=["group", "n", "n_sets", "at", "shingle"])
 
-    postings = filled.select("doc_id", "prefix").mapInArrow(joinable, "group long, at int, shingle long").distinct()
-    postings = settled(postings.join(members.filter("group = set_id").select("group", "n", "n_sets"), "group"))
+    postings = settled(leading.mapInArrow(joinable, "group long, n long, n_sets long, at int, shingle long").distinct())
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("group", "n", "at")).alias("least")).filter("held > 1").drop("held")
     postings = settled(with_key_check(postings, "shingle").join(with_key_check(shared, "shingle"), ["shingle", "key_check"]).drop("key_check"))
 
