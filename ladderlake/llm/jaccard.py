@@ -23,8 +23,13 @@ from pyspark.sql import DataFrame, functions as F
 from .components import component_ids
 from .frames import is_set, settled, shared_bits, with_key_check
 
-# Buckets of the table that holds how often shingles occur; collisions only cost time.
-COUNTERS = 1 << 18
+# Buckets of the table that holds how often shingles occur; collisions only cost time. A shingle is told
+# from rare ones if it stands in more than one in `COUNTERS / shingles of a document` documents.
+COUNTERS = 1 << 21
+# Tasks exchange their counts in parts of so many buckets.
+PART = 1 << 15
+# Counts beyond this are alike.
+MOST = (1 << 20) - 1
 # Bits of the table that tells which shingles stand in prefixes of several groups.
 PREFIX_BITS = 1 << 27
 
@@ -54,20 +59,30 @@ def shingle_set(text: str | None, size: int, known: WordNumbers) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold the shingles of each bucket; one row for each bucket reaches the driver."""
+    """How many documents hold the shingles of each bucket; the table of fixed size reaches the driver."""
     def count(batches):
         known, counts = WordNumbers(), np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                held = np.concatenate([shingle_set(x, size, known) for x in batch.column(0).slice(at, 512).to_pylist()])
+            for at in range(0, batch.num_rows, 1024):
+                held = np.concatenate([shingle_set(x, size, known) for x in batch.column(0).slice(at, 1024).to_pylist()])
                 counts += np.bincount((held & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(counts[held], pa.int64())], names=["bucket", "n"])
+        yield parts({i: x for i, x in enumerate(counts.reshape(-1, PART)) if x.any()})
+
+    def parts(held):
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), pa.array([np.minimum(x, MOST).astype("<u4").tobytes() for x in held.values()], pa.binary())], names=["part", "counts"])
+
+    def add(batches):
+        held = {}
+        for batch in batches:
+            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                held[part] = held.get(part, 0) + np.frombuffer(counts, dtype="<u4").astype(np.int64)
+        yield parts(held)
 
-    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
-    return counts
+    schema = "part long, counts binary"
+    table = np.zeros((COUNTERS // PART, PART), dtype=np.uint32)
+    for part, counts in docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        table[part] = np.frombuffer(counts, dtype="<u4")
+    return table.ravel()
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -76,7 +91,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
     Documents link when 100 * intersection >= percent * union; a component is named by its smallest id.
     """
     context = docs.sparkSession.sparkContext
-    counts = context.broadcast(np.minimum(shingle_counts(docs, size), (1 << 20) - 1).astype(np.uint64) << np.uint64(44))
+    counts = context.broadcast(shingle_counts(docs, size))
 
     def prefixes(batches):
         known, often = WordNumbers(), counts.value
@@ -87,7 +102,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, size: int = 4) -> Data
                     held = shingle_set(text, size, known)
                     n = len(held)
                     # Rarest first: the count stands above the upper bits of the hash.
-                    order = np.argsort(often[(held & np.uint64(COUNTERS - 1)).astype(np.int64)] | held >> np.uint64(20))
+                    order = np.argsort(often[(held & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(44) | held >> np.uint64(20))
                     first = held[order[:n - -(-percent * n // 100) + 1]]
                     same = xxhash.xxh3_128_digest(held.tobytes())
                     rows.append((doc_id, n, same, xxhash.xxh3_128_digest(first.tobytes()), first.view(np.int64)))
