@@ -168,7 +168,8 @@ def prove_rows(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
     """
     named = leaves.select(F.coalesce(F.concat(F.lit("="), F.col("tree").cast("string")), F.lit("")).alias("tree"),
                           "doc_id", F.col("leaf").alias("digest"), F.struct(*leaves.columns).alias("row"))
-    return _with_paths(numbered(named, ["doc_id", "digest"]), height).select("row.*", "subroot", "root", "path")
+    # Written first, since sorting by ranges reads its input twice.
+    return _with_paths(numbered(settled(named), ["doc_id", "digest"]), height).select("row.*", "subroot", "root", "path")
 
 
 def folded(leaf: Column, path: Column) -> Column:
