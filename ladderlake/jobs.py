@@ -19,6 +19,7 @@ from .operators import graphs as G
 from .operators import model as M
 from .operators import replays as R
 from .operators import reports as P
+from .operators import strength, substitutes, turning
 from .plans import adhoc as Q
 from .plans import export as E
 from .plans import ingest as I
@@ -509,6 +510,27 @@ def replay_move_usage(spark, root) -> DataFrame:
     return R.replay_move_usage(d.results, d.raw.replay_logs())
 
 
+def replay_counters(spark, root) -> DataFrame:
+    """Checks and counters worked out from collected rated battles, per month and format."""
+    d = _derived(spark, root)
+    return R.replay_counters(d.results, d.raw.replay_logs())
+
+
+def player_strength(spark, root) -> DataFrame:
+    """How strong each player is per format, by who beat whom."""
+    return strength.player_strength(_derived(spark, root).results)
+
+
+def usage_turning_points(spark, root) -> DataFrame:
+    """The day on which each pokemon's usage in rated battles changed most clearly, per format."""
+    return turning.usage_turning_points(_derived(spark, root).results)
+
+
+def pokemon_substitutes(spark, root, k=5) -> DataFrame:
+    """The pokemon whose move choices are most like those of each pokemon, in every snapshot."""
+    return substitutes.pokemon_substitutes(_derived(spark, root).chaos_table("moves"), k)
+
+
 def build_changes(spark, root) -> DataFrame:
     """Shifts of each pokemon's abilities, items and moves since its previous month."""
     return N.build_changes(C.choices(_derived(spark, root).entries))

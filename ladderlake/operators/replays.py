@@ -234,30 +234,84 @@ def moves_used(log: str) -> Counter:
     return uses
 
 
-def replay_move_usage(results: DataFrame, logs: DataFrame) -> DataFrame:
-    """How often each species uses each move per format, on how many sides, and how many of those won.
+def latest_counts(logs: DataFrame, count, names: list[str]) -> DataFrame:
+    """(replay_id, counts): what `count` finds in the latest fetch of each replay's log.
 
-    Which species stands in a slot is a running state that built-in functions could only search anew for
-    every move, so Python reads each log once, where it lies. Only its counts are shuffled, to the latest
-    fetch of each replay.
+    `count` turns a log into a Counter of string tuples, named by `names`. It runs where the logs lie;
+    only its counts are shuffled.
     """
     def reduce_logs(batches):
         for batch in batches:
-            found = [moves_used(log or "") for log in batch.column(2).to_pylist()]
-            keys = [key for uses in found for key in uses]
-            columns = [pa.array([key[i] for key in keys], pa.string()) for i in range(3)] + [pa.array([n for uses in found for n in uses.values()], pa.int64())]
+            found = [count(log or "") for log in batch.column(2).to_pylist()]
+            keys = [key for counts in found for key in counts]
+            columns = [pa.array([key[i] for key in keys], pa.string()) for i in range(len(names))] + [pa.array([n for counts in found for n in counts.values()], pa.int64())]
             ends = pa.array(list(accumulate(map(len, found), initial=0)), pa.int32())
-            uses = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=["side", "pokemon", "move", "n"]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), uses], names=["replay_id", "fetched_at", "uses"])
+            counts = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=[*names, "n"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["replay_id", "fetched_at", "counts"])
 
+    fields = ",".join(f"{name}:string" for name in names)
     reduced = logs.select("replay_id", "fetched_at", "log").mapInArrow(
-        reduce_logs, "replay_id string, fetched_at timestamp, uses array<struct<side:string,pokemon:string,move:string,n:long>>")
-    latest = reduced.groupBy("replay_id").agg(F.max_by("uses", "fetched_at").alias("uses"))
-    rows = results.select("replay_id", "format_id", "winner").join(latest, "replay_id").select("format_id", "winner", F.inline("uses"))
+        reduce_logs, f"replay_id string, fetched_at timestamp, counts array<struct<{fields},n:long>>")
+    return reduced.groupBy("replay_id").agg(F.max_by("counts", "fetched_at").alias("counts"))
+
+
+def replay_move_usage(results: DataFrame, logs: DataFrame) -> DataFrame:
+    """How often each species uses each move per format, on how many sides, and how many of those won.
+
+    Which species stands in a slot is a running state that built-in functions could only search anew for
+    every move, so Python reads each log once.
+    """
+    latest = latest_counts(logs, moves_used, ["side", "pokemon", "move"])
+    rows = results.select("replay_id", "format_id", "winner").join(latest, "replay_id").select("format_id", "winner", F.inline("counts"))
     return (rows.groupBy("format_id", "pokemon", "move")
             .agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("sides"), F.count_if(F.col("side") == F.col("winner")).alias("wins")))
 
 
+# A log line that fills a slot, or may tell that the pokemon in it is knocked out.
+SLOT_LINE = re.compile(r"(?:^|(?<=[\r\n]))[^|\r\n]*\|(switch|drag|faint|-damage)\|([^\r\n]*)")
+NO_HEALTH = re.compile(r"0(?:[/\s]|\Z)")
+
+
+def encounters(log: str) -> Counter:
+    """How often each (pokemon, opponent, end) occurs in a log.
+
+    Two species face each other while they stand in slots of the two sides. The end is 'ko' or 'switch' where
+    the first of them left that way, and empty otherwise. Every encounter counts in both directions.
+    """
+    ends, slots = Counter(), {}
+
+    def leave(slot: str, how: str) -> None:
+        gone = slots.pop(slot, None)
+        for other, name in slots.items():
+            if gone and other[:2] != slot[:2] and name != gone:
+                ends[gone, name, how] += 1
+                ends[name, gone, ""] += 1
+
+    for tag, rest in SLOT_LINE.findall(log):
+        target, *fields = rest.split("|")
+        slot, named, _ = target.partition(": ")
+        if not named or slot[:2] not in ("p1", "p2"):
+            continue
+        if tag in ("switch", "drag"):
+            leave(slot, "switch" if tag == "switch" else "")
+            if fields and (species := fields[0].split(",")[0].strip()):
+                slots[slot] = species
+        elif tag == "faint" or fields and NO_HEALTH.match(fields[0]):
+            leave(slot, "ko")
+    for slot in list(slots):
+        leave(slot, "")
+    return ends
+
+
+def replay_counters(results: DataFrame, logs: DataFrame) -> DataFrame:
+    """Encounters of each two species per month and format, and the shares that ended with the first knocked out or switched."""
+    latest = latest_counts(logs, encounters, ["pokemon", "counter_pokemon", "end"])
+    rows = results.select("replay_id", "month", "format_id").join(latest, "replay_id").select("month", "format_id", F.inline("counts"))
+    ended = lambda how: F.sum(F.when(F.col("end") == how, F.col("n")).otherwise(0)) / F.sum("n")
+    return (rows.groupBy("month", "format_id", "pokemon", "counter_pokemon")
+            .agg(F.sum("n").cast("double").alias("score"), ended("ko").alias("ko_pct"), ended("switch").alias("switch_pct")))
+
+
 def fold_logs(logs: DataFrame) -> DataFrame:
     """Every log copy reduced in place to (replay_id, fetched_at, empty, roster, winner).
 
