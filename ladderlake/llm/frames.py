@@ -50,6 +50,18 @@ def map_batches(df: DataFrame, fields: list[T.StructField], build, replace: list
     return df.mapInArrow(run, schema)
 
 
+def set_apart(df: DataFrame, used: list[str], replaced: list[str]) -> tuple[DataFrame, list]:
+    """`df` with the columns `used` and all others in one, and the expressions that give its columns back.
+
+    Whatever names an operator gives to columns of its own then can't clash with the caller's. Columns in
+    `replaced` are not given back.
+    """
+    kept = [c for c in df.columns if c.lower() not in replaced]
+    others = [c for c in kept if c.lower() not in used]
+    back = [F.col("others").getField(c).alias(c) if c in others else F.col(c) for c in kept]
+    return df.select(*used, *([F.struct(*others).alias("others")] if others else [])), back
+
+
 def nonempty_text(column: str = "text"):
     """A text column with null read as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))

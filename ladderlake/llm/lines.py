@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import map_batches, settled, with_key_check
+from .frames import map_batches, set_apart, settled, with_key_check
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
@@ -64,6 +64,7 @@ def cut_lines(text: str, spans: list[dict]) -> tuple[str, int]:
 
 def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """`docs` with later occurrences of repeated passages cut from `text`, and line counts."""
+    docs, columns = set_apart(docs, ["doc_id", "text"], ["n_lines", "n_removed"])
     spans = F.collect_list(F.struct("from_line", "to_line"))
     # The covered lines are small next to the texts, which a hash join needn't sort.
     covered = repeated_windows(docs, size).groupBy("doc_id", "version").agg(spans.alias("covered_lines")).hint("shuffle_hash")
@@ -78,4 +79,4 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
         return work
 
     fields = [T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())]
-    return map_batches(joined, fields, build, replace=["covered_lines"]).select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
+    return map_batches(joined, fields, build, replace=["covered_lines"]).select(*columns, "n_lines", "n_removed")

@@ -7,7 +7,7 @@ was fetched.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .frames import with_key_check
+from .frames import set_apart, with_key_check
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
@@ -36,7 +36,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     A capture without a host or a time is never blocked. Repeated captures each keep their row; input
     columns named like the added ones are replaced.
     """
-    captures = captures.drop("blocked", "blocked_by").withColumn("host", F.lower(F.nullif(F.regexp_extract("url", HOST, 1), F.lit(""))))
+    added = ["host", "blocked", "blocked_by"]
+    captures, columns = set_apart(captures, ["url", "fetched_at"], added)
+    captures = captures.withColumn("host", F.lower(F.nullif(F.regexp_extract("url", HOST, 1), F.lit(""))))
     hosts = captures.select("host").filter("host IS NOT NULL").distinct().select("host", F.explode(parent_domains()).alias("pattern"))
     # One row for each host that any list names, with the intervals of its own entries.
     listed = hosts.join(validity_intervals(entries), "pattern").groupBy("host").agg(F.collect_list(F.struct("pattern", "valid_from", "valid_to")).alias("listings"))
@@ -44,4 +46,4 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     in_force = F.filter("listings", lambda x: (x["valid_from"] <= then) & (x["valid_to"].isNull() | (then < x["valid_to"])))
     patterns = F.coalesce(F.array_sort(F.array_distinct(F.transform(in_force, lambda x: x["pattern"]))), F.array().cast("array<string>"))
     joined = with_key_check(captures, "host").join(with_key_check(listed, "host"), ["host", "key_check"], "left")
-    return joined.withColumn("blocked_by", patterns).withColumn("blocked", F.size("blocked_by") > 0).select(*captures.columns, "blocked", "blocked_by")
+    return joined.withColumn("blocked_by", patterns).withColumn("blocked", F.size("blocked_by") > 0).select(*columns, *added)

@@ -12,30 +12,45 @@ of a host may be copies of one article. Otherwise it is the slots in the element
 on the host. Menus, headers, footers, sidebars, notices, adverts,
 forms, comments and scripts are told by element and class names.
 
-Null and empty pages have an empty text. Repeated rows are treated alike. A page without a host is
+A tag whose quotes are never closed ends at the next '>', and one that is never closed at the end of
+the page. Null and empty pages have an empty text. Repeated rows are treated alike. A page without a host is
 read without a template. Other columns are kept; `text` and `n_chars` are replaced.
 """
 
 import html
 import re
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import map_batches, settled
+from .frames import map_batches, set_apart, settled
 from .lists import HOST
 
 # Texts count as parts of a template when the host has at least this many pages with their element.
 LEAST_PAGES = 10
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""", re.S | re.I)
+SKIPPED = r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"
+REST = r"<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)|([^<]+|<(?![a-zA-Z/]))"
+TOKEN = re.compile(SKIPPED + r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|""" + REST + "|(?P<open><)", re.S | re.I)
+# For what follows a tag whose quotes are never closed: tags end at the next '>'.
+UNQUOTED = re.compile(SKIPPED + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|" + REST, re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = set("nav footer aside form button head menu dialog".split())
+# Elements nested deeper than this share the place of the one around them.
+DEEPEST = 64
+# In an article, a class, id or role tells of another part if it has one of these words and no others than these and the next.
+PART_NAMES = set("""ad ads advert adverts advertisement advertorial sponsor sponsored banner promo promotion popup modal nav navbar navigation
+    menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice notices alert newsletter subscribe subscription share sharing social
+    related recommended comment comments commentlist replies respond disqus login search pagination pager skip""".split())
+PART_WORDS = set("""a area article articles bar block body bottom box button buttons container content entry form group icons inline inner item items
+    left link links list main media news page post posts right section signup site slot stories story text thread to top unit user widget wrap wrapper""".split())
+WORDS = re.compile(r"[^\W\d_]+")
 # Words in a class, id or role that name a part of the page other than its main text.
 NAMED = re.compile(r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|alert|newsletter|subscribe|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|disqus|login|search|pagination|pager|skip)(?:$|[-_\s\d])", re.I)
 # Words that do so around an article only; inside it they name its title or its building blocks.
@@ -57,6 +72,22 @@ def frames_page(page: str, start: int) -> bool:
     return PAGE_PARTS.search(page, start, end.start() if end else len(page)) is not None
 
 
+def tokens_of(page: str):
+    """Matches for the tags and texts of a page in order, in time that grows with its length alone."""
+    for m in TOKEN.finditer(page):
+        if m["open"]:
+            yield from UNQUOTED.finditer(page, m.start())
+            return
+        yield m
+
+
+@lru_cache(4096)
+def names_part(called: str) -> bool:
+    """Whether a class or id consists of words that name a part other than main text, as related-links does, unlike related-work."""
+    words = [set(WORDS.findall(x)) for x in called.lower().split()]
+    return any(x & PART_NAMES and x <= PART_NAMES | PART_WORDS for x in words)
+
+
 def text_blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
     """The blocks (place, in article, text) outside left-out parts, and how often each place opens."""
     blocks, places, parts = [], Counter(), []
@@ -69,8 +100,8 @@ def text_blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
         if text and not open_[-1][1]:
             blocks.append((open_[-1][4], open_[-1][3], text))
 
-    for m in TOKEN.finditer(page):
-        _, end, name, attributes, text = m.groups()
+    for m in tokens_of(page):
+        _, end, name, attributes, text = m.groups()[:5]
         if text is not None:
             parts.append(text)
             continue
@@ -96,12 +127,12 @@ def text_blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
         if main:
             # An article starts afresh, whatever the layout around it is called.
             out = beside = beside or bool(COMMENTS.search(named))
-        elif name not in ("html", "body", "p"):
+        elif name not in ("html", "body"):
             if (name in LEFT_OUT and not (name == "form" and frames_page(page, m.end())) or (name == "header" and not within)
-                    or named and (NAMED.search(named) or not within and NAMED_OUTSIDE.search(named))):
+                    or named and (names_part(named) if within or name == "p" else NAMED.search(named) or NAMED_OUTSIDE.search(named))):
                 out = True
                 beside = beside or name == "aside" or bool(COMMENTS.search(named) or ADVERTS.search(named))
-        if name != "p":
+        if name != "p" and len(open_) < DEEPEST:
             place = f"{place}>{name}.{called}" if called else f"{place}>{name}"
             places[place] += 1
         open_.append((name, out, beside, within or main, place))
@@ -164,6 +195,7 @@ def main_text(page: str | None, fixed: set[int], richest: str | None) -> str:
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`pages` (page_id, url, html) with `text` and its length in code points; html is left out."""
+    pages, given = set_apart(pages, ["page_id", "url", "html"], ["html", "text", "n_chars"])
     pages = pages.withColumn("host", F.lower(F.nullif(F.regexp_extract("url", HOST, 1), F.lit(""))))
     # Settled, so that Spark knows its size: it is broadcast if small, and joined by host otherwise.
     joined = pages.join(settled(deduce_templates(pages)), "host", "left")
@@ -175,4 +207,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
         return work
 
-    return map_batches(joined, [T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())], build, replace=["html", "fixed", "richest", "host"])
+    return map_batches(joined, [T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())], build, replace=["html", "fixed", "richest", "host"]).select(*given, "text", "n_chars")

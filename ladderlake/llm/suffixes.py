@@ -21,7 +21,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import is_set, map_batches, settled, shared_bits, with_key_check
+from .frames import is_set, map_batches, set_apart, settled, shared_bits, with_key_check
 
 LENGTH = 50
 SEED = 24
@@ -272,6 +272,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     The text is left out: what remains may start or end within a character.
     """
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+    docs, columns = set_apart(docs, ["doc_id", "text"], ["text", *added])
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeated")).hint("shuffle_hash")
 
     def build():
@@ -293,4 +295,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return work
 
     fields = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    return map_batches(docs.join(spans, "doc_id", "left"), fields, build, replace=["text", "repeated"])
+    return map_batches(docs.join(spans, "doc_id", "left"), fields, build, replace=["text", "repeated"]).select(*columns, *added)
