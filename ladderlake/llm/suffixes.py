@@ -1,14 +1,14 @@
 """Removes bytes that an earlier document has: every string of 50 bytes counts, wherever it stands.
 
-Only suffixes in stretches that may repeat are sorted. Neighbouring windows of 50 bytes with the same
-least hash of `SEED` bytes form a stretch; equal windows have equal least hashes, so a window whose
-hash stands in one document alone is unique. Each task sorts the other stretches and drops repeats,
-writes the sorted run front-coded (the length shared with the string before, then the rest), and
-hands it on. Runs are combined with loser trees that remember how much each string shares with the
-last one put out, and compare only what lies beyond. That names the smallest document of each
-distinct stretch. Where distinct stretches have one least hash, as at the ends of a repeated passage,
-their single windows are matched too. At last each document looks up its stretches and cuts what an
-earlier one has.
+Neighbouring windows of 50 bytes with the same least hash of `SEED` bytes form a stretch, and the first
+`SEED` bytes with that hash are its anchor. Equal windows have equal least hashes, so a window whose hash
+stands in one document alone is unique. Documents are packed into blocks, which ask for each of their least
+hashes whether it stands in two documents. Only suffixes that start at such anchors are sorted. A block
+writes them as sorted runs, front-coded (the length shared with the string before, then the rest).
+Runs are combined with loser trees that remember how much each string shares with the last one put out, and
+compare only what lies beyond. Suffixes that share an anchor thus come together, and equal ones are
+settled at once. Where suffixes with one anchor differ, as at the ends of a repeated passage, their
+windows are sorted too. At last each block cuts what earlier documents have.
 
 Null and empty texts have no bytes. Rows with one id don't remove each other's bytes, and rows with a
 null id neither lose bytes nor take them from others.
@@ -17,18 +17,20 @@ null id neither lose bytes nor take them from others.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .frames import is_set, map_batches, set_apart, settled, shared_bits, with_key_check
+from .frames import set_apart, settled
 
 LENGTH = 50
 SEED = 24
-# Bits of the table that tells which least hashes may stand in two documents.
-HASH_BITS = 1 << 28
-# Stretches in a sorted run, and bytes of text for each part that is merged on its own.
-RUN, PART = 200_000, 64 << 20
+# Bits of a least hash that blocks ask for.
+HASH_BITS = 44
+# Bytes of text in a block and for each part of the hashes, and the fewest parts.
+BLOCK, PART, LEAST_PARTS = 8 << 20, 32 << 20, 64
+# Windows that are sorted at once, if no anchor has more.
+WINDOWS = 1 << 20
 
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -52,25 +54,24 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
-def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, least hash) of each run of windows with one least hash."""
+def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, number of windows, least hash) of each run of windows with one least hash, and all hashes."""
     if len(data) < length:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return *[np.zeros(0, dtype=np.int64)] * 2, *[np.zeros(0, dtype=np.uint64)] * 2
 
-    least = over(rolling_hashes(data, seed), length - seed + 1, lambda a, b, _: np.minimum(a, b))
+    hashes = rolling_hashes(data, seed)
+    least = over(hashes, length - seed + 1, lambda a, b, _: np.minimum(a, b))
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return first, np.diff(np.r_[first, len(least)]), least[first]
+    return first, np.diff(np.r_[first, len(least)]), least[first], hashes
 
 
-def string_windows(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, hash) of every window of a column of strings, none shorter than a window."""
-    if not len(strings):
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    ends = np.cumsum([0, *map(len, held := strings.to_pylist())])
-    n = np.diff(ends) - length + 1
-    row = np.repeat(np.arange(len(n)), n)
-    start = np.arange(len(row)) - (np.cumsum(n) - n)[row]
-    return row, start, rolling_hashes(np.frombuffer(b"".join(held), dtype=np.uint8), length)[ends[row] + start]
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes of bytes, so that the empty high bytes take no room."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def shared_length(a: bytes, b: bytes, start: int = 0) -> int:
@@ -88,9 +89,7 @@ def front_coded(strings: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
         shared.append(n)
         rest.append(s[n:])
         before = s
-    # Neighbouring stretches of a text overlap, so a wide window finds most of their bytes again.
-    wide = zstandard.ZstdCompressionParameters.from_level(3, window_log=23, hash_log=21, chain_log=21)
-    return zstandard.ZstdCompressor(compression_params=wide).compress(b"".join(rest)), np.array(shared, dtype=np.int32), np.array(list(map(len, rest)), dtype=np.int32)
+    return zstandard.compress(b"".join(rest)), np.array(shared, dtype=np.int32), np.array(list(map(len, rest)), dtype=np.int32)
 
 
 def read_run(rest: bytes, shared, added, values):
@@ -138,133 +137,171 @@ def merge_runs(runs: list):
             k //= 2
 
 
-def _identity(s: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(s) - (1 << 63)
+def blocks_of(docs: DataFrame) -> DataFrame:
+    """(block, n_bytes, rows): `docs` in compressed pieces of about `BLOCK` bytes of text, written once."""
+    def pack(batches):
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            piece = np.cumsum(sizes) // BLOCK
+            cuts = np.r_[np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]]), len(piece)] if len(piece) else []
+            for at, end in zip(cuts[:-1], cuts[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as out:
+                    out.write_batch(batch.slice(at, end - at))
+                columns = [pa.array([int(sizes[at:end].sum())], pa.int64()), pa.array([zstandard.compress(sink.getvalue())], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["n_bytes", "rows"])
 
+    return settled(docs.mapInArrow(pack, "n_bytes long, rows binary").withColumn("block", F.monotonically_increasing_id()))
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, at, n): runs of n windows of `length` bytes that also start in an earlier document."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    parts = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART))
 
-    def hashes(batches):
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                least = np.unique(stretches(np.frombuffer(text.encode(), dtype=np.uint8), length)[2] & np.uint64(HASH_BITS - 1))
-                yield pa.RecordBatch.from_arrays([pa.array(least.astype(np.int32))], names=["least"])
+def rows_of(block: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(zstandard.decompress(block)).read_next_batch()
 
-    repeated = shared_bits(texts.select("text").mapInArrow(joined_batches(hashes), "least int"), "least", HASH_BITS, least=2)
 
-    def found(batches):
-        """(doc_id, text, first windows, counts, least hashes) of the stretches that may repeat."""
-        table = repeated()
-        for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
-                at, n, least = stretches(np.frombuffer(data, dtype=np.uint8), length)
-                kept = is_set(table, least & np.uint64(HASH_BITS - 1))
-                if kept.any():
-                    yield doc_id, data, at[kept].tolist(), n[kept].tolist(), least[kept]
-
-    def sorted_runs(batches):
-        held: dict[bytes, tuple[int, int]] = {}
-
-        def run():
-            by_part = [[] for _ in range(parts)]
-            for s in held:
-                by_part[_identity(s) % parts].append(s)
-            for part, strings in enumerate(by_part):
-                if strings:
-                    strings.sort()
-                    rest, shared, added = front_coded(strings)
-                    ids, least = zip(*map(held.__getitem__, strings))
-                    columns = [[part], [rest], [shared], [added], [ids], [least]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, run_schema)], schema=run_schema)
-            held.clear()
-
-        for doc_id, data, at, n, least in found(batches):
-            for i, k, h in zip(at, n, least.view(np.int64).tolist()):
-                s = data[i:i + k + length - 1]
-                if (old := held.get(s)) is None or old[0] > doc_id:
-                    held[s] = (doc_id, h)
-            if len(held) >= RUN:
-                yield from run()
-        yield from run()
-
-    run_schema = pa.schema([("part", pa.int32()), ("rest", pa.binary()), ("shared", pa.list_(pa.int32())), ("added", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("least", pa.list_(pa.int64()))])
-
-    def merged(runs: pd.DataFrame) -> pd.DataFrame:
-        out, before = [], None
-        for _, s, (doc_id, least) in merge_runs([read_run(r.rest, r.shared.tolist(), r.added.tolist(), zip(r.ids.tolist(), r.least.tolist())) for r in runs.itertuples()]):
-            if s == before:
-                out[-1][2] = min(out[-1][2], doc_id)
-            else:
-                out.append([_identity(s), least, doc_id, s])
-                before = s
-        return pd.DataFrame(out, columns=["stretch", "least", "first_id", "bytes"])
+def texts_of(block: bytes):
+    """(row, doc_id, bytes) of the documents of a block that have an id."""
+    rows = rows_of(block)
+    for row, (doc_id, text) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist())):
+        if doc_id is not None and text:
+            yield row, int(doc_id), text.encode()
+
 
-    distinct = settled(texts.mapInArrow(sorted_runs, "part int, rest binary, shared array<int>, added array<int>, ids array<long>, least array<long>")
-                       .groupBy("part").applyInPandas(merged, "stretch long, least long, first_id long, bytes binary"))
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (keys * np.uint64(parts) >> np.uint64(HASH_BITS)).astype(np.int64)
 
-    # Stretches that differ but have one least hash may share some of their windows.
-    several = shared_bits(distinct.select("least"), "least", HASH_BITS, least=2)
 
-    def near(batches):
-        """(stretch, start, hash, first document) of the windows of such stretches."""
-        table = several()
+def repeated_hashes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
+    """(block, keys): the least hashes of a block that stand in two documents, in lists by part."""
+    def ask(batches):
         for batch in batches:
-            batch = batch.filter(pa.array(is_set(table, batch.column("least").to_numpy().view(np.uint64))))
-            row, start, ids = string_windows(batch.column("bytes"), length)
-            yield batch.column("stretch").to_numpy()[row], start, ids, batch.column("first_id").to_numpy()[row]
-
-    def window_slots(batches):
-        for _, _, ids, _ in near(batches):
-            yield pa.RecordBatch.from_arrays([pa.array((ids & np.uint64(HASH_BITS - 1)).astype(np.int32))], names=["slot"])
-
-    # Most of these windows reach beyond the repeated passage and stand nowhere else.
-    shared = shared_bits(distinct.mapInArrow(window_slots, "slot int"), "slot", HASH_BITS, least=2)
-
-    def windows(batches):
-        table = shared()
-        for stretch, start, ids, first_id in near(batches):
-            kept = is_set(table, ids)
-            columns = [stretch[kept], start[kept].astype(np.int32), ids[kept].view(np.int64), first_id[kept]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["stretch", "i", "string", "first_id"])
-
-    single = settled(distinct.mapInArrow(windows, "stretch long, i int, string long, first_id long"))
-    first = single.groupBy("string").agg(F.min("first_id").alias("string_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    # Windows that an earlier document has than the one that names the stretch.
-    partly = (with_key_check(single, "string").join(with_key_check(first, "string"), ["string", "key_check"]).filter("string_id < first_id")
-              .groupBy("stretch").agg(F.collect_list(F.struct("i", "string_id")).alias("earlier")))
-    known = distinct.select("stretch", "first_id").join(partly, "stretch", "left")
-
-    def places(batches):
-        for doc_id, data, at, n, _ in found(batches):
-            ids = [_identity(data[i:i + k + length - 1]) for i, k in zip(at, n)]
-            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(ids), pa.int64()), pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(ids, pa.int64())], names=["doc_id", "at", "n", "stretch"])
-
-    placed = texts.mapInArrow(joined_batches(places), "doc_id long, at int, n int, stretch long")
-    looked_up = with_key_check(placed, "stretch").join(with_key_check(known, "stretch"), ["stretch", "key_check"]).filter("first_id < doc_id OR earlier IS NOT NULL")
-    # A document later than the stretch's first has all of it again; the first one only single windows.
-    spans = F.when(F.col("first_id") < F.col("doc_id"), F.array(F.struct("at", "n"))).otherwise(
-        F.transform(F.filter("earlier", lambda x: x["string_id"] < F.col("doc_id")), lambda x: F.struct((F.col("at") + x["i"]).alias("at"), F.lit(1).alias("n"))))
-    return looked_up.select("doc_id", F.inline(spans))
-
-
-def joined_batches(rows, least: int = 50_000):
-    """`rows` with its many small record batches joined into fewer."""
+            for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
+                found = [np.unique(stretches(np.frombuffer(data, dtype=np.uint8), length)[2] >> np.uint64(64 - HASH_BITS)) for _, _, data in texts_of(rows.as_py())]
+                keys = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *found]))
+                # Two of a kind tell that the block itself has the hash in two documents.
+                keys = keys[np.r_[[True] * min(2, len(keys)), keys[2:] != keys[:-2]].astype(bool)]
+                cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
+                used = np.flatnonzero(np.diff(cuts))
+                lists = [packed(np.diff(keys[cuts[p]:cuts[p + 1]].astype(np.int64), prepend=0)) for p in used]
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), pa.array(lists, pa.binary())], names=["part", "block", "keys"])
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        lists = [unpacked(x).cumsum() for x in asked["keys"]]
+        every = np.sort(np.concatenate(lists))
+        several = np.zeros(len(every), dtype=bool)
+        several[1:] = every[1:] == every[:-1]
+        several = np.unique(every[several])
+        kept = [x[several[np.minimum(np.searchsorted(several, x), len(several) - 1)] == x] if len(several) else several for x in lists]
+        return pd.DataFrame({"block": asked["block"], "keys": [packed(np.diff(x, prepend=0)) if len(x) else None for x in kept]}).dropna()
+
+    return blocks.select("block", "rows").mapInArrow(ask, "part int, block long, keys binary").groupBy("part").applyInPandas(answer, "block long, keys binary")
+
+
+RUN_FIELDS = "part int, block long, rest binary, shared binary, added binary, row binary, at binary, doc binary"
+
+
+def sorted_suffixes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
+    """A sorted run for each part of a block: suffixes from repeated anchors, with row, place and document.
+
+    A suffix ends with its stretch. What the stretch has before the anchor follows, and its length as one byte.
+    """
     def run(batches):
-        held, n = [], 0
-        for x in rows(batches):
-            held.append(x)
-            n += x.num_rows
-            if n >= least:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, n = [], 0
-        if n:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        for batch in batches:
+            for block, rows, lists in zip(batch.column("block").to_pylist(), batch.column("rows"), batch.column("lists").to_pylist()):
+                keys = np.sort(np.concatenate([unpacked(x).cumsum() for x in lists])).astype(np.uint64)
+                by_part: dict[int, list] = {}
+                for row, doc_id, data in texts_of(rows.as_py()):
+                    at, n, least, hashes = stretches(np.frombuffer(data, dtype=np.uint8), length)
+                    least >>= np.uint64(64 - HASH_BITS)
+                    kept = keys[np.minimum(np.searchsorted(keys, least), len(keys) - 1)] == least
+                    at, n, least = at[kept], n[kept], least[kept]
+                    anchor = at + hashes[at[:, None] + np.arange(length - SEED + 1)].argmin(axis=1)
+                    for p, i, a, e in zip(*(x.tolist() for x in (part_of(least, parts), at, anchor, at + n + length - 1))):
+                        by_part.setdefault(p, []).append((data[a:e] + data[i:a] + LEFT[a - i], doc_id, row, i))
+                out = []
+                for p, found in by_part.items():
+                    found.sort()
+                    strings, docs, row, at = zip(*found)
+                    out.append((p, block, *[x if isinstance(x, bytes) else packed(np.array(x)) for x in (*front_coded(strings), row, at, docs)]))
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 6])], names=[f.split()[0] for f in RUN_FIELDS.split(", ")])
+
+    return blocks.mapInArrow(run, RUN_FIELDS)
+
+
+LEFT = [bytes([n]) for n in range(256)]
+
+
+def earlier_windows(strings: list[bytes], first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, start, n): runs of windows that another of the strings has, with a smaller `first` document."""
+    ends = np.cumsum([0, *map(len, strings)])
+    n = np.diff(ends) - length + 1
+    string = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(string)) - (np.cumsum(n) - n)[string]
+    data = np.frombuffer(b"".join(strings), dtype=np.uint8)
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[ends[string] + start]).view(f"V{length}").ravel()
+    order = np.argsort(windows)
+    ordered = windows[order]
+    group = np.r_[True, ordered[1:] != ordered[:-1]]
+    least = np.minimum.reduceat(first[string[order]], np.flatnonzero(group))[np.cumsum(group) - 1]
+    found = np.sort(order[least < first[string[order]]])
+    string, start = string[found], start[found]
+    begins = np.flatnonzero(np.r_[True, (string[1:] != string[:-1]) | (start[1:] != start[:-1] + 1)][:len(found)])
+    return string[begins], start[begins], np.diff(np.r_[begins, len(found)])
+
+
+def repeated_places(runs: DataFrame, length: int, seed: int = SEED) -> DataFrame:
+    """(block, row, at, n): runs of n windows that an earlier document has, in lists for each block."""
+    def merge(runs: pd.DataFrame) -> pd.DataFrame:
+        row, at, doc = (np.concatenate([unpacked(x) for x in runs[c]]) for c in ("row", "at", "doc"))
+        sizes = [len(unpacked(x)) for x in runs["row"]]
+        block = np.repeat(runs["block"].to_numpy(), sizes)
+        begins = np.cumsum([0, *sizes])
+        spans = []
+
+        def settle(strings, several, of, values):
+            """Suffixes in order: the distinct ones, those that share an anchor, and which each entry has."""
+            of, values = np.array(of), np.array(values)
+            first = np.minimum.reduceat(doc[values], np.flatnonzero(np.r_[True, of[1:] != of[:-1]]))
+            n = np.array(list(map(len, strings))) - length
+            later = doc[values] > first[of]
+            spans.append((values[later], at[values[later]], n[of[later]]))
+            if several:
+                several = np.array(several)
+                whole = [s[-1 - s[-1]:-1] + s[:-1 - s[-1]] for s in map(strings.__getitem__, several)]
+                string, start, n = earlier_windows(whole, first[several], length)
+                of, values = of[~later], values[~later]
+                low, high = (np.searchsorted(of, several[string], side) for side in ("left", "right"))
+                times = high - low
+                entry = values[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                spans.append((entry, at[entry] + np.repeat(start, times), np.repeat(n, times)))
+
+        strings, several, of, values, anchor, windows, before = [], [], [], [], 0, 0, None
+        coded = [read_run(r.rest, unpacked(r.shared), unpacked(r.added), range(a, b)) for r, a, b in zip(runs.itertuples(), begins[:-1], begins[1:])]
+        for shared, s, value in merge_runs(coded):
+            if s != before:
+                if shared < seed:
+                    if len(strings) - anchor > 1:
+                        several.extend(range(anchor, len(strings)))
+                    if windows >= WINDOWS:
+                        settle(strings, several, of, values)
+                        strings, several, of, values, windows = [], [], [], [], 0
+                    anchor = len(strings)
+                strings.append(s)
+                windows += len(s) - length
+                before = s
+            of.append(len(strings) - 1)
+            values.append(value)
+        if len(strings) - anchor > 1:
+            several.extend(range(anchor, len(strings)))
+        settle(strings, several, of, values)
 
-    return run
+        entry, at, n = map(np.concatenate, zip(*spans))
+        order = np.lexsort((at, row[entry], block[entry]))
+        entry, at, n = entry[order], at[order], n[order]
+        cuts = np.flatnonzero(np.diff(block[entry])) + 1
+        return pd.DataFrame([(block[e[0]], packed(row[e]), packed(a), packed(k)) for e, a, k in zip(*(np.split(x, cuts) for x in (entry, at, n))) if len(e)], columns=["block", "row", "at", "n"])
+
+    return runs.groupBy("part").applyInPandas(merge, "block long, row binary, at binary, n binary")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -274,25 +311,32 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     docs, columns = set_apart(docs, ["doc_id", "text"], ["text", *added])
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeated")).hint("shuffle_hash")
-
-    def build():
-        def cut(text, spans):
-            data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-            covered = np.zeros(len(data) + 1, dtype=np.int32)
-            if spans is not None and len(spans) and len(data):
-                at, n = spans.field("at").to_numpy(), spans.field("n").to_numpy()
-                inside = at + n + length - 1 <= len(data)
-                np.add.at(covered, at[inside], 1)
-                np.add.at(covered, (at + n + length - 1)[inside], -1)
-            gone = covered[:-1].cumsum() > 0
-            return data[~gone].tobytes(), len(data), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0
-
-        def work(batch):
-            rows = [cut(text.as_py(), spans.values) for text, spans in zip(batch.column("text"), batch.column("repeated"))]
-            return [pa.array(c, k) for c, k in zip(zip(*rows), [pa.binary(), pa.int64(), pa.int64(), pa.int64()])]
-
-        return work
-
-    fields = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    return map_batches(docs.join(spans, "doc_id", "left"), fields, build, replace=["text", "repeated"]).select(*columns, *added)
+    blocks = blocks_of(docs)
+    parts = max(LEAST_PARTS, -(-(blocks.agg(F.sum("n_bytes")).first()[0] or 0) // PART))
+    hashes = repeated_hashes(blocks, parts, length).groupBy("block").agg(F.collect_list("keys").alias("lists"))
+    runs = sorted_suffixes(blocks.select("block", "rows").join(hashes.hint("shuffle_hash"), "block"), parts, length)
+    places = repeated_places(runs, length).groupBy("block").agg(F.collect_list(F.struct("row", "at", "n")).alias("places"))
+    passed = [f for f in docs.schema.fields if f.name != "text"]
+
+    def cut(text, at, n):
+        data = np.frombuffer((text or "").encode(), dtype=np.uint8)
+        if not len(at):
+            return data.tobytes(), len(data), 0, 0
+        covered = np.zeros(len(data) + 1, dtype=np.int32)
+        np.add.at(covered, at, 1)
+        np.add.at(covered, at + n + length - 1, -1)
+        gone = covered[:-1].cumsum() > 0
+        return data[~gone].tobytes(), len(data), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum())
+
+    def cut_blocks(batches):
+        for batch in batches:
+            for block, places in zip(batch.column("rows"), batch.column("places").to_pylist()):
+                rows = rows_of(block.as_py())
+                row, at, n = (np.concatenate([np.zeros(0, dtype=np.int64), *[unpacked(x[c]) for x in places or []]]) for c in ("row", "at", "n"))
+                order = np.argsort(row, kind="stable")
+                at, n, cuts = at[order], n[order], np.searchsorted(row[order], np.arange(rows.num_rows + 1))
+                new = zip(*[cut(text, at[a:b], n[a:b]) for text, a, b in zip(rows.column("text").to_pylist(), cuts[:-1], cuts[1:])])
+                yield pa.RecordBatch.from_arrays([rows.column(f.name) for f in passed] + [pa.array(c, t) for c, t in zip(new, [pa.binary(), *[pa.int64()] * 3])], names=[f.name for f in passed] + added)
+
+    fields = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in added[1:]]
+    return blocks.select("block", "rows").join(places.hint("shuffle_hash"), "block", "left").drop("block").mapInArrow(cut_blocks, T.StructType(passed + fields)).select(*columns, *added)

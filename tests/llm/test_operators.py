@@ -129,6 +129,19 @@ def test_bytes_of_earlier_documents_go(frame):
     assert got == expected | {None: base.encode()}
 
 
+def test_only_hashes_of_two_documents_are_sorted(frame, monkeypatch):
+    monkeypatch.setattr(suffixes, "BLOCK", 2_000)
+    # Texts made up for this test; the last one starts like the fourth.
+    texts = ["".join(random.Random(i).choices("abcdefghij", k=1500)) for i in range(20)]
+    texts[19] = texts[3][:300] + texts[19]
+    least = [set((suffixes.stretches(np.frombuffer(t.encode(), dtype=np.uint8))[2] >> np.uint64(64 - suffixes.HASH_BITS)).tolist()) for t in texts]
+    blocks = suffixes.blocks_of(frame(list(enumerate(texts))))
+    assert blocks.count() > 5
+    asked = suffixes.repeated_hashes(blocks, 4, 50).collect()
+    assert len({r.block for r in asked}) == 2
+    assert {h for r in asked for h in suffixes.unpacked(r["keys"]).cumsum().tolist()} == least[3] & least[19]
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choices(b"ab", k=rng.randrange(1, 9))) for _ in range(rng.randrange(30))}) for _ in range(7)]
