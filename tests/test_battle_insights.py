@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ladderlake import jobs
@@ -133,3 +134,12 @@ def test_jobs_over_all_tables(spark, data_dir):
     for root in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
         for job in (jobs.replay_counters, jobs.player_strength, jobs.usage_turning_points, jobs.pokemon_substitutes):
             assert job(spark, root).count() > 0, job.__name__
+
+
+def test_a_worker_unpacks_few_logs_at_a_time():
+    # Made-up logs, more than a worker may hold at once.
+    n = 2 * R.LOGS + 5
+    logs = pa.RecordBatch.from_pydict({"replay_id": [str(i) for i in range(n)], "fetched_at": [None] * n, "log": ["|switch|p1a: A|Abc, L50|1\n|move|p1a: A|Hit|x"] * n})
+    sizes, counts = zip(*((b.num_rows, b.column(2).to_pylist()) for b in R.counted_logs([logs], R.moves_used, ["side", "pokemon", "move"])))
+    assert sizes == (R.LOGS, R.LOGS, 5)
+    assert all(c == [{"side": "p1", "pokemon": "Abc", "move": "Hit", "n": 1}] for part in counts for c in part)
