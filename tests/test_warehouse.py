@@ -124,3 +124,18 @@ def test_streaming_loads_match_batch(spark, sf001, tmp_path):
     from ladderlake.operators import replays as R
     assert rows(teams) == rows(R.replay_teams(d.results_all))
     assert columns("replay_teams") == teams.columns
+
+
+def test_a_load_is_one_folder_however_many_snapshots_it_brings(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("metagame",))
+    schema = "month string, format_id string, elo_tier long, playstyle string, usage_pct double"
+    first = [(f"2024-{m:02}", f, 0, "rain", 1.0) for m in range(1, 13) for f in ("gen9ou", "gen9uu")]
+    wh.overwrite_partitions("metagame", spark.createDataFrame(first, schema))
+    wh.overwrite_partitions("metagame", spark.createDataFrame([("2025-01", "gen9ou", 0, "sun", 2.0)], schema))
+    folder = wh.location("metagame")
+    assert len([d for d in os.listdir(folder) if os.path.isdir(os.path.join(folder, d))]) == 2
+    # A stored snapshot that comes again loses its old rows; the others keep theirs.
+    wh.overwrite_partitions("metagame", spark.createDataFrame([("2024-01", "gen9ou", 0, "hail", 3.0)], schema))
+    expected = spark.createDataFrame([*first[1:], ("2025-01", "gen9ou", 0, "sun", 2.0), ("2024-01", "gen9ou", 0, "hail", 3.0)], schema)
+    assert rows(wh.read("metagame"), *expected.columns) == rows(expected)
