@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ladderlake.operators import analytics as N
 from ladderlake.operators import battles as B
 from ladderlake.operators import graphs as G
+from ladderlake.operators import reports as P
 from ladderlake.plans.derived import Derived
 from ladderlake.sources.raw import RawZone
 
@@ -244,3 +245,10 @@ def test_counter_replay_agreement(spark, replay_frames, d):
     assert met > 0
     tables = B.counter_replay_agreement(counters, B.replay_lineups(d.replays, d.replay_teams))
     assert rows(tables) == rows(B.counter_replay_agreement(counters, d.lineups))
+
+
+def test_the_header_is_looked_for_once_for_a_report(spark):
+    docs = spark.createDataFrame([("2024-01", "gen9ou", 0, "x")], "month string, format_id string, elo_tier long, body string")
+    for parsed in (P.usage_stats(docs), P.leads(docs), P.judged_lines(docs, "usage")):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert "transform(" in plan and "transform(" not in plan[:plan.index("Generate")]
