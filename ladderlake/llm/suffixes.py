@@ -30,7 +30,7 @@ HASH_BITS = 44
 # Bytes of text in a block and for each part of the hashes, and the fewest parts.
 BLOCK, PART, LEAST_PARTS = 8 << 20, 32 << 20, 64
 # Windows that are sorted at once, if no anchor has more.
-WINDOWS = 1 << 20
+WINDOWS = 1 << 18
 
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -166,12 +166,25 @@ def texts_of(block: bytes):
             yield row, int(doc_id), text.encode()
 
 
-def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (keys * np.uint64(parts) >> np.uint64(HASH_BITS)).astype(np.int64)
+def part_bounds(parts: int, length: int) -> np.ndarray:
+    """The least hashes at which parts of even size begin, but for the first.
+
+    The least of many hashes is mostly small, so that parts of equal width would leave most of them to the first few.
+    """
+    width, x = length - SEED + 1, np.linspace(0, 1, 1 << 14)
+    # The share of stretches whose hash is at most x, where neighbouring hashes don't depend on each other.
+    below = 1 - (1 - x) ** width * (width + 1 - (width - 1) * (1 - x)) / 2
+    return (np.interp(np.arange(1, parts) / parts, below, x) * 2.0 ** HASH_BITS).astype(np.uint64)
+
+
+def part_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, keys, "right")
 
 
 def repeated_hashes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
     """(block, keys): the least hashes of a block that stand in two documents, in lists by part."""
+    bounds = part_bounds(parts, length)
+
     def ask(batches):
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
@@ -179,7 +192,7 @@ def repeated_hashes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
                 keys = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *found]))
                 # Two of a kind tell that the block itself has the hash in two documents.
                 keys = keys[np.r_[[True] * min(2, len(keys)), keys[2:] != keys[:-2]].astype(bool)]
-                cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
+                cuts = np.r_[0, np.searchsorted(keys, bounds), len(keys)]
                 used = np.flatnonzero(np.diff(cuts))
                 lists = [packed(np.diff(keys[cuts[p]:cuts[p + 1]].astype(np.int64), prepend=0)) for p in used]
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), pa.array(lists, pa.binary())], names=["part", "block", "keys"])
@@ -204,6 +217,8 @@ def sorted_suffixes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
 
     A suffix ends with its stretch. What the stretch has before the anchor follows, and its length as one byte.
     """
+    bounds = part_bounds(parts, length)
+
     def run(batches):
         for batch in batches:
             for block, rows, lists in zip(batch.column("block").to_pylist(), batch.column("rows"), batch.column("lists").to_pylist()):
@@ -215,7 +230,7 @@ def sorted_suffixes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
                     kept = keys[np.minimum(np.searchsorted(keys, least), len(keys) - 1)] == least
                     at, n, least = at[kept], n[kept], least[kept]
                     anchor = at + hashes[at[:, None] + np.arange(length - SEED + 1)].argmin(axis=1)
-                    for p, i, a, e in zip(*(x.tolist() for x in (part_of(least, parts), at, anchor, at + n + length - 1))):
+                    for p, i, a, e in zip(*(x.tolist() for x in (part_of(least, bounds), at, anchor, at + n + length - 1))):
                         by_part.setdefault(p, []).append((data[a:e] + data[i:a] + LEFT[a - i], doc_id, row, i))
                 out = []
                 for p, found in by_part.items():

@@ -129,6 +129,13 @@ def test_bytes_of_earlier_documents_go(frame):
     assert got == expected | {None: base.encode()}
 
 
+def test_parts_of_the_hashes_are_even():
+    data = np.random.default_rng(1).integers(0, 256, 1 << 20, dtype=np.uint8)
+    least = suffixes.stretches(data)[2] >> np.uint64(64 - suffixes.HASH_BITS)
+    sizes = np.bincount(suffixes.part_of(least, suffixes.part_bounds(64, suffixes.LENGTH)), minlength=64)
+    assert len(sizes) == 64 and sizes.max() < 1.5 * sizes.mean() and sizes.min() > sizes.mean() / 1.5
+
+
 def test_only_hashes_of_two_documents_are_sorted(frame, monkeypatch):
     monkeypatch.setattr(suffixes, "BLOCK", 2_000)
     # Texts made up for this test; the last one starts like the fourth.
