@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ladderlake.operators.chaos import SECTION_TABLES
 from ladderlake.plans import ingest as I
 from ladderlake.plans.derived import Derived
 from ladderlake.plans.warehouse import Warehouse
@@ -139,3 +140,14 @@ def test_a_load_is_one_folder_however_many_snapshots_it_brings(spark, tmp_path):
     wh.overwrite_partitions("metagame", spark.createDataFrame([("2024-01", "gen9ou", 0, "hail", 3.0)], schema))
     expected = spark.createDataFrame([*first[1:], ("2025-01", "gen9ou", 0, "sun", 2.0), ("2024-01", "gen9ou", 0, "hail", 3.0)], schema)
     assert rows(wh.read("metagame"), *expected.columns) == rows(expected)
+
+
+def test_a_chaos_table_is_rebuilt_without_the_others(spark, sf001, scratch, monkeypatch):
+    wh, raw = Warehouse(spark, scratch), RawZone(spark, sf001)
+    expected = Derived(raw).chaos_table("moves")
+    # What the table held before is made up.
+    wh.append("moves", spark.createDataFrame([("2025-01", "f", 0, "Aro", "Old", 1.0)], wh.stored_schema("moves")))
+    written, write = [], Warehouse._writer
+    monkeypatch.setattr(Warehouse, "_writer", lambda self, table, df, mode: written.append(table) or write(self, table, df, mode))
+    assert rows(I.rebuild_table(wh, raw, "moves")) == rows(expected.select(*wh.read("moves").columns)) != []
+    assert [t for t in written if t in SECTION_TABLES] == ["moves"]
