@@ -1,22 +1,28 @@
 """Graph reports on one snapshot: teammate clusters and counter rank.
 
 Both are iterative DataFrame programs: each round is a join of the edge list
-with the current node values and a grouped aggregate. Lineage is cut with
-reliable checkpoints (under `spark.checkpoint.dir`) so the plan stays small and
+with the current node values and a grouped aggregate. Lineage is cut by writing
+each round's rows to the shared scratch folder, so the plan stays small and
 a lost executor recomputes at most one round.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_root
+from ..session import new_scratch_dir
 from .analytics import snapshot_filter
 from ..settings import DEFAULT_SNAPSHOT
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """`df` written once as Parquet to the shared scratch folder and read back.
+
+    Files tell the planner their own size. A checkpoint keeps its estimate, which the joins of every round
+    multiply, until planning a round takes longer than running it.
+    """
+    path = new_scratch_dir(df.sparkSession, "round")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports checked against brute-force pandas / Python versions over the same tables."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -186,6 +187,15 @@ def test_teammate_clusters_match_bfs(d):
         assert got == label
 
 
+def test_rounds_tell_the_planner_their_real_size(spark, capsys):
+    sums = spark.range(100).withColumn("x", F.lit(1.0))
+    for _ in range(6):
+        sums = G._cut(sums.join(sums.withColumnRenamed("x", "y"), "id").select("id", (F.col("x") + F.col("y")).alias("x")))
+    sums.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", capsys.readouterr().out)
+    assert sums.agg(F.count("id"), F.min("x"), F.max("x")).first() == (100, 64.0, 64.0)
+
+
 def test_counter_rank_solves_the_equation(d):
     c = d.chaos_table("checks_counters").toPandas()
     s = c[(c.month == "2026-06") & (c.format_id == "gen9ou") & (c.elo_tier == 0) & (c.score > 0)
