@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ladderlake import jobs
 from ladderlake.operators import analytics as N
@@ -13,6 +14,7 @@ from ladderlake.operators import cores
 from ladderlake.operators import forecast
 from ladderlake.operators import replays as R
 from ladderlake.operators import reports as P
+from ladderlake.schemas import RAW_TABLES
 
 from .conftest import rows, srt
 
@@ -133,8 +135,19 @@ def test_every_reason_for_a_rejected_line(spark):
     assert [(r[1], r[3]) for r in got] == [(0, "repeated"), (1, None), (2, "share"), (3, "share"), (5, "share")]
 
 
-def test_jobs_over_all_tables(spark, data_dir):
-    for root in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+def with_later_months(spark, root, target):
+    """The tables of `root`, in which one snapshot of chaos reports landed in several months; those reports are made-up copies."""
+    for name in RAW_TABLES:
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "chaos_reports":
+            # The listings of all months name this snapshot.
+            table = table.unionByName(table.withColumn("path", F.regexp_replace("path", "[^/]+$", "gen9kaka-1500.json")))
+        table.write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def test_jobs_over_all_tables(spark, data_dir, scratch):
+    for root in (with_later_months(spark, f"{data_dir}/{name}", f"{scratch}/{name}") for name in ("sf0.01", "odd")):
         # Few battles were collected here, so that no core need recur.
         assert jobs.team_cores(spark, root).columns == ["format_id", "core", "size", "teams", "wins"]
         for job in (jobs.replay_move_usage, jobs.build_changes, jobs.usage_forecast, jobs.rejected_report_lines):
